@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.operators import cleaning, dedup, dimensions, history, lifecycle
+from casework.operators import cleaning, dedup, dimensions, history, lifecycle, quality, reports
 from casework.plans import refresh
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
@@ -25,6 +25,7 @@ from casework.sources import tables
 EXTRACT_AS_OF = dt.date(2025, 11, 30)
 HISTORY_AS_OF = dt.date(2025, 6, 29)
 RETENTION_AS_OF = dt.date(2026, 1, 11)
+SINCE = dt.datetime(2025, 3, 1)
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -127,3 +128,138 @@ def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return refresh.full_rebuild(
         spark, store, tables.requests(spark, root), tables.categories(spark, root), EXTRACT_AS_OF
     ).fact
+
+
+# --- raw-data checks ---------------------------------------------------------------
+def catalog_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_check(tables.requests(spark, root), tables.categories(spark, root))
+
+
+def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_records(tables.requests(spark, root))
+
+
+def status_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_contradictions(tables.requests(spark, root))
+
+
+def derived_field_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.derived_field_check(tables.requests(spark, root))
+
+
+def area_join_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.area_join_gaps(
+        tables.requests(spark, root), tables.area_names(spark, root), tables.area_population(spark, root)
+    )
+
+
+def requests_since(spark: SparkSession, root: str) -> DataFrame:
+    return quality.requests_since(tables.read_table(spark, root, "service_requests"), SINCE)
+
+
+def quick_close_share(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quick_close_share(tables.requests(spark, root))
+
+
+def closed_date_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.closed_date_drift(stage_requests(spark, root))
+
+
+def repeat_report_rate(spark: SparkSession, root: str) -> DataFrame:
+    staged = _materialise(spark, stage_requests(spark, root))
+    return quality.repeat_report_rate(staged, dedup.collapse_repeats(staged))
+
+
+def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.weekday_hour_profile(cleaning.clean_requests(tables.requests(spark, root), tables.categories(spark, root)))
+
+
+def repeat_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeat_hotspots(stage_requests(spark, root))
+
+
+# --- reports over the fact -----------------------------------------------------------
+def star_view(spark: SparkSession, root: str) -> DataFrame:
+    return reports.star_view(
+        tables.fact_history(spark, root), area_dimension(spark, root)
+    )
+
+
+def unique_requests(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unique_requests(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_breakdown(tables.fact_history(spark, root))
+
+
+def side_category_cube(spark: SparkSession, root: str) -> DataFrame:
+    return reports.side_category_cube(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def volume_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.volume_trend(tables.fact_history(spark, root))
+
+
+def seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seasonality(tables.fact_history(spark, root))
+
+
+def geographic_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return reports.geographic_ranking(tables.fact_history(spark, root), area_dimension(spark, root))
+
+
+def requests_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    return reports.requests_per_capita(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def per_capita_by_area(spark: SparkSession, root: str) -> DataFrame:
+    return reports.per_capita_by_area(tables.fact_history(spark, root), area_dimension(spark, root))
+
+
+def top_category_per_side(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_category_per_side(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def avg_completion_time(spark: SparkSession, root: str) -> DataFrame:
+    return reports.avg_completion_time(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def monthly_completion_time(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_completion_time(tables.fact_history(spark, root))
+
+
+def completion_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.completion_time_percentiles(tables.fact_history(spark, root))
+
+
+def year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.year_over_year(tables.fact_history(spark, root))
+
+
+def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.volume_spikes(tables.fact_history(spark, root), lookback=3, factor=2.0)
+
+
+def contribution_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.contribution_share(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.change_drivers(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def year_to_date_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return reports.year_to_date_comparison(tables.fact_history(spark, root), HISTORY_AS_OF)
+
+
+def approx_unique_requests(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_unique_requests(tables.fact_history(spark, root), tables.area_population(spark, root))
+
+
+def open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return reports.open_backlog(tables.fact_history(spark, root), tables.area_population(spark, root), HISTORY_AS_OF)
+
+
+def multi_category_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.multi_category_share(tables.fact_history(spark, root))
