@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.operators import cleaning, dedup, dimensions, history, lifecycle, quality, reports
-from casework.plans import refresh
+from casework.plans import refresh, scheduled
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
 from casework.session import run_folder, work_root
-from casework.sources import tables
+from casework.sources import api_replay, tables
+from casework.streaming import extracts
 
 # Reporting dates of the standard runs.
 EXTRACT_AS_OF = dt.date(2025, 11, 30)
@@ -110,7 +111,7 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_backup(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "snapshot-backup")
-    return store.write("fact_backup", tables.fact_history(spark, root), "000001-backup")
+    return store.write("fact_backup", tables.fact_history(spark, root), store.new_version("backup"))
 
 
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
@@ -263,3 +264,27 @@ def open_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def multi_category_share(spark: SparkSession, root: str) -> DataFrame:
     return reports.multi_category_share(tables.fact_history(spark, root))
+
+
+# --- sources ---------------------------------------------------------------------------
+def api_page_audit(spark: SparkSession, root: str) -> DataFrame:
+    return api_replay.api_page_audit(tables.api_pages(spark, root))
+
+
+def extract_requests(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, "extract-requests")
+    extract, _, _ = scheduled.extract_to_landing(spark, store, tables.api_pages(spark, root), store.new_version("extract"))
+    return extract
+
+
+def scheduled_run(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, "scheduled-run")
+    return scheduled.scheduled_run(
+        spark, store, tables.api_pages(spark, root), tables.categories(spark, root),
+        tables.area_names(spark, root), tables.area_population(spark, root),
+        EXTRACT_AS_OF, history=tables.fact_history(spark, root),
+    ).fact
+
+
+def latest_extract(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.latest_extract(tables.request_updates(spark, root))

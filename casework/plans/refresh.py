@@ -40,11 +40,6 @@ class RefreshResult:
     version: str
 
 
-def _next_version(store: TableStore, tag: str) -> str:
-    commits = store._commits("fact")
-    return f"{len(commits) + 1:06d}-{tag}"
-
-
 def weekly_refresh(
     spark: SparkSession,
     store: TableStore,
@@ -64,7 +59,7 @@ def weekly_refresh(
     """
     if history is None and use_stored_history:
         history = store.read("fact")
-    version = _next_version(store, f"asof{as_of}")
+    version = store.new_version(f"asof{as_of}")
     requests = conform_requests(requests)
 
     if history is not None:
@@ -102,7 +97,7 @@ def full_rebuild(
     spark: SparkSession, store: TableStore, requests: DataFrame, categories: DataFrame, as_of, rules: Rules = CALENDAR_DAY
 ) -> RefreshResult:
     """Rebuild the whole fact from the extract alone (no history), replacing any previous fact."""
-    version = _next_version(store, f"rebuild{as_of}")
+    version = store.new_version(f"rebuild{as_of}")
     batch = recent_batch(conform_requests(requests), categories, as_of, rules)
     fact = store.write("fact", batch, version, sort_by=["created_date"])
     return RefreshResult(fact=fact, version=version)

@@ -14,7 +14,9 @@ the cluster can reach (HDFS, object stores, local disk in tests).
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,12 @@ class TableStore:
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
+    @staticmethod
+    def new_version(tag: str) -> str:
+        """A fresh, sortable version name for one run."""
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{stamp}-{uuid.uuid4().hex[:8]}-{tag}"
+
     # --- paths -----------------------------------------------------------
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -57,6 +65,10 @@ class TableStore:
                 out.append((int(seq), version))
         return sorted(out)
 
+    def commits(self, name: str) -> list[tuple[int, str]]:
+        """(sequence, version) of every commit of ``name``, oldest first."""
+        return self._commits(name)
+
     def current_version(self, name: str) -> str | None:
         """The version named by the newest commit marker, or None before the first commit."""
         commits = self._commits(name)
