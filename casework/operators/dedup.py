@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.operators.cleaning import STAGED_REQUESTS_SQL
 from casework.rules import ELAPSED, Rules
 from casework.schemas import COLLAPSE_KEYS, COLLAPSED_COLUMNS
 
@@ -88,3 +89,6 @@ FROM (
   FROM staged
 ) WHERE rn = 1
 """
+
+# Reference SQL over the raw tables: the collapsed rows.
+COLLAPSE_REPEATS_SQL = f"WITH staged AS ({STAGED_REQUESTS_SQL}) {COLLAPSED_REQUESTS_SQL}"

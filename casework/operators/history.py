@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.operators.lifecycle import LIFECYCLE_COLUMNS_SQL
 from casework.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 
@@ -70,3 +71,24 @@ def refresh_impact(history: DataFrame | None, batch: DataFrame, date_col: str =
 RETENTION_WINDOW_SQL = """
 SELECT * FROM fact_history WHERE created_date BETWEEN DATE '2024-01-01' AND DATE '2026-01-11'
 """
+
+# Reference SQL: history before the recent batch's first date plus the whole batch.
+REPLACE_FROM_CUTOFF_SQL = f"""
+WITH recent AS ({LIFECYCLE_COLUMNS_SQL}), b AS (SELECT min(created_date) AS cutoff FROM recent)
+SELECT f.* FROM fact_history f, b WHERE b.cutoff IS NULL OR f.created_date < b.cutoff
+UNION ALL
+SELECT * FROM recent
+"""
+
+# Reference SQL: the dry-run counts of that merge.
+REFRESH_IMPACT_SQL = f"""
+WITH recent AS ({LIFECYCLE_COLUMNS_SQL}),
+b AS (SELECT min(created_date) AS cutoff, max(created_date) AS hi, count(*) AS n FROM recent),
+h AS (SELECT count(*) AS history_rows,
+             count(*) FILTER (WHERE (SELECT cutoff FROM b) IS NULL OR created_date < (SELECT cutoff FROM b)) AS kept_rows,
+             count(*) FILTER (WHERE created_date > (SELECT hi FROM b)) AS beyond
+      FROM fact_history)
+SELECT b.cutoff, h.history_rows, h.kept_rows, h.history_rows - h.kept_rows AS deleted_rows, b.n AS batch_rows,
+       h.kept_rows + b.n AS result_rows, h.beyond AS deleted_beyond_batch
+FROM b, h
+"""

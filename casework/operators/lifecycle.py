@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import derived_closed_date, open_age_days
+from casework.operators.cleaning import STAGED_REQUESTS_SQL
+from casework.operators.dedup import COLLAPSED_REQUESTS_SQL
 from casework.schemas import FACT_COLUMNS
 
 
@@ -50,3 +52,8 @@ SELECT sr_number, sr_type, status, created_date, completion_days, closed_date,
        sr_category, sr_subcategory, street_address, area_number, latitude, longitude
 FROM fact_history
 """
+
+# Reference SQL over the raw tables: the recent batch, as of 2025-11-30.
+LIFECYCLE_COLUMNS_SQL = (
+    f"WITH staged AS ({STAGED_REQUESTS_SQL}), collapsed AS ({COLLAPSED_REQUESTS_SQL}) {RECENT_BATCH_SQL}"
+)

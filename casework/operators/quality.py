@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import derived_closed_date, elapsed_seconds, weekday_name
+from casework.operators.cleaning import STAGED_REQUESTS_SQL
+from casework.operators.dedup import COLLAPSE_REPEATS_SQL
 from casework.operators.lookup import bounded_broadcast
 from casework.schemas import REQUEST_COLUMNS
 
@@ -235,3 +237,51 @@ SELECT sr_type, count(*) AS completed_rows, count(*) FILTER (WHERE s >= 0 AND s
        count(*) FILTER (WHERE s >= 0 AND s < 3600) / count(*) AS quick_share
 FROM s GROUP BY 1
 """
+
+DUPLICATE_RECORDS_SQL = """
+SELECT sr_number, count(*) AS copies,
+       count(DISTINCT row(sr_number, sr_type, sr_short_code, owner_department, status, origin, created_date,
+                          last_modified_date, closed_date, street_address, street_direction, street_name, street_type,
+                          community_area, created_hour, created_day_of_week, created_month, latitude, longitude)) AS versions,
+       coalesce(list_sort(list_distinct(list(status) FILTER (WHERE status IS NOT NULL))), CAST([] AS VARCHAR[])) AS statuses,
+       max(last_modified_date) AS latest_modified
+FROM service_requests GROUP BY sr_number HAVING count(*) > 1
+"""
+
+CLOSED_DATE_DRIFT_SQL = f"""
+WITH staged AS ({STAGED_REQUESTS_SQL})
+SELECT CAST(date_diff('day', closed_date, CAST(created_date + CAST(round(completion_days) AS INTEGER) AS DATE)) AS INTEGER)
+         AS drift_days,
+       count(*) AS staged_rows
+FROM staged WHERE completion_days IS NOT NULL GROUP BY 1
+"""
+
+REPEAT_REPORT_RATE_SQL = f"""
+WITH staged AS ({STAGED_REQUESTS_SQL}), collapsed AS ({COLLAPSE_REPEATS_SQL}),
+s AS (SELECT sr_type, count(*) AS staged_rows FROM staged GROUP BY 1),
+k AS (SELECT sr_type, count(*) AS kept_rows FROM collapsed GROUP BY 1)
+SELECT s.sr_type, s.staged_rows, CAST(coalesce(k.kept_rows, 0) AS BIGINT) AS kept_rows,
+       s.staged_rows - coalesce(k.kept_rows, 0) AS removed, (s.staged_rows - coalesce(k.kept_rows, 0)) / s.staged_rows AS removed_share
+FROM s LEFT JOIN k USING (sr_type)
+"""
+
+WEEKDAY_HOUR_PROFILE_SQL = """
+WITH c AS (
+  SELECT * FROM service_requests
+  WHERE sr_type IS NOT NULL AND sr_type <> 'Aircraft Noise Complaint'
+    AND sr_type IN (SELECT sr_type FROM request_categories WHERE sr_type IS NOT NULL)
+    AND (latitude IS NOT NULL OR longitude IS NOT NULL)
+    AND status IN ('Open', 'Completed') AND community_area IS NOT NULL
+)
+SELECT CAST(dayofweek(created_date) + 1 AS INTEGER) AS weekday, strftime(created_date, '%A') AS weekday_name,
+       CAST(hour(created_date) AS INTEGER) AS hour, count(DISTINCT sr_number) AS requests
+FROM c GROUP BY 1, 2, 3
+"""
+
+REPEAT_HOTSPOTS_SQL = f"""
+WITH staged AS ({STAGED_REQUESTS_SQL}),
+g AS (SELECT latitude, longitude, sr_type, count(DISTINCT sr_number) AS reports, count(DISTINCT created_date) AS days
+      FROM staged WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (ORDER BY reports DESC, sr_type, latitude, longitude) AS rn FROM g)
+SELECT CAST(rn AS INTEGER) AS hotspot_rank, latitude, longitude, sr_type, reports, days FROM r WHERE rn <= 20
+"""

@@ -601,3 +601,17 @@ SELECT r.sr_type, CAST(sum(rows) AS BIGINT) AS fact_rows, count(*) AS unique_req
        CAST(sum(rows) - count(*) AS BIGINT) AS extra_rows, count(*) FILTER (WHERE pairs > 1) AS multi_requests
 FROM r JOIN t ON t.sr_type IS NOT DISTINCT FROM r.sr_type GROUP BY r.sr_type
 """
+
+TOP_CATEGORY_PER_SIDE_SQL = """
+WITH a AS (SELECT area_number, min(side) AS side FROM area_population GROUP BY 1),
+s AS (SELECT f.*, a.side FROM fact_history f JOIN a ON a.area_number = f.area_number WHERE a.side IS NOT NULL),
+c AS (SELECT side, sr_category, count(DISTINCT sr_number) AS n FROM s GROUP BY 1, 2),
+tc AS (SELECT side, sr_category AS top_category, n AS category_requests FROM (
+         SELECT *, row_number() OVER (PARTITION BY side ORDER BY n DESC, sr_category ASC NULLS LAST) AS rn FROM c) WHERE rn = 1),
+sc AS (SELECT s.side, s.sr_subcategory, count(DISTINCT s.sr_number) AS n FROM s
+       JOIN tc ON tc.side = s.side AND s.sr_category IS NOT DISTINCT FROM tc.top_category GROUP BY 1, 2),
+ts AS (SELECT side, sr_subcategory, n FROM (
+         SELECT *, row_number() OVER (PARTITION BY side ORDER BY n DESC, sr_subcategory ASC NULLS LAST) AS rn FROM sc) WHERE rn = 1)
+SELECT tc.side, tc.top_category, tc.category_requests, ts.sr_subcategory AS top_subcategory, ts.n AS subcategory_requests
+FROM tc LEFT JOIN ts USING (side)
+"""

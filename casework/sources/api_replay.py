@@ -149,3 +149,72 @@ def api_page_audit(api_pages: DataFrame) -> DataFrame:
         F.coalesce("completed", F.lit(False)).alias("completed"),
         "stop_offset", "first_request", "last_request",
     )
+
+
+# Reference SQL: the page decisions and query outcomes, shared by the audit and the replay.
+_OUTCOMES_SQL = """
+p AS (
+  SELECT *, CASE WHEN outcome = 'ok' AND json_valid(body) AND json_type(body) = 'ARRAY'
+                  AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
+             THEN json_array_length(body) END AS n
+  FROM api_pages
+),
+dec AS (SELECT query_id, page_offset, min(attempt) AS att FROM p WHERE outcome IN ('ok', 'error') GROUP BY 1, 2),
+pg AS (
+  SELECT k.query_id, k.page_offset, k.lim, k.page_offset // k.lim AS idx,
+         CASE WHEN d.att IS NULL OR d.att > 5 THEN 'failed' WHEN r.outcome = 'error' THEN 'failed'
+              WHEN r.n IS NULL THEN 'failed' WHEN r.n = 0 THEN 'empty' ELSE 'rows' END AS state
+  FROM (SELECT query_id, page_offset, min(page_limit) AS lim FROM p GROUP BY 1, 2) k
+  LEFT JOIN dec d ON d.query_id = k.query_id AND d.page_offset = k.page_offset
+  LEFT JOIN p r ON r.query_id = d.query_id AND r.page_offset = d.page_offset AND r.attempt = d.att
+  WHERE k.page_offset % k.lim = 0
+),
+holes AS (
+  SELECT a.query_id, min(a.idx + 1) AS after_last FROM pg a
+  WHERE NOT EXISTS (SELECT 1 FROM pg b WHERE b.query_id = a.query_id AND b.idx = a.idx + 1) GROUP BY 1
+),
+q AS (
+  SELECT g.query_id, min(g.lim) AS lim, min(g.idx) AS min_idx, min(g.idx) FILTER (WHERE g.state <> 'rows') AS stop_idx
+  FROM pg g GROUP BY 1
+),
+outc AS (
+  SELECT q.query_id, q.lim, q.stop_idx,
+         CASE WHEN q.min_idx > 0 THEN 0 ELSE h.after_last END AS first_hole,
+         (SELECT state FROM pg WHERE pg.query_id = q.query_id AND pg.idx = q.stop_idx) AS stop_state
+  FROM q LEFT JOIN holes h USING (query_id)
+),
+done AS (
+  SELECT query_id, stop_idx, lim,
+         coalesce(stop_idx IS NOT NULL AND stop_idx < first_hole AND stop_state = 'empty', false) AS completed
+  FROM outc
+)
+"""
+
+API_PAGE_AUDIT_SQL = f"""
+WITH {_OUTCOMES_SQL}
+SELECT a.query_id, count(*) FILTER (WHERE outcome = 'ok') AS pages_ok, count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
+       count(*) FILTER (WHERE outcome = 'error') AS errors,
+       CAST(coalesce(sum(n) FILTER (WHERE outcome = 'ok'), 0) AS BIGINT) AS records,
+       coalesce(any_value(d.completed), false) AS completed, max(page_offset) AS stop_offset,
+       min(requested_at) AS first_request, max(requested_at) AS last_request
+FROM p a LEFT JOIN done d USING (query_id) GROUP BY a.query_id
+"""
+
+EXTRACT_REQUESTS_SQL = f"""
+WITH {_OUTCOMES_SQL},
+rec AS (
+  SELECT unnest(from_json(r.body, '["MAP(VARCHAR, VARCHAR)"]')) AS m
+  FROM p r JOIN dec d ON d.query_id = r.query_id AND d.page_offset = r.page_offset AND d.att = r.attempt
+  JOIN done x ON x.query_id = r.query_id
+  WHERE x.completed AND r.outcome = 'ok' AND r.page_offset % x.lim = 0 AND r.page_offset // x.lim < x.stop_idx
+)
+SELECT m['sr_number'] AS sr_number, m['sr_type'] AS sr_type, m['sr_short_code'] AS sr_short_code,
+       m['owner_department'] AS owner_department, m['status'] AS status, m['origin'] AS origin,
+       TRY_CAST(m['created_date'] AS TIMESTAMP) AS created_date, TRY_CAST(m['last_modified_date'] AS TIMESTAMP) AS last_modified_date,
+       TRY_CAST(m['closed_date'] AS TIMESTAMP) AS closed_date, m['street_address'] AS street_address,
+       m['street_direction'] AS street_direction, m['street_name'] AS street_name, m['street_type'] AS street_type,
+       TRY_CAST(m['community_area'] AS BIGINT) AS community_area, TRY_CAST(m['created_hour'] AS BIGINT) AS created_hour,
+       TRY_CAST(m['created_day_of_week'] AS BIGINT) AS created_day_of_week, TRY_CAST(m['created_month'] AS BIGINT) AS created_month,
+       TRY_CAST(m['latitude'] AS DOUBLE) AS latitude, TRY_CAST(m['longitude'] AS DOUBLE) AS longitude
+FROM rec
+"""
