@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.operators import cleaning, dedup, dimensions, history, lifecycle, quality, reports
+from casework.operators import cleaning, clusters, dedup, dimensions, history, lifecycle, quality, reports
 from casework.plans import refresh, scheduled
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
@@ -288,3 +288,7 @@ def scheduled_run(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_extract(spark: SparkSession, root: str) -> DataFrame:
     return extracts.latest_extract(tables.request_updates(spark, root))
+
+
+def nearby_repeat_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clusters.nearby_repeat_clusters(spark, stage_requests(spark, root), eps=clusters.DEFAULT_EPS)
