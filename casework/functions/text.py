@@ -47,3 +47,21 @@ def title_case_letters(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.isNotNull(), _capitalise_pieces(c, NON_LETTER_START_PATTERN))
+
+
+def _title_case_sql(expr: str, starts_after: str) -> str:
+    """DuckDB SQL for the same rule, character by character (used as reference SQL in checks)."""
+    ch = f"substring({expr}, i, 1)"
+    prev = f"substring({expr}, i - 1, 1)"
+    return (
+        f"CASE WHEN {expr} IS NULL THEN NULL ELSE array_to_string(list_transform(range(1, length({expr}) + 1), "
+        f"lambda i: CASE WHEN i = 1 OR {starts_after.replace('PREV', prev)} THEN upper({ch}) ELSE lower({ch}) END), '') END"
+    )
+
+
+def title_case_words_sql(expr: str) -> str:
+    return _title_case_sql(expr, "regexp_matches(PREV, '[" + WORD_DELIMITERS + "]')")
+
+
+def title_case_letters_sql(expr: str) -> str:
+    return _title_case_sql(expr, "NOT regexp_matches(PREV, '\\p{L}')")

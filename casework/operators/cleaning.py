@@ -157,15 +157,17 @@ def filter_funnel(requests: DataFrame, categories: DataFrame, rules: Rules = ELA
     )
 
 
-# Reference SQL for DuckDB over the raw tables: the staged rows.
-STAGED_REQUESTS_SQL = """
+def staged_requests_sql(source: str = "service_requests", carry: tuple[str, ...] = ()) -> str:
+    """Reference SQL for DuckDB: the staged rows of ``source``, with extra ``carry`` columns first."""
+    extra = "".join(f"r.{c}, " for c in carry)
+    return f"""
 WITH r AS (
-  SELECT *, date_sub('second', created_date, closed_date) AS s FROM service_requests
+  SELECT *, date_sub('second', created_date, closed_date) AS s FROM {source}
   WHERE sr_type IS NOT NULL AND sr_type <> 'Aircraft Noise Complaint'
     AND (latitude IS NOT NULL OR longitude IS NOT NULL)
     AND status IN ('Open', 'Completed') AND community_area IS NOT NULL
 )
-SELECT r.sr_number, r.sr_type, r.status, CAST(r.created_date AS DATE) AS created_date,
+SELECT {extra}r.sr_number, r.sr_type, r.status, CAST(r.created_date AS DATE) AS created_date,
        CAST(r.closed_date AS DATE) AS closed_date,
        CAST(sign(r.s) * ((abs(r.s) + 432) // 864) AS DOUBLE) / 100 AS completion_days,
        c.sr_category, c.sr_subcategory, r.street_address, r.community_area AS area_number,
@@ -173,6 +175,10 @@ SELECT r.sr_number, r.sr_type, r.status, CAST(r.created_date AS DATE) AS created
 FROM r JOIN request_categories c ON c.sr_type = r.sr_type
 """
 
+
+# Reference SQL for DuckDB over the raw tables: the staged rows.
+STAGED_REQUESTS_SQL = staged_requests_sql()
+
 # Reference SQL: raw rows removed by cleaning, with the first rule they fail.
 QUARANTINE_REJECTS_SQL = """
 WITH t AS (SELECT DISTINCT sr_type FROM request_categories WHERE sr_type IS NOT NULL),

@@ -78,17 +78,23 @@ def collapse_repeats(staged: DataFrame, rules: Rules = ELAPSED, keys: list[str]
     ).select(*COLLAPSED_COLUMNS)
 
 
-# Reference SQL over the staged rows (view ``staged``): the collapsed rows.
-COLLAPSED_REQUESTS_SQL = """
-SELECT sr_number, sr_type, CASE WHEN completion_days IS NULL THEN 'Open' ELSE 'Completed' END AS status,
+def collapsed_requests_sql(staged: str = "staged", partition: tuple[str, ...] = ()) -> str:
+    """Reference SQL for DuckDB over the staged rows of view ``staged``, extra ``partition`` columns kept first."""
+    extra = "".join(f"{c}, " for c in partition)
+    return f"""
+SELECT {extra}sr_number, sr_type, CASE WHEN completion_days IS NULL THEN 'Open' ELSE 'Completed' END AS status,
        created_date, completion_days, sr_category, sr_subcategory, street_address, area_number, latitude, longitude
 FROM (
   SELECT *, row_number() OVER (
-    PARTITION BY latitude, longitude, created_date, sr_category, sr_subcategory, sr_type, completion_days IS NULL
+    PARTITION BY {extra}latitude, longitude, created_date, sr_category, sr_subcategory, sr_type, completion_days IS NULL
     ORDER BY completion_days DESC NULLS LAST, sr_number, street_address NULLS FIRST, area_number NULLS FIRST) AS rn
-  FROM staged
+  FROM {staged}
 ) WHERE rn = 1
 """
 
+
+# Reference SQL over the staged rows (view ``staged``): the collapsed rows.
+COLLAPSED_REQUESTS_SQL = collapsed_requests_sql()
+
 # Reference SQL over the raw tables: the collapsed rows.
 COLLAPSE_REPEATS_SQL = f"WITH staged AS ({STAGED_REQUESTS_SQL}) {COLLAPSED_REQUESTS_SQL}"

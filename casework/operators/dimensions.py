@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions import date_series, month_name, period_start, quarter_label, title_case_letters, title_case_words, week_start
+from casework.functions.text import title_case_letters_sql, title_case_words_sql
 from casework.operators.cleaning import STAGED_REQUESTS_SQL
 from casework.operators.lookup import bounded_broadcast
 from casework.rules import ELAPSED, Rules
@@ -118,3 +119,15 @@ SELECT date, CAST(month(date) AS INTEGER) AS month, strftime(date, '%B') AS mont
        CAST(date_trunc('quarter', date) AS DATE) AS quarter_start, CAST(date_trunc('year', date) AS DATE) AS year_start
 FROM d
 """
+
+# Reference SQL: areas in both files, community names title-cased after blanks and punctuation.
+AREA_DIMENSION_SQL = f"""
+SELECT p.side, p.area_number, {title_case_words_sql("n.community")} AS community_area, p.population
+FROM area_names n JOIN area_population p ON p.area_number = n.area_numbe
+"""
+
+# Reference SQL: every named area, title-cased after any non-letter.
+AREA_DIMENSION_LEGACY_SQL = f"""
+SELECT p.side, n.area_numbe AS area_number, {title_case_letters_sql("n.community")} AS community_area, p.population
+FROM area_names n LEFT JOIN area_population p ON p.area_number = n.area_numbe
+"""

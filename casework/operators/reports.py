@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casework.functions import period_start, week_start
 from casework.operators.lookup import bounded_broadcast
+from casework.operators.dimensions import AREA_DIMENSION_SQL
 from casework.sources.tables import area_lookup
 
 
@@ -615,3 +616,30 @@ ts AS (SELECT side, sr_subcategory, n FROM (
 SELECT tc.side, tc.top_category, tc.category_requests, ts.sr_subcategory AS top_subcategory, ts.n AS subcategory_requests
 FROM tc LEFT JOIN ts USING (side)
 """
+
+_AREA_DIM = f"(SELECT area_number, min({{'side': side, 'community_area': community_area, 'population': population}}) AS a FROM ({AREA_DIMENSION_SQL}) GROUP BY 1)"
+
+STAR_VIEW_SQL = f"""
+SELECT f.*, CAST(month(f.created_date) AS INTEGER) AS month, strftime(f.created_date, '%b') AS month_name,
+       CAST(year(f.created_date) AS INTEGER) AS year, 'Q' || CAST(quarter(f.created_date) AS VARCHAR) AS quarter,
+       CAST(date_trunc('week', f.created_date) AS DATE) AS week_start,
+       d.a.side AS side, d.a.community_area AS community_area, d.a.population AS population
+FROM fact_history f LEFT JOIN {_AREA_DIM} d ON d.area_number = f.area_number
+"""
+
+GEOGRAPHIC_RANKING_SQL = f"""
+WITH c AS (SELECT area_number, count(DISTINCT sr_number) AS unique_requests FROM fact_history
+           WHERE area_number IS NOT NULL GROUP BY 1),
+j AS (SELECT c.area_number, d.a.side AS side, d.a.community_area AS community_area, c.unique_requests
+      FROM c LEFT JOIN {_AREA_DIM} d ON d.area_number = c.area_number)
+SELECT *, CAST(rank() OVER (ORDER BY unique_requests DESC) AS INTEGER) AS city_rank,
+       CAST(rank() OVER (PARTITION BY side ORDER BY unique_requests DESC) AS INTEGER) AS side_rank
+FROM j
+"""
+
+PER_CAPITA_BY_AREA_SQL = f"""
+WITH c AS (SELECT area_number, count(DISTINCT sr_number) AS n FROM fact_history GROUP BY 1)
+SELECT d.area_number, d.side, d.community_area, d.population, CAST(coalesce(c.n, 0) AS BIGINT) AS unique_requests,
+       CASE WHEN d.population = 0 THEN NULL ELSE coalesce(c.n, 0) * 1000.0 / d.population END AS per_1000
+FROM ({AREA_DIMENSION_SQL}) d LEFT JOIN c ON c.area_number = d.area_number
+"""

@@ -21,6 +21,7 @@ from casework.operators.history import replace_from_cutoff
 from casework.operators.lifecycle import with_lifecycle
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED, Rules
+from casework.functions.text import title_case_letters_sql
 from casework.schemas import FACT_COLUMNS, REQUEST_SCHEMA
 
 
@@ -101,3 +102,39 @@ def full_rebuild(
     batch = recent_batch(conform_requests(requests), categories, as_of, rules)
     fact = store.write("fact", batch, version, sort_by=["created_date"])
     return RefreshResult(fact=fact, version=version)
+
+
+# Reference SQL: the full rebuild under the calendar-day rules, as of 2025-11-30.
+FULL_REBUILD_SQL = f"""
+WITH s AS (
+  SELECT r.sr_number, r.sr_type, CAST(r.created_date AS DATE) AS created_date,
+         CAST(date_diff('day', CAST(r.created_date AS DATE), CAST(r.closed_date AS DATE)) AS DOUBLE) AS completion_days,
+         c.sr_category, c.sr_subcategory, {title_case_letters_sql("r.street_address")} AS street_address,
+         r.community_area AS area_number, r.latitude, r.longitude
+  FROM service_requests r JOIN request_categories c ON c.sr_type = r.sr_type
+  WHERE r.sr_type IS NOT NULL AND r.sr_type <> 'Aircraft Noise Complaint'
+    AND r.latitude IS NOT NULL AND NOT isnan(r.latitude) AND r.longitude IS NOT NULL AND NOT isnan(r.longitude)
+    AND r.status IN ('Open', 'Completed')
+),
+k AS (SELECT * FROM s WHERE created_date IS NOT NULL AND sr_category IS NOT NULL AND sr_subcategory IS NOT NULL),
+done AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, created_date, sr_category, sr_subcategory, sr_type
+                                 ORDER BY completion_days DESC, sr_number, street_address NULLS FIRST, area_number NULLS FIRST) AS rn
+    FROM k WHERE completion_days IS NOT NULL) WHERE rn = 1
+),
+open AS (
+  SELECT min(sr_number) AS sr_number, sr_type, created_date, CAST(NULL AS DOUBLE) AS completion_days, sr_category, sr_subcategory,
+         (min({{'s': sr_number, 'a': street_address}}) FILTER (WHERE street_address IS NOT NULL)).a AS street_address,
+         (min({{'s': sr_number, 'n': area_number}}) FILTER (WHERE area_number IS NOT NULL)).n AS area_number,
+         latitude, longitude
+  FROM k WHERE completion_days IS NULL GROUP BY latitude, longitude, created_date, sr_category, sr_subcategory, sr_type
+),
+u AS (SELECT * FROM done UNION ALL BY NAME SELECT * FROM open)
+SELECT sr_number, sr_type, CASE WHEN completion_days IS NULL THEN 'Open' ELSE 'Completed' END AS status, created_date,
+       completion_days,
+       CASE WHEN completion_days IS NULL THEN NULL ELSE CAST(created_date + CAST(round(completion_days) AS INTEGER) AS DATE) END AS closed_date,
+       CASE WHEN completion_days IS NULL THEN CAST(date_diff('day', created_date, DATE '2025-11-30') AS BIGINT) END AS open_days,
+       sr_category, sr_subcategory, street_address, area_number, latitude, longitude
+FROM u
+"""
