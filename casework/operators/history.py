@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.lifecycle import LIFECYCLE_COLUMNS_SQL
+from casework.operators.lifecycle import LIFECYCLE_COLUMNS_SQL, lifecycle_columns_sql
 from casework.schemas import FACT_COLUMNS, FACT_SCHEMA
 
 
@@ -72,14 +72,19 @@ RETENTION_WINDOW_SQL = """
 SELECT * FROM fact_history WHERE created_date BETWEEN DATE '2024-01-01' AND DATE '2026-01-11'
 """
 
-# Reference SQL: history before the recent batch's first date plus the whole batch.
-REPLACE_FROM_CUTOFF_SQL = f"""
-WITH recent AS ({LIFECYCLE_COLUMNS_SQL}), b AS (SELECT min(created_date) AS cutoff FROM recent)
+def replace_from_cutoff_sql(source: str = "service_requests") -> str:
+    """Reference SQL: history before the first date of the batch made from ``source``, plus that batch."""
+    return f"""
+WITH recent AS ({lifecycle_columns_sql(source)}), b AS (SELECT min(created_date) AS cutoff FROM recent)
 SELECT f.* FROM fact_history f, b WHERE b.cutoff IS NULL OR f.created_date < b.cutoff
 UNION ALL
 SELECT * FROM recent
 """
 
+
+# Reference SQL: history before the recent batch's first date plus the whole batch.
+REPLACE_FROM_CUTOFF_SQL = replace_from_cutoff_sql()
+
 # Reference SQL: the dry-run counts of that merge.
 REFRESH_IMPACT_SQL = f"""
 WITH recent AS ({LIFECYCLE_COLUMNS_SQL}),

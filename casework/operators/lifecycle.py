@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import derived_closed_date, open_age_days
-from casework.operators.cleaning import STAGED_REQUESTS_SQL
+from casework.operators.cleaning import staged_requests_sql
 from casework.operators.dedup import COLLAPSED_REQUESTS_SQL
 from casework.schemas import FACT_COLUMNS
 
@@ -53,7 +53,12 @@ SELECT sr_number, sr_type, status, created_date, completion_days, closed_date,
 FROM fact_history
 """
 
+def lifecycle_columns_sql(source: str = "service_requests") -> str:
+    """Reference SQL: the recent batch made from raw rows of ``source``, as of 2025-11-30."""
+    return (
+        f"WITH staged AS ({staged_requests_sql(source)}), collapsed AS ({COLLAPSED_REQUESTS_SQL}) {RECENT_BATCH_SQL}"
+    )
+
+
 # Reference SQL over the raw tables: the recent batch, as of 2025-11-30.
-LIFECYCLE_COLUMNS_SQL = (
-    f"WITH staged AS ({STAGED_REQUESTS_SQL}), collapsed AS ({COLLAPSED_REQUESTS_SQL}) {RECENT_BATCH_SQL}"
-)
+LIFECYCLE_COLUMNS_SQL = lifecycle_columns_sql()

@@ -20,7 +20,8 @@ from casework.plans.store import TableStore
 from casework.rules import ELAPSED, Rules
 from casework.schemas import REQUEST_COLUMNS
 from casework.sources import landing
-from casework.sources.api_replay import replay_extract
+from casework.operators.history import replace_from_cutoff_sql
+from casework.sources.api_replay import EXTRACT_REQUESTS_SQL, replay_extract
 
 log = logging.getLogger(__name__)
 
@@ -72,3 +73,10 @@ def scheduled_run(
     return weekly_refresh(
         spark, store, loaded, categories, area_names, area_population, as_of, history=history, rules=rules
     )
+
+
+# Reference SQL: the weekly refresh over the replayed extract; the CSV landing turns empty text into null.
+_TEXT = ["sr_number", "sr_type", "sr_short_code", "owner_department", "status", "origin", "street_address",
+         "street_direction", "street_name", "street_type"]
+_LANDED = "(SELECT * REPLACE (" + ", ".join(f"nullif({c}, '') AS {c}" for c in _TEXT) + f") FROM ({EXTRACT_REQUESTS_SQL})) AS landed"
+SCHEDULED_RUN_SQL = replace_from_cutoff_sql(_LANDED)
