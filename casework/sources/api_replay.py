@@ -59,7 +59,7 @@ def _pages(api_pages: DataFrame) -> DataFrame:
     state = (
         F.when(d.isNull() | (d["attempt"] > MAX_ATTEMPTS), F.lit("failed"))
         .when(d["outcome"] == "error", F.lit("failed"))
-        .when(d["n"] < 0, F.lit("failed"))  # not a JSON array of objects
+        .when(d["n"].isNull() | (d["n"] < 0), F.lit("failed"))  # not a JSON array of objects
         .when(d["n"] == 0, F.lit("empty"))
         .otherwise(F.lit("rows"))
     )
