@@ -13,6 +13,7 @@ from casework.functions.dates import (
     period_start,
     quarter_label,
     round_half_away,
+    wall_clock_micros,
     week_start,
     weekday_name,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "period_start",
     "quarter_label",
     "round_half_away",
+    "wall_clock_micros",
     "week_start",
     "weekday_name",
     "title_case_letters",

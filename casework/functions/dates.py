@@ -25,9 +25,34 @@ def _date_lit(value: _dt.date | str | Column) -> Column:
     return F.lit(value)
 
 
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _time_of_day_micros(ts: Column) -> Column:
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction, decimal(8,6)
+    return (
+        F.hour(ts).cast("long") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, counted on the wall clock.
+
+    Built from the date and time-of-day fields, so it never depends on the
+    session time zone (a zone with daylight saving would otherwise add or
+    drop an hour around its clock changes).
+    """
+    ts = _c(ts)
+    days = F.datediff(ts.cast("date"), F.lit(_dt.date(1970, 1, 1))).cast("long")
+    return days * F.lit(_MICROS_PER_DAY) + _time_of_day_micros(ts)
+
+
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (fractions cut toward zero); null if either is null."""
-    return F.timestamp_diff("SECOND", _c(start), _c(end))
+    diff = wall_clock_micros(end) - wall_clock_micros(start)
+    return F.when(diff >= 0, F.floor(diff / F.lit(1_000_000))).otherwise(F.ceil(diff / F.lit(1_000_000))).cast("long")
 
 
 def completion_hundredths(start: Column | str, end: Column | str) -> Column:

@@ -110,8 +110,9 @@ def area_join_gaps(requests: DataFrame, area_names: DataFrame, area_population:
 
 def requests_since(requests: DataFrame, start) -> DataFrame:
     """Raw rows created at or after ``start``; the filter and the 19-column projection reach the scan."""
-    if isinstance(start, str):
-        start = _dt.datetime.fromisoformat(start)
+    if isinstance(start, _dt.datetime):
+        start = start.isoformat(sep=" ")
+    # A text literal cast to a zone-less timestamp, so no time zone touches the bound.
     return requests.select(*REQUEST_COLUMNS).where(F.col("created_date") >= F.lit(start).cast("timestamp_ntz"))
 
 

@@ -58,13 +58,13 @@ def weekly_refresh(
     ``history`` defaults to the store's current fact; with neither, this is a
     first run: no backup is made and the fact is the recent batch alone.
     """
-    if history is None and use_stored_history:
-        history = store.read("fact")
     version = store.new_version(f"asof{as_of}")
     requests = conform_requests(requests)
-
-    if history is not None:
-        # The backup is complete before anything else is written, and is the history this run reads.
+    if history is None and use_stored_history and store.current_version("fact") is not None:
+        # The stored fact's versions are immutable, so its backup is a link, not a copy.
+        history = store.spark.read.parquet(store.link("fact_backup", "fact"))
+    elif history is not None:
+        # An outside table may change later: copy it first; the copy is the history this run reads.
         history = store.write("fact_backup", history.select(*FACT_COLUMNS), version)
 
     staged = store.write("staged", stage_requests(requests, categories, rules), version)

@@ -75,20 +75,59 @@ class TableStore:
         return commits[-1][1] if commits else None
 
     def current_path(self, name: str) -> str | None:
-        v = self.current_version(name)
-        return None if v is None else self.version_path(name, v)
-
-    def _set_current(self, name: str, version: str) -> None:
+        commits = self._commits(name)
+        if not commits:
+            return None
+        seq, version = commits[-1]
+        target = self._read_marker(name, seq, version)
+        return target or self.version_path(name, version)
+
+    def _marker(self, name: str, seq: int, version: str):
+        return self._Path(f"{self._commits_dir(name)}/{seq:012d}.{version}")
+
+    def _read_marker(self, name: str, seq: int, version: str) -> str | None:
+        """A marker is empty for the table's own version folder, or names another immutable folder."""
+        p = self._marker(name, seq, version)
+        if self._fs.getFileStatus(p).getLen() == 0:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(p)
+        try:
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return line.strip() if line else None
+
+    def _set_current(self, name: str, version: str, target: str | None = None) -> None:
         """Append a commit marker ``<seq>.<version>``; markers are never rewritten or removed.
 
-        Creating one empty file is the only step, so readers see either the old
+        Creating one small file is the only step, so readers see either the old
         or the new version, never a missing pointer.
         """
         commits = self._commits(name)
         seq = commits[-1][0] + 1 if commits else 1
-        marker = self._Path(f"{self._commits_dir(name)}/{seq:012d}.{version}")
-        if not self._fs.createNewFile(marker):
-            raise IOError(f"concurrent commit on {name}: marker {seq} exists")
+        marker = self._marker(name, seq, version)
+        if target is None:
+            if not self._fs.createNewFile(marker):
+                raise IOError(f"concurrent commit on {name}: marker {seq} exists")
+            return
+        out = self._fs.create(marker, False)
+        try:
+            out.write(bytearray((target + "\n").encode("utf-8")))
+        finally:
+            out.close()
+
+    def link(self, name: str, source: str) -> str | None:
+        """Make ``name`` point at the current version of table ``source`` without copying.
+
+        Versions are never changed after their commit, so the link stays valid
+        while ``source`` moves on to newer versions.  Returns the linked folder.
+        """
+        path = self.current_path(source)
+        if path is None:
+            return None
+        self._set_current(name, f"link-{self.current_version(source)}", target=path)
+        return path
 
     def is_complete(self, name: str, version: str) -> bool:
         return bool(self._fs.exists(self._Path(self.version_path(name, version) + "/_SUCCESS")))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casework.functions import wall_clock_micros
 from casework.operators.history import replace_from_cutoff
 from casework.plans.refresh import recent_batch
 from casework.plans.store import TableStore
@@ -140,10 +141,6 @@ def refresh_on_arrival(
 
 
 # --- current state per request ----------------------------------------------------------
-def _epoch_micros(col: str) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), F.col(col))
-
-
 def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per request id: largest extract id, then latest modification (nulls lowest), then smallest row.
 
@@ -155,7 +152,7 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     pref = F.struct(
         (-F.col("extract_id")).alias("neg_extract"),
         F.col("last_modified_date").isNull().alias("no_modified"),
-        (-_epoch_micros("last_modified_date")).alias("neg_modified"),
+        (-wall_clock_micros("last_modified_date")).alias("neg_modified"),
         *[F.col(c).alias(c) for c in others],
         F.col("extract_id").alias("extract_id"),
     )

@@ -71,3 +71,16 @@ PAIRS = [
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     root = os.path.join(data_root, folder)
     assert_same_rows(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("job,sql", [p for p in PAIRS if p[0] in (
+    jobs.stage_requests, jobs.quick_close_share, jobs.requests_since, jobs.weekly_refresh, jobs.extract_requests,
+)], ids=lambda p: getattr(p, "__name__", "sql"))
+def test_results_ignore_session_time_zone(spark, data_root, job, sql):
+    """Zone-less timestamps: durations and bounds must not move with a daylight-saving session zone."""
+    root = os.path.join(data_root, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert_same_rows(job(spark, root), sql, root)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -39,6 +39,7 @@ def test_first_run_then_rerun(spark, scratch):
     assert store.read("area_dimension").count() == 1  # inner join: only area 1 is in both files
     second = refresh.weekly_refresh(spark, store, requests_df(spark), categories_df(spark), names, pop, AS_OF)
     assert _rows(second.fact) == _rows(first.fact)
+    assert store.current_path("fact_backup") == store.version_path("fact", first.version)  # linked, not copied
     assert _rows(store.read("fact_backup")) == _rows(first.fact)
     third = refresh.weekly_refresh(spark, store, requests_df(spark), categories_df(spark), names, pop, AS_OF)
     assert _rows(third.fact) == _rows(first.fact)
