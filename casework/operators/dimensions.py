@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.functions import date_series, month_name, period_start, quarter_label, title_case_letters, title_case_words, week_start
@@ -91,6 +91,33 @@ def area_dimension(area_names: DataFrame, area_population: DataFrame, rules: Rul
     ).select(*AREA_DIM_COLUMNS)
 
 
+def sides_from_lists(spark: SparkSession, members: dict[str, list[int]]) -> DataFrame:
+    """(area_number, side) rows from a mapping of each side to its list of area numbers."""
+    rows = [(side, list(areas)) for side, areas in members.items()]
+    df = spark.createDataFrame(rows, "side string, areas array<bigint>")
+    return df.select(F.explode("areas").alias("area_number"), "side")
+
+
+def attach_side_by_membership(areas: DataFrame, side_lists: DataFrame) -> DataFrame:
+    """Look each area's side up in the inverted membership lists; an area in no list gets null."""
+    lookup = bounded_broadcast(side_lists.groupBy("area_number").agg(F.min("side").alias("side")))
+    return areas.join(lookup, "area_number", "left")
+
+
+def attach_in_order(df: DataFrame, order_col: str, values: list, name: str, value_type: str = "bigint") -> DataFrame:
+    """Give the i-th value to the i-th row in ``order_col`` order; the lengths must match.
+
+    Numbering rows needs one ordered pass, so this suits dimension-sized tables only.
+    """
+    n = df.count()
+    if n != len(values):
+        raise ValueError(f"{len(values)} values for {n} rows")
+    spark = df.sparkSession
+    vals = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], f"_pos bigint, {name} {value_type}")
+    numbered = df.withColumn("_pos", F.row_number().over(Window.orderBy(order_col)).cast("long"))
+    return numbered.join(F.broadcast(vals), "_pos").drop("_pos")
+
+
 # Reference SQL: the Monday-week calendar from the earliest history (or batch) date to the latest raw date.
 CALENDAR_DIMENSION_SQL = """
 WITH staged AS (""" + STAGED_REQUESTS_SQL + """),
