@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework.operators import cleaning, clusters, dedup, dimensions, history, lifecycle, quality, reports
 from casework.plans import refresh, scheduled
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
+from casework.schemas import REQUEST_COLUMNS
 from casework.session import run_folder, work_root
 from casework.sources import api_replay, tables
 from casework.streaming import extracts
@@ -292,3 +294,18 @@ def latest_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def nearby_repeat_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.nearby_repeat_clusters(spark, stage_requests(spark, root), eps=clusters.DEFAULT_EPS)
+
+
+def completion_sla_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.completion_sla_share(tables.fact_history(spark, root))
+
+
+def origin_mix(spark: SparkSession, root: str) -> DataFrame:
+    return quality.origin_mix(cleaning.clean_requests(tables.requests(spark, root), tables.categories(spark, root)))
+
+
+def department_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Workload from the newest state of every request across the current and all later extracts."""
+    current = tables.requests(spark, root).select(F.lit(0).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
+    later = tables.request_updates(spark, root).select("extract_id", *REQUEST_COLUMNS)
+    return quality.department_workload(extracts.newest_versions(current.unionByName(later)))

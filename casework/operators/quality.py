@@ -180,6 +180,32 @@ def repeat_hotspots(staged: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
+def origin_mix(cleaned: DataFrame) -> DataFrame:
+    """Distinct cleaned requests per origin channel and year, with the channel's share of the year."""
+    per = cleaned.groupBy(F.year("created_date").cast("int").alias("year"), "origin").agg(
+        F.countDistinct("sr_number").alias("requests")
+    )
+    return per.select(
+        "year", "origin", "requests",
+        (F.col("requests") / F.sum("requests").over(Window.partitionBy("year"))).alias("share"),
+    )
+
+
+def department_workload(current: DataFrame) -> DataFrame:
+    """Per owner department and month of creation: requests, and how many are completed or still open now.
+
+    ``current`` holds one row per request in its newest known state.
+    """
+    status = F.col("status")
+    return current.groupBy(
+        "owner_department", F.trunc(F.col("created_date").cast("date"), "month").alias("month_start")
+    ).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(status == "Completed").alias("completed"),
+        F.count_if(status == "Open").alias("open"),
+    )
+
+
 # --- reference SQL (DuckDB over the stored tables) ------------------------------
 CATALOG_CHECK_SQL = """
 WITH r AS (SELECT sr_type, count(*) AS n FROM service_requests WHERE sr_type IS NOT NULL GROUP BY 1),
@@ -286,3 +312,9 @@ g AS (SELECT latitude, longitude, sr_type, count(DISTINCT sr_number) AS reports,
 r AS (SELECT *, row_number() OVER (ORDER BY reports DESC, sr_type, latitude, longitude) AS rn FROM g)
 SELECT CAST(rn AS INTEGER) AS hotspot_rank, latitude, longitude, sr_type, reports, days FROM r WHERE rn <= 20
 """
+
+ORIGIN_MIX_SQL = WEEKDAY_HOUR_PROFILE_SQL.split("SELECT CAST(dayofweek")[0] + """
+SELECT CAST(year(created_date) AS INTEGER) AS year, origin, count(DISTINCT sr_number) AS requests,
+       count(DISTINCT sr_number) / sum(count(DISTINCT sr_number)) OVER (PARTITION BY year(created_date)) AS share
+FROM c GROUP BY year(created_date), origin
+"""

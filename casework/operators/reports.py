@@ -437,6 +437,20 @@ def multi_category_share(fact: DataFrame) -> DataFrame:
     )
 
 
+def completion_sla_share(fact: DataFrame, thresholds: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Per type and year, completed requests and the share closed within each threshold of days.
+
+    One value per request (its largest when its rows disagree); a negative
+    duration counts as within every threshold.
+    """
+    per_request = _request_durations(fact, ["sr_type", _year().alias("year")])
+    n = F.count(F.lit(1))
+    shares = [
+        (F.count_if(F.col("completion_days") <= F.lit(float(t))) / n).alias(f"within_{t}_days") for t in thresholds
+    ]
+    return per_request.groupBy("sr_type", "year").agg(n.alias("completed_requests"), *shares)
+
+
 # --- reference SQL (DuckDB over the stored tables) ------------------------------
 _SIDE_JOIN = "LEFT JOIN (SELECT area_number, min(side) AS side FROM area_population GROUP BY 1) p ON p.area_number = f.area_number"
 
@@ -643,3 +657,13 @@ SELECT d.area_number, d.side, d.community_area, d.population, CAST(coalesce(c.n,
        CASE WHEN d.population = 0 THEN NULL ELSE coalesce(c.n, 0) * 1000.0 / d.population END AS per_1000
 FROM ({AREA_DIMENSION_SQL}) d LEFT JOIN c ON c.area_number = d.area_number
 """
+
+COMPLETION_SLA_SHARE_SQL = """
+WITH r AS (SELECT sr_number, sr_type, CAST(year(created_date) AS INTEGER) AS year, max(completion_days) AS d
+           FROM fact_history WHERE status = 'Completed' AND completion_days IS NOT NULL GROUP BY 1, 2, 3)
+SELECT sr_type, year, count(*) AS completed_requests,
+       count(*) FILTER (WHERE d <= 1) / count(*) AS within_1_days,
+       count(*) FILTER (WHERE d <= 7) / count(*) AS within_7_days,
+       count(*) FILTER (WHERE d <= 30) / count(*) AS within_30_days
+FROM r GROUP BY 1, 2
+"""

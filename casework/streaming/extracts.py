@@ -241,3 +241,27 @@ def latest_extract(updates: DataFrame, batch_col: str = "extract_id") -> DataFra
 LATEST_EXTRACT_SQL = """
 SELECT * FROM request_updates WHERE extract_id = (SELECT max(extract_id) FROM request_updates)
 """
+
+
+# Reference SQL: workload per department and month from the newest state of every request.
+DEPARTMENT_WORKLOAD_SQL = """
+WITH u AS (
+  SELECT CAST(0 AS BIGINT) AS extract_id, * FROM service_requests
+  UNION ALL
+  SELECT extract_id, sr_number, sr_type, sr_short_code, owner_department, status, origin, created_date, last_modified_date,
+         closed_date, street_address, street_direction, street_name, street_type, community_area, created_hour,
+         created_day_of_week, created_month, latitude, longitude FROM request_updates
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY sr_number ORDER BY extract_id DESC, last_modified_date DESC NULLS LAST,
+    sr_type NULLS FIRST, sr_short_code NULLS FIRST, owner_department NULLS FIRST, status NULLS FIRST, origin NULLS FIRST,
+    created_date NULLS FIRST, last_modified_date NULLS FIRST, closed_date NULLS FIRST, street_address NULLS FIRST,
+    street_direction NULLS FIRST, street_name NULLS FIRST, street_type NULLS FIRST, community_area NULLS FIRST,
+    created_hour NULLS FIRST, created_day_of_week NULLS FIRST, created_month NULLS FIRST, latitude NULLS FIRST,
+    longitude NULLS FIRST) AS rn
+  FROM u
+)
+SELECT owner_department, CAST(date_trunc('month', created_date) AS DATE) AS month_start, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'Completed') AS completed, count(*) FILTER (WHERE status = 'Open') AS open
+FROM r WHERE rn = 1 GROUP BY 1, 2
+"""

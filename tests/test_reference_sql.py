@@ -63,6 +63,9 @@ PAIRS = [
     (jobs.extract_requests, api_replay.EXTRACT_REQUESTS_SQL),
     (jobs.scheduled_run, scheduled.SCHEDULED_RUN_SQL),
     (jobs.latest_extract, extracts.LATEST_EXTRACT_SQL),
+    (jobs.completion_sla_share, reports.COMPLETION_SLA_SHARE_SQL),
+    (jobs.origin_mix, quality.ORIGIN_MIX_SQL),
+    (jobs.department_workload, extracts.DEPARTMENT_WORKLOAD_SQL),
 ]
 
 
