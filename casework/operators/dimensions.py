@@ -115,7 +115,7 @@ def attach_in_order(df: DataFrame, order_col: str, values: list, name: str, valu
     spark = df.sparkSession
     vals = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], f"_pos bigint, {name} {value_type}")
     numbered = df.withColumn("_pos", F.row_number().over(Window.orderBy(order_col)).cast("long"))
-    return numbered.join(F.broadcast(vals), "_pos").drop("_pos")
+    return numbered.join(bounded_broadcast(vals), "_pos").drop("_pos")
 
 
 # Reference SQL: the Monday-week calendar from the earliest history (or batch) date to the latest raw date.

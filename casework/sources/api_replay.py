@@ -109,22 +109,29 @@ def extract_outcomes(api_pages: DataFrame) -> DataFrame:
 
 
 def replay_extract(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of the completed queries (19 columns) and the failed queries with their stop offsets."""
+    """Records of the completed queries (19 columns) and the failed queries with their stop offsets.
+
+    The pages to read are decided first from page metadata (one small row per
+    page); only then are the bodies of those pages parsed and exploded, with
+    the page list broadcast when its size allows.
+    """
     outcomes = extract_outcomes(api_pages)
-    done = bounded_broadcast(outcomes.where(F.col("completed")).select("query_id", "end_index"))
+    done = outcomes.where(F.col("completed")).select("query_id", "end_index")
     deciding = (
         api_pages.where(F.col("outcome").isin("ok", "error"))
         .groupBy("query_id", "page_offset")
-        .agg(F.min("attempt").alias("attempt"))
+        .agg(F.min("attempt").alias("attempt"), F.min("page_limit").alias("page_limit"))
     )
-    pages = (
-        api_pages.where(F.col("outcome") == "ok")
-        .join(deciding, ["query_id", "page_offset", "attempt"], "left_semi")
-        .join(done, "query_id")
+    keep = (
+        deciding.join(done, "query_id")
         .where(
             (F.col("page_offset") % F.col("page_limit") == 0)
             & ((F.col("page_offset") / F.col("page_limit")).cast("long") < F.col("end_index"))
         )
+        .select("query_id", "page_offset", "attempt")
+    )
+    pages = api_pages.where(F.col("outcome") == "ok").join(
+        bounded_broadcast(keep), ["query_id", "page_offset", "attempt"], "left_semi"
     )
     records = pages.select(F.explode(parse_records("body")).alias("r")).select(*record_columns("r"))
     failures = outcomes.where(~F.col("completed")).select("query_id", "stop_offset")
