@@ -279,12 +279,17 @@ def extract_requests(spark: SparkSession, root: str) -> DataFrame:
     return extract
 
 
+# The weekly schedule: Sundays 19:00 from March to December 2025; the run at the extract time serves all due.
+SCHEDULE = scheduled.weekly_schedule(dt.datetime(2025, 3, 2, 19), dt.datetime(2025, 12, 28, 19))
+EXTRACT_TIME = dt.datetime(2025, 11, 30, 19)
+
+
 def scheduled_run(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "scheduled-run")
     return scheduled.scheduled_run(
         spark, store, tables.api_pages(spark, root), tables.categories(spark, root),
         tables.area_names(spark, root), tables.area_population(spark, root),
-        EXTRACT_AS_OF, history=tables.fact_history(spark, root),
+        EXTRACT_AS_OF, history=tables.fact_history(spark, root), schedule=SCHEDULE, now=EXTRACT_TIME,
     ).fact
 
 

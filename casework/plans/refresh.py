@@ -60,21 +60,32 @@ def weekly_refresh(
     """
     version = store.new_version(f"asof{as_of}")
     requests = conform_requests(requests)
-    if history is None and use_stored_history and store.current_version("fact") is not None:
+    backup_from_store = history is None and use_stored_history and store.current_version("fact") is not None
+    if backup_from_store:
         # The stored fact's versions are immutable, so its backup is a link, not a copy.
-        history = store.spark.read.parquet(store.link("fact_backup", "fact"))
+        history = store.read("fact")
     elif history is not None:
         # An outside table may change later: copy it first; the copy is the history this run reads.
-        history = store.write("fact_backup", history.select(*FACT_COLUMNS), version)
+        history = store.write("fact_backup", history.select(*FACT_COLUMNS), version, publish=False)
 
-    staged = store.write("staged", stage_requests(requests, categories, rules), version)
+    # Every table is written first and switched only at the end, so a run that
+    # stops part-way leaves the previous fact, dimensions and backup current.
+    staged = store.write("staged", stage_requests(requests, categories, rules), version, publish=False)
     recent = store.write(
-        "recent", with_lifecycle(collapse_repeats(staged, rules), as_of), version, sort_by=["created_date"]
+        "recent", with_lifecycle(collapse_repeats(staged, rules), as_of), version,
+        sort_by=["created_date"], publish=False,
     )
-    store.write("calendar", calendar_dimension(spark, requests, history, rules, fact=recent), version)
-    store.write("area_dimension", area_dimension(area_names, area_population, rules), version)
-    fact = store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"])
-    return RefreshResult(fact=fact, version=version)
+    store.write("calendar", calendar_dimension(spark, requests, history, rules, fact=recent), version, publish=False)
+    store.write("area_dimension", area_dimension(area_names, area_population, rules), version, publish=False)
+    store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"], publish=False)
+
+    if backup_from_store:
+        store.link("fact_backup", "fact")
+    elif history is not None:
+        store.publish("fact_backup", version)
+    for name in ("staged", "recent", "calendar", "area_dimension", "fact"):
+        store.publish(name, version)
+    return RefreshResult(fact=store.read("fact"), version=version)
 
 
 def initial_load(

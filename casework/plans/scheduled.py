@@ -14,6 +14,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casework.plans.refresh import RefreshResult, weekly_refresh
 from casework.plans.store import TableStore
@@ -55,6 +56,13 @@ def extract_to_landing(
     return extract, failures, path
 
 
+def last_run_time(store: TableStore) -> dt.datetime | None:
+    runs = store.read("runs")
+    if runs is None:
+        return None
+    return runs.agg(F.max("scheduled_for")).first()[0]
+
+
 def scheduled_run(
     spark: SparkSession,
     store: TableStore,
@@ -65,14 +73,32 @@ def scheduled_run(
     as_of,
     history: DataFrame | None = None,
     rules: Rules = ELAPSED,
-) -> RefreshResult:
-    """One run for all due schedule times: extract, land, load, back up, refresh."""
+    schedule: list[dt.datetime] | None = None,
+    now: dt.datetime | None = None,
+) -> RefreshResult | None:
+    """One run for all due schedule times: extract, land, load, back up, refresh.
+
+    With a ``schedule``, the times due since the last recorded run (up to
+    ``now``) are served by this single run; with none due nothing runs and
+    None is returned.  The run is recorded only after the refresh is current,
+    so a failed run is retried from the extract next time.
+    """
+    due = None
+    if schedule is not None:
+        due = due_times(schedule, last_run_time(store), now or dt.datetime.now())
+        if not due:
+            return None
     version = store.new_version(f"extract{as_of}")
     _, _, path = extract_to_landing(spark, store, api_pages, version)
     loaded = store.write("requests", landing.load_requests(spark, path), version)
-    return weekly_refresh(
+    result = weekly_refresh(
         spark, store, loaded, categories, area_names, area_population, as_of, history=history, rules=rules
     )
+    if due:
+        previous = store.read("runs")
+        served = spark.createDataFrame([(t,) for t in due], "scheduled_for timestamp_ntz")
+        store.write("runs", served if previous is None else previous.unionByName(served), version)
+    return result
 
 
 # Reference SQL: the weekly refresh over the replayed extract; the CSV landing turns empty text into null.

@@ -137,11 +137,15 @@ class TableStore:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def write(self, name: str, df: DataFrame, version: str, sort_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version (overwriting only that version's own folder), then make it current.
-
-        Returns a DataFrame over the written files, so later steps read the
-        stored rows instead of recomputing them.
+    def write(
+        self, name: str, df: DataFrame, version: str, sort_by: list[str] | None = None, publish: bool = True
+    ) -> DataFrame:
+        """Write ``df`` as a new version (overwriting only that version's own folder).
+
+        With ``publish`` the version becomes current at once; otherwise call
+        ``publish`` later, so several tables can switch together after all are
+        written.  Returns a DataFrame over the written files, so later steps
+        read the stored rows instead of recomputing them.
         """
         path = self.version_path(name, version)
         current = self.current_version(name)
@@ -149,7 +153,8 @@ class TableStore:
             raise ValueError(f"version {version} of {name} is current; write a new version instead")
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("overwrite").parquet(path)
-        self._set_current(name, version)
+        if publish:
+            self._set_current(name, version)
         return self.spark.read.parquet(path)
 
     def publish(self, name: str, version: str) -> None:

@@ -53,17 +53,19 @@ def test_failed_run_leaves_previous_fact_current(spark, scratch, monkeypatch):
     before = _rows(store.read("fact"))
     real_write = TableStore.write
 
-    def failing(self, name, df, version, sort_by=None):
+    def failing(self, name, df, version, sort_by=None, publish=True):
         if name == "fact":
             raise RuntimeError("executor lost")  # made-up failure for the test
-        return real_write(self, name, df, version, sort_by)
+        return real_write(self, name, df, version, sort_by, publish)
 
+    dims_before = {t: store.current_version(t) for t in ("calendar", "area_dimension", "fact_backup", "staged")}
     monkeypatch.setattr(TableStore, "write", failing)
     with pytest.raises(RuntimeError):
         refresh.weekly_refresh(spark, store, requests_df(spark).limit(3), categories_df(spark), names, pop, AS_OF)
     monkeypatch.undo()
     assert store.current_version("fact") == done.version
     assert _rows(store.read("fact")) == before
+    assert {t: store.current_version(t) for t in dims_before} == dims_before
 
 
 def test_empty_batch_keeps_history(spark, scratch):
@@ -79,3 +81,15 @@ def test_full_rebuild_title_cases_addresses(spark, scratch):
     rows = requests_df(spark).withColumn("street_address", F.lit("93RD O'HARE ST"))
     out = refresh.full_rebuild(spark, store, rows, categories_df(spark), AS_OF, CALENDAR_DAY).fact
     assert {r[0] for r in out.select("street_address").collect()} == {"93Rd O'Hare St"}
+
+
+def test_one_run_serves_all_due_times():
+    import datetime as dt
+
+    from casework.plans.scheduled import due_times, weekly_schedule
+
+    sched = weekly_schedule(dt.datetime(2025, 3, 2, 19), dt.datetime(2025, 4, 6, 19))
+    assert len(sched) == 6
+    assert due_times(sched, None, dt.datetime(2025, 3, 20)) == sched[:3]
+    assert due_times(sched, sched[2], dt.datetime(2025, 3, 20)) == []
+    assert due_times(sched, sched[2], dt.datetime(2025, 4, 6, 19)) == sched[3:]
