@@ -42,12 +42,27 @@ def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 # --- cleaning ------------------------------------------------------------------
-def stage_requests(spark: SparkSession, root: str) -> DataFrame:
+def _staged(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.stage_requests(tables.requests(spark, root), tables.categories(spark, root))
 
 
+def _recent(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.with_lifecycle(dedup.collapse_repeats(_staged(spark, root)), EXTRACT_AS_OF)
+
+
+def _written(spark: SparkSession, label: str, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` in a fresh store and return the stored rows."""
+    store = _store(spark, label)
+    return store.write(name, df, store.new_version(name), sort_by=sort_by)
+
+
+def stage_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "stage-requests", "staged", _staged(spark, root))
+
+
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_rejects(tables.requests(spark, root), tables.categories(spark, root))
+    rejects = cleaning.quarantine_rejects(tables.requests(spark, root), tables.categories(spark, root))
+    return _written(spark, "quarantine-rejects", "quarantine", rejects)
 
 
 def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -55,11 +70,11 @@ def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collapse_repeats(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.collapse_repeats(stage_requests(spark, root))
+    return dedup.collapse_repeats(_staged(spark, root))
 
 
 def lifecycle_columns(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.with_lifecycle(collapse_repeats(spark, root), EXTRACT_AS_OF)
+    return _written(spark, "lifecycle-columns", "recent", _recent(spark, root), sort_by=["created_date"])
 
 
 def refresh_open_ages(spark: SparkSession, root: str) -> DataFrame:
@@ -69,27 +84,36 @@ def refresh_open_ages(spark: SparkSession, root: str) -> DataFrame:
 # --- dimensions ------------------------------------------------------------------
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     reqs = tables.requests(spark, root)
-    staged = stage_requests(spark, root)
-    return dimensions.calendar_dimension(spark, reqs, tables.fact_history(spark, root), ELAPSED, fact=staged)
+    cal = dimensions.calendar_dimension(spark, reqs, tables.fact_history(spark, root), ELAPSED, fact=_staged(spark, root))
+    return _written(spark, "calendar", "calendar", cal)
 
 
 def calendar_dimension_sunday(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.calendar_dimension(spark, tables.requests(spark, root), None, CALENDAR_DAY)
+    cal = dimensions.calendar_dimension(spark, tables.requests(spark, root), None, CALENDAR_DAY)
+    return _written(spark, "calendar-sunday", "calendar", cal)
 
 
-def area_dimension(spark: SparkSession, root: str) -> DataFrame:
+def _area_dimension(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.area_dimension(tables.area_names(spark, root), tables.area_population(spark, root), ELAPSED)
 
 
+def area_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "area-dimension", "area_dimension", _area_dimension(spark, root))
+
+
 def area_dimension_legacy(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.area_dimension(
-        tables.area_names(spark, root), tables.area_population(spark, root), CALENDAR_DAY
-    )
+    dim = dimensions.area_dimension(tables.area_names(spark, root), tables.area_population(spark, root), CALENDAR_DAY)
+    return _written(spark, "area-dimension-legacy", "area_dimension", dim)
 
 
 # --- history -------------------------------------------------------------------
 def replace_from_cutoff(spark: SparkSession, root: str) -> DataFrame:
-    return history.replace_from_cutoff(tables.fact_history(spark, root), _materialise(spark, lifecycle_columns(spark, root)))
+    """The merged fact, written as a new version next to (never over) the history it reads."""
+    store = _store(spark, "replace-from-cutoff")
+    version = store.new_version("merge")
+    recent = store.write("recent", _recent(spark, root), version, sort_by=["created_date"])
+    merged = history.replace_from_cutoff(tables.fact_history(spark, root), recent)
+    return store.write("fact", merged, version, sort_by=["created_date"])
 
 
 def retention_window(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +121,7 @@ def retention_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_impact(spark: SparkSession, root: str) -> DataFrame:
-    return history.refresh_impact(tables.fact_history(spark, root), _materialise(spark, lifecycle_columns(spark, root)))
+    return history.refresh_impact(tables.fact_history(spark, root), _materialise(spark, _recent(spark, root)))
 
 
 # --- runs --------------------------------------------------------------------------
@@ -165,11 +189,11 @@ def quick_close_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closed_date_drift(spark: SparkSession, root: str) -> DataFrame:
-    return quality.closed_date_drift(stage_requests(spark, root))
+    return quality.closed_date_drift(_staged(spark, root))
 
 
 def repeat_report_rate(spark: SparkSession, root: str) -> DataFrame:
-    staged = _materialise(spark, stage_requests(spark, root))
+    staged = _materialise(spark, _staged(spark, root))
     return quality.repeat_report_rate(staged, dedup.collapse_repeats(staged))
 
 
@@ -178,14 +202,12 @@ def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_hotspots(spark: SparkSession, root: str) -> DataFrame:
-    return quality.repeat_hotspots(stage_requests(spark, root))
+    return quality.repeat_hotspots(_staged(spark, root))
 
 
 # --- reports over the fact -----------------------------------------------------------
 def star_view(spark: SparkSession, root: str) -> DataFrame:
-    return reports.star_view(
-        tables.fact_history(spark, root), area_dimension(spark, root)
-    )
+    return reports.star_view(tables.fact_history(spark, root), _area_dimension(spark, root))
 
 
 def unique_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +231,7 @@ def seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geographic_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return reports.geographic_ranking(tables.fact_history(spark, root), area_dimension(spark, root))
+    return reports.geographic_ranking(tables.fact_history(spark, root), _area_dimension(spark, root))
 
 
 def requests_per_capita(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +239,7 @@ def requests_per_capita(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_capita_by_area(spark: SparkSession, root: str) -> DataFrame:
-    return reports.per_capita_by_area(tables.fact_history(spark, root), area_dimension(spark, root))
+    return reports.per_capita_by_area(tables.fact_history(spark, root), _area_dimension(spark, root))
 
 
 def top_category_per_side(spark: SparkSession, root: str) -> DataFrame:
@@ -298,7 +320,7 @@ def latest_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nearby_repeat_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return clusters.nearby_repeat_clusters(spark, stage_requests(spark, root), eps=clusters.DEFAULT_EPS)
+    return clusters.nearby_repeat_clusters(spark, _staged(spark, root), eps=clusters.DEFAULT_EPS)
 
 
 def completion_sla_share(spark: SparkSession, root: str) -> DataFrame:

@@ -72,13 +72,19 @@ def load_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_areas(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """The areas file with inferred column types (a small, fixed-size file)."""
-    return (
+    """The areas file with inferred column types (a small, fixed-size file); whole numbers widen to bigint."""
+    df = (
         spark.read.options(**CSV_READ_OPTIONS)
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))
         .csv(path)
     )
+    return df.select(
+        *[
+            F.col(f"`{f.name}`").cast("long").alias(f.name) if isinstance(f.dataType, T.IntegerType) else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def load_categories(spark: SparkSession, path: str) -> DataFrame:

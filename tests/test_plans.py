@@ -3,7 +3,13 @@
 import os
 
 from casework import jobs
+from casework.operators.cleaning import stage_requests
 from casework.operators.dedup import collapse_repeats
+from casework.sources import tables
+
+
+def _staged(spark, root):
+    return stage_requests(tables.requests(spark, root), tables.categories(spark, root))
 
 
 def _plan(df):
@@ -11,13 +17,13 @@ def _plan(df):
 
 
 def test_stage_broadcasts_catalog_and_has_no_python(spark, data_root):
-    plan = _plan(jobs.stage_requests(spark, os.path.join(data_root, "sf0.01")))
+    plan = _plan(_staged(spark, os.path.join(data_root, "sf0.01")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan
 
 
 def test_collapse_shuffles_once(spark, data_root):
-    staged = jobs.stage_requests(spark, os.path.join(data_root, "sf0.01"))
+    staged = _staged(spark, os.path.join(data_root, "sf0.01"))
     plan = _plan(collapse_repeats(staged))
     assert plan.count("Exchange hashpartitioning") == 1
 
