@@ -389,12 +389,18 @@ def year_to_date_comparison(fact: DataFrame, as_of) -> DataFrame:
     )
 
 
-def approx_unique_requests(fact: DataFrame, area_population: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct requests per (month, side) with a HyperLogLog++ sketch per group."""
+def approx_unique_requests(fact: DataFrame, area_population: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct requests per (month, side) with a mergeable HyperLogLog sketch per group.
+
+    With ``lg_config_k`` = 16 the relative standard error is about 0.4%; small
+    groups are counted exactly.  Sketches start small and grow with their
+    group, so partial aggregation ships little per group and task.
+    """
+    sketch = F.hll_sketch_agg("sr_number", lg_config_k)
     return (
         with_side(fact, area_population)
         .groupBy(F.trunc("created_date", "month").alias("month_start"), "side")
-        .agg(F.approx_count_distinct("sr_number", rsd).cast("long").alias("approx_requests"))
+        .agg(F.hll_sketch_estimate(sketch).cast("long").alias("approx_requests"))
     )
 
 

@@ -43,3 +43,20 @@ def test_completion_percentiles_rank_bound(spark, data_root):
             assert v in values
             assert sum(x <= v for x in values) >= (q - 0.01) * n
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * n
+
+
+def test_approx_unique_requests_large_groups(spark):
+    """Groups of 100k distinct ids, past the sketch's exact range; repeated rows must not count."""
+    from pyspark.sql import functions as F
+
+    from casework.operators.reports import approx_unique_requests
+
+    ids = spark.range(0, 300_000).select(
+        F.format_string("SR%09d", "id").alias("sr_number"),
+        F.make_date(F.lit(2025), (F.col("id") % 3 + 1).cast("int"), F.lit(1)).alias("created_date"),
+        F.lit(1).cast("long").alias("area_number"),
+    )
+    fact = ids.unionByName(ids.where(F.col("sr_number") < "SR000050000"))
+    pop = spark.createDataFrame([("North", 1, 10)], "side string, area_number bigint, population bigint")
+    for r in approx_unique_requests(fact, pop).collect():
+        assert abs(r["approx_requests"] - 100_000) <= 2_000, r
