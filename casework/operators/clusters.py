@@ -99,13 +99,19 @@ def _cell_edges(cells: DataFrame, points: DataFrame, eps: float) -> DataFrame:
 
 
 def _components(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest label per connected component, by label propagation over undirected cell edges."""
+    """Smallest label per connected component, by label propagation over undirected cell edges.
+
+    Only cells with an edge take part in the rounds; isolated cells keep their label.
+    """
     work_root(spark)
     both = edges.select(*_GROUP, "ai", "aj", "bi", "bj").unionByName(
         edges.select(*_GROUP, F.col("bi").alias("ai"), F.col("bj").alias("aj"), F.col("ai").alias("bi"), F.col("aj").alias("bj"))
     ).checkpoint()
-    current = labels.checkpoint()
+    linked = both.select(*_GROUP, F.col("ai").alias("ci"), F.col("aj").alias("cj")).distinct()
+    current = labels.join(linked, _CELL, "left_semi").checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         sent = both.join(
             current.select(*_GROUP, F.col("ci").alias("ai"), F.col("cj").alias("aj"), "label"), _GROUP + ["ai", "aj"]
         ).select(*_GROUP, F.col("bi").alias("ci"), F.col("bj").alias("cj"), "label")
@@ -117,7 +123,9 @@ def _components(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> Dat
         )
         current = proposed
         if changed == 0:
-            return current
+            break
+    isolated = labels.join(linked, _CELL, "left_anti")
+    return isolated.unionByName(current)
 
 
 def nearby_repeat_clusters(spark: SparkSession, staged: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
@@ -132,10 +140,12 @@ def nearby_repeat_clusters(spark: SparkSession, staged: DataFrame, eps: float =
     lone = reports.where(~finite).select(
         *reports.columns, F.col("sr_number").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size")
     )
-    located = _with_cells(reports.where(finite), eps)
+    work_root(spark)
+    # Both are read several times below; checkpoints keep the staged input from being recomputed.
+    located = _with_cells(reports.where(finite), eps).checkpoint()
     points = _frontier_flags(
         located.groupBy(*_CELL, "latitude", "longitude").agg(F.min("sr_number").alias("min_sr"))
-    )
+    ).checkpoint()
     cells = points.groupBy(*_CELL).agg(
         F.min("min_sr").alias("label"),
         F.max("latitude").alias("max_lat"), F.min("latitude").alias("min_lat"),
