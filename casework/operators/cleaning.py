@@ -18,8 +18,6 @@ from casework.operators.lookup import bounded_broadcast
 from casework.rules import ELAPSED, Rules
 from casework.schemas import REQUEST_COLUMNS, STAGED_COLUMNS
 
-RULE_NAMES = ["excluded_type", "uncatalogued_type", "no_coordinates", "status", "no_area"]
-
 
 def _missing(c: Column, nan_is_missing: bool) -> Column:
     return (c.isNull() | F.isnan(c)) if nan_is_missing else c.isNull()

@@ -43,14 +43,16 @@ def retention_window(fact: DataFrame, as_of, years: int = 2, date_col: str = "cr
 
 
 def refresh_impact(history: DataFrame | None, batch: DataFrame, date_col: str = "created_date") -> DataFrame:
-    """Dry run of ``replace_from_cutoff``: cutoff and row counts kept, deleted and added, in one row."""
-    b = batch.agg(
-        F.min(date_col).alias("cutoff"), F.max(date_col).alias("batch_max"), F.count(F.lit(1)).alias("batch_rows")
-    )
+    """Dry run of ``replace_from_cutoff``: cutoff and row counts kept, deleted and added, in one row.
+
+    The three batch figures are scalar subqueries over one relation, which
+    the optimizer merges into a single aggregate.
+    """
     if history is None:
         history = batch.sparkSession.createDataFrame([], FACT_SCHEMA)
     cutoff = batch.select(F.min(date_col)).scalar()
     batch_max = batch.select(F.max(date_col)).scalar()
+    batch_rows = batch.select(F.count(F.lit(1))).scalar()
     h = history.agg(
         F.count(F.lit(1)).alias("history_rows"),
         F.count_if(cutoff.isNull() | (F.col(date_col) < cutoff)).alias("kept_rows"),
@@ -61,8 +63,8 @@ def refresh_impact(history: DataFrame | None, batch: DataFrame, date_col: str =
         F.col("history_rows").cast("long").alias("history_rows"),
         F.col("kept_rows").cast("long").alias("kept_rows"),
         (F.col("history_rows") - F.col("kept_rows")).cast("long").alias("deleted_rows"),
-        b.select("batch_rows").scalar().cast("long").alias("batch_rows"),
-        (F.col("kept_rows") + b.select("batch_rows").scalar()).cast("long").alias("result_rows"),
+        batch_rows.cast("long").alias("batch_rows"),
+        (F.col("kept_rows") + batch_rows).cast("long").alias("result_rows"),
         F.col("deleted_beyond_batch").cast("long").alias("deleted_beyond_batch"),
     )
 
@@ -72,6 +74,7 @@ RETENTION_WINDOW_SQL = """
 SELECT * FROM fact_history WHERE created_date BETWEEN DATE '2024-01-01' AND DATE '2026-01-11'
 """
 
+
 def replace_from_cutoff_sql(source: str = "service_requests") -> str:
     """Reference SQL: history before the first date of the batch made from ``source``, plus that batch."""
     return f"""

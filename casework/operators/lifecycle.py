@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casework.functions import derived_closed_date, open_age_days
 from casework.operators.cleaning import staged_requests_sql

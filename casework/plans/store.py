@@ -140,7 +140,7 @@ class TableStore:
     def write(
         self, name: str, df: DataFrame, version: str, sort_by: list[str] | None = None, publish: bool = True
     ) -> DataFrame:
-        """Write ``df`` as a new version (overwriting only that version's own folder).
+        """Write ``df`` as a new version into its own, new folder (an existing folder is an error).
 
         With ``publish`` the version becomes current at once; otherwise call
         ``publish`` later, so several tables can switch together after all are
@@ -152,7 +152,7 @@ class TableStore:
         if current == version and self.is_complete(name, version):
             raise ValueError(f"version {version} of {name} is current; write a new version instead")
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
         if publish:
             self._set_current(name, version)
         return self.spark.read.parquet(path)

@@ -44,9 +44,9 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write a header CSV dataset (one file per partition), replacing the folder's previous content."""
+    """Write a header CSV dataset (one file per partition) into a new folder."""
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

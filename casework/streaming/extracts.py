@@ -43,7 +43,7 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-_APPLIED = re.compile(r"^extract-(\d+)$")
+_APPLIED = re.compile(r"(?:^|-)extract-(\d+)$")
 
 
 def land_extract(
@@ -51,9 +51,9 @@ def land_extract(
 ) -> str:
     """Write one extract's rows, then announce it with a manifest; returns the data folder."""
     path = f"{data_root.rstrip('/')}/extract_id={extract_id}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     manifest = {"extract_id": int(extract_id), "extracted_at": extracted_at.isoformat() if extracted_at else None, "path": path}
-    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("errorifexists").text(
         f"{manifest_root.rstrip('/')}/{int(extract_id):08d}"
     )
     return path
@@ -70,7 +70,7 @@ def applied_extracts(store: TableStore, table: str) -> set[int]:
     """Extract ids already applied to ``table``: those named by its commit log."""
     out = set()
     for _, version in store.commits(table):
-        m = _APPLIED.match(version)
+        m = _APPLIED.search(version)
         if m:
             out.add(int(m.group(1)))
     return out
@@ -130,9 +130,10 @@ def refresh_on_arrival(
 
     def apply(extract_id: int, extracted_at, path: str) -> None:
         rows = _read_extract(spark, path).select(*REQUEST_COLUMNS)
-        as_of = extracted_at.date() if extracted_at else dt.date.today()
-        version = f"extract-{extract_id}"
-        recent = store.write("recent", recent_batch(rows, categories, as_of, rules), store.new_version(version))
+        if extracted_at is None:
+            raise ValueError(f"manifest of extract {extract_id} has no extraction time")
+        version = store.new_version(f"extract-{extract_id}")
+        recent = store.write("recent", recent_batch(rows, categories, extracted_at.date(), rules), version)
         history = store.read("fact")
         store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"])
 
@@ -171,13 +172,13 @@ def current_state_on_arrival(
     """Upsert arriving extracts into a state table keyed by request id; ``seed`` is extract 0."""
     if store.current_version("state") is None and seed is not None:
         seeded = seed.select(F.lit(0).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
-        store.write("state", newest_versions(seeded), "extract-0")
+        store.write("state", newest_versions(seeded), store.new_version("extract-0"))
 
     def apply(extract_id: int, extracted_at, path: str) -> None:
         arrived = _read_extract(spark, path).select(F.lit(extract_id).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
         state = store.read("state")
         merged = arrived if state is None else state.select("extract_id", *REQUEST_COLUMNS).unionByName(arrived)
-        store.write("state", newest_versions(merged), f"extract-{extract_id}")
+        store.write("state", newest_versions(merged), store.new_version(f"extract-{extract_id}"))
 
     run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: applied_extracts(store, "state"), max_files_per_trigger)
     return store.read("state").select("sr_number", "extract_id", *[c for c in REQUEST_COLUMNS if c != "sr_number"])
@@ -199,7 +200,7 @@ def backlog_on_arrival(
     of the ``backlog`` table.
     """
     if store.current_version("seen") is None:
-        store.write("seen", seen_seed.select("sr_number").distinct(), "extract-0")
+        store.write("seen", seen_seed.select("sr_number").distinct(), store.new_version("extract-0"))
 
     def apply(extract_id: int, extracted_at, path: str) -> None:
         rows = _read_extract(spark, path)
@@ -217,8 +218,9 @@ def backlog_on_arrival(
         if previous is not None:
             previous = previous.where(F.col("extract_id") < extract_id)  # drop a half-applied earlier attempt
         table = counted if previous is None else previous.unionByName(counted)
-        store.write("backlog", table, f"extract-{extract_id}")
-        store.write("seen", seen.unionByName(new_ids.select("sr_number")), f"extract-{extract_id}")
+        version = store.new_version(f"extract-{extract_id}")
+        store.write("backlog", table, version)
+        store.write("seen", seen.unionByName(new_ids.select("sr_number")), version)
 
     def applied() -> set[int]:
         return applied_extracts(store, "backlog") & applied_extracts(store, "seen")
