@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from casework.operators.lookup import bounded_broadcast
 from casework.schemas import REQUEST_FIELDS
+from casework.session import work_root
 
 MAX_ATTEMPTS = 5
 RECORDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
@@ -112,10 +113,12 @@ def replay_extract(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of the completed queries (19 columns) and the failed queries with their stop offsets.
 
     The pages to read are decided first from page metadata (one small row per
-    page); only then are the bodies of those pages parsed and exploded, with
-    the page list broadcast when its size allows.
+    page), and that decision is checkpointed, so every body is parsed once to
+    decide and once more only if its page is read.  The page list is
+    broadcast when its size allows.
     """
-    outcomes = extract_outcomes(api_pages)
+    work_root(api_pages.sparkSession)
+    outcomes = extract_outcomes(api_pages).checkpoint()
     done = outcomes.where(F.col("completed")).select("query_id", "end_index")
     deciding = (
         api_pages.where(F.col("outcome").isin("ok", "error"))
@@ -129,6 +132,7 @@ def replay_extract(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             & ((F.col("page_offset") / F.col("page_limit")).cast("long") < F.col("end_index"))
         )
         .select("query_id", "page_offset", "attempt")
+        .checkpoint()
     )
     pages = api_pages.where(F.col("outcome") == "ok").join(
         bounded_broadcast(keep), ["query_id", "page_offset", "attempt"], "left_semi"
