@@ -57,38 +57,46 @@ def _written(spark: SparkSession, label: str, name: str, df: DataFrame, sort_by:
 
 
 def stage_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw extract and attach catalog lines; writes and returns the staged table."""
     return _written(spark, "stage-requests", "staged", _staged(spark, root))
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows removed by cleaning, each tagged with the first rule it fails; written apart from the staged table."""
     rejects = cleaning.quarantine_rejects(tables.requests(spark, root), tables.categories(spark, root))
     return _written(spark, "quarantine-rejects", "quarantine", rejects)
 
 
 def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows reaching and removed by each cleaning step in turn, and the rows kept."""
     return cleaning.filter_funnel(tables.requests(spark, root), tables.categories(spark, root))
 
 
 def collapse_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat reports collapsed: the longest completed and one open request per location, day, category and type."""
     return dedup.collapse_repeats(_staged(spark, root))
 
 
 def lifecycle_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The recent batch: collapsed requests with derived closed date and open age; writes the recent table."""
     return _written(spark, "lifecycle-columns", "recent", _recent(spark, root), sort_by=["created_date"])
 
 
 def refresh_open_ages(spark: SparkSession, root: str) -> DataFrame:
+    """Open ages of the whole stored fact recomputed for one reporting date."""
     return lifecycle.refresh_open_ages(tables.fact_history(spark, root), EXTRACT_AS_OF)
 
 
 # --- dimensions ------------------------------------------------------------------
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar from the earliest history date to the latest raw date, Monday weeks; writes the calendar."""
     reqs = tables.requests(spark, root)
     cal = dimensions.calendar_dimension(spark, reqs, tables.fact_history(spark, root), ELAPSED, fact=_staged(spark, root))
     return _written(spark, "calendar", "calendar", cal)
 
 
 def calendar_dimension_sunday(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar over the raw extract's span under the older rules (Sunday weeks, full month names)."""
     cal = dimensions.calendar_dimension(spark, tables.requests(spark, root), None, CALENDAR_DAY)
     return _written(spark, "calendar-sunday", "calendar", cal)
 
@@ -98,10 +106,12 @@ def _area_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Areas found in both area files, with side, title-cased name and population; writes the dimension."""
     return _written(spark, "area-dimension", "area_dimension", _area_dimension(spark, root))
 
 
 def area_dimension_legacy(spark: SparkSession, root: str) -> DataFrame:
+    """Every named area under the older rules (title case after any non-letter, left join)."""
     dim = dimensions.area_dimension(tables.area_names(spark, root), tables.area_population(spark, root), CALENDAR_DAY)
     return _written(spark, "area-dimension-legacy", "area_dimension", dim)
 
@@ -117,15 +127,18 @@ def replace_from_cutoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention_window(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting window: two full prior years plus the current year to the reporting date."""
     return history.retention_window(tables.fact_history(spark, root), RETENTION_AS_OF)
 
 
 def refresh_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Dry run of the merge: cutoff and how many history rows are kept, deleted and added."""
     return history.refresh_impact(tables.fact_history(spark, root), _materialise(spark, _recent(spark, root)))
 
 
 # --- runs --------------------------------------------------------------------------
 def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly run: backup, dimensions, staged and recent tables, then the merged fact made current."""
     store = _store(spark, "weekly-refresh")
     return refresh.weekly_refresh(
         spark, store,
@@ -136,11 +149,13 @@ def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Copy of the current fact as the backup table."""
     store = _store(spark, "snapshot-backup")
     return store.write("fact_backup", tables.fact_history(spark, root), store.new_version("backup"))
 
 
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
+    """First run without a stored fact: the fact is the recent batch alone, with dimensions, no backup."""
     store = _store(spark, "initial-load")
     return refresh.initial_load(
         spark, store,
@@ -151,6 +166,7 @@ def initial_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The whole fact rebuilt from the extract under the older calendar-day rules."""
     store = _store(spark, "full-rebuild")
     return refresh.full_rebuild(
         spark, store, tables.requests(spark, root), tables.categories(spark, root), EXTRACT_AS_OF
@@ -159,143 +175,177 @@ def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
 
 # --- raw-data checks ---------------------------------------------------------------
 def catalog_check(spark: SparkSession, root: str) -> DataFrame:
+    """Request types missing from the catalog, catalog types never requested, and near matches."""
     return quality.catalog_check(tables.requests(spark, root), tables.categories(spark, root))
 
 
 def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Request ids returned more than once, with copies, distinct versions and statuses."""
     return quality.duplicate_records(tables.requests(spark, root))
 
 
 def status_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose status contradicts their closed date, with the status the fact gives them."""
     return quality.status_contradictions(tables.requests(spark, root))
 
 
 def derived_field_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose derived hour, weekday or month disagree with the created timestamp."""
     return quality.derived_field_check(tables.requests(spark, root))
 
 
 def area_join_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Area numbers used by requests or either area file but missing from one of them."""
     return quality.area_join_gaps(
         tables.requests(spark, root), tables.area_names(spark, root), tables.area_population(spark, root)
     )
 
 
 def requests_since(spark: SparkSession, root: str) -> DataFrame:
+    """The raw extract from a start time on, filter and projection pushed into the scan."""
     return quality.requests_since(tables.read_table(spark, root, "service_requests"), SINCE)
 
 
 def quick_close_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, completed rows closed within an hour and those closed before creation."""
     return quality.quick_close_share(tables.requests(spark, root))
 
 
 def closed_date_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the closed date rebuilt from rounded durations lies from the real one."""
     return quality.closed_date_drift(_staged(spark, root))
 
 
 def repeat_report_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, staged rows and how many the collapse of repeat reports removes."""
     staged = _materialise(spark, _staged(spark, root))
     return quality.repeat_report_rate(staged, dedup.collapse_repeats(staged))
 
 
 def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cleaned requests by weekday and hour of creation."""
     return quality.weekday_hour_profile(cleaning.clean_requests(tables.requests(spark, root), tables.categories(spark, root)))
 
 
 def repeat_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty locations and types with the most distinct repeat reports."""
     return quality.repeat_hotspots(_staged(spark, root))
 
 
 # --- reports over the fact -----------------------------------------------------------
 def star_view(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows with calendar attributes of their date and side, name and population of their area."""
     return reports.star_view(tables.fact_history(spark, root), _area_dimension(spark, root))
 
 
 def unique_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests and fact rows per year and side."""
     return reports.unique_requests(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct requests by category, sub-category and type with subtotals and a total."""
     return reports.category_breakdown(tables.fact_history(spark, root))
 
 
 def side_category_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests for every side and category combination, with totals."""
     return reports.side_category_cube(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def volume_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly distinct requests per category, empty weeks as zero."""
     return reports.volume_trend(tables.fact_history(spark, root))
 
 
 def seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly distinct requests per category by month of year over complete months."""
     return reports.seasonality(tables.fact_history(spark, root))
 
 
 def geographic_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Areas ranked by distinct requests across the city and within their side."""
     return reports.geographic_ranking(tables.fact_history(spark, root), _area_dimension(spark, root))
 
 
 def requests_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per thousand residents by side."""
     return reports.requests_per_capita(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def per_capita_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per thousand residents for every area."""
     return reports.per_capita_by_area(tables.fact_history(spark, root), _area_dimension(spark, root))
 
 
 def top_category_per_side(spark: SparkSession, root: str) -> DataFrame:
+    """Most common category per side and its most common sub-category there."""
     return reports.top_category_per_side(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def avg_completion_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean completion days of completed requests per side, type and year."""
     return reports.avg_completion_time(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def monthly_completion_time(spark: SparkSession, root: str) -> DataFrame:
+    """Mean completion days of completed requests per type and month of creation."""
     return reports.monthly_completion_time(tables.fact_history(spark, root))
 
 
 def completion_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of completion days per type."""
     return reports.completion_time_percentiles(tables.fact_history(spark, root))
 
 
 def year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per type and year, volume and mean completion time against the year before."""
     return reports.year_over_year(tables.fact_history(spark, root))
 
 
 def volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Months where a type's volume exceeds twice the mean of its three preceding months."""
     return reports.volume_spikes(tables.fact_history(spark, root), lookback=3, factor=2.0)
 
 
 def contribution_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each side's share of a year's distinct requests and its change from the year before."""
     return reports.contribution_share(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each side's part in a type's year-over-year change in distinct requests."""
     return reports.change_drivers(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def year_to_date_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per category this year to date against the same span last year."""
     return reports.year_to_date_comparison(tables.fact_history(spark, root), HISTORY_AS_OF)
 
 
 def approx_unique_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct requests per month and side from mergeable sketches."""
     return reports.approx_unique_requests(tables.fact_history(spark, root), tables.area_population(spark, root))
 
 
 def open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open requests per side and category by age band on a reporting date."""
     return reports.open_backlog(tables.fact_history(spark, root), tables.area_population(spark, root), HISTORY_AS_OF)
 
 
 def multi_category_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, how far category fan-out inflates fact rows."""
     return reports.multi_category_share(tables.fact_history(spark, root))
 
 
 # --- sources ---------------------------------------------------------------------------
 def api_page_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per API query: pages, retries, errors, records, completion and last offset."""
     return api_replay.api_page_audit(tables.api_pages(spark, root))
 
 
 def extract_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Replay of the paged API into one raw extract, landed as header CSV; failed queries reported."""
     store = _store(spark, "extract-requests")
     extract, _, _ = scheduled.extract_to_landing(spark, store, tables.api_pages(spark, root), store.new_version("extract"))
     return extract
@@ -307,6 +357,7 @@ EXTRACT_TIME = dt.datetime(2025, 11, 30, 19)
 
 
 def scheduled_run(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled run from the API to the refreshed fact, one run for all due times."""
     store = _store(spark, "scheduled-run")
     return scheduled.scheduled_run(
         spark, store, tables.api_pages(spark, root), tables.categories(spark, root),
@@ -316,18 +367,22 @@ def scheduled_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest waiting extract only."""
     return extracts.latest_extract(tables.request_updates(spark, root))
 
 
 def nearby_repeat_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat reports a few metres apart grouped into clusters by transitive closeness."""
     return clusters.nearby_repeat_clusters(spark, _staged(spark, root), eps=clusters.DEFAULT_EPS)
 
 
 def completion_sla_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per type and year, the share of completed requests closed within 1, 7 and 30 days."""
     return reports.completion_sla_share(tables.fact_history(spark, root))
 
 
 def origin_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cleaned requests per origin channel and year, with the channel's share."""
     return quality.origin_mix(cleaning.clean_requests(tables.requests(spark, root), tables.categories(spark, root)))
 
 
