@@ -46,15 +46,15 @@ def record_columns(record) -> list[F.Column]:
 
 def _pages(api_pages: DataFrame) -> DataFrame:
     """Per (query, offset): the deciding attempt and the page's state."""
+    ok = F.col("outcome") == "ok"
     rows = api_pages.select(
-        "query_id", "page_offset", "page_limit", "attempt", "outcome", "requested_at",
-        parse_records("body").alias("records"),
+        "query_id", "page_offset", "page_limit", "attempt", "outcome",
+        F.when(ok, F.size(parse_records("body"))).alias("n"),  # only ok bodies are parsed
     )
     decisive = F.col("outcome").isin("ok", "error")
     pages = rows.groupBy("query_id", "page_offset").agg(
         F.min("page_limit").alias("page_limit"),
-        F.min(F.when(decisive, F.struct("attempt", "outcome", F.size("records").alias("n")))).alias("_d"),
-        F.count_if(F.col("outcome") == "timeout").alias("timeouts"),
+        F.min(F.when(decisive, F.struct("attempt", "outcome", "n"))).alias("_d"),
     )
     d = F.col("_d")
     state = (
