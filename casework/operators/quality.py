@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.functions import derived_closed_date, elapsed_seconds, weekday_name
+from casework.functions import derived_closed_date, wall_clock_micros, weekday_name
 from casework.operators.cleaning import STAGED_REQUESTS_SQL
 from casework.operators.dedup import COLLAPSE_REPEATS_SQL
 from casework.operators.lookup import bounded_broadcast
@@ -117,15 +117,19 @@ def requests_since(requests: DataFrame, start) -> DataFrame:
 
 
 def quick_close_share(requests: DataFrame) -> DataFrame:
-    """Per type: completed rows, those closed within an hour, and those closed before creation."""
-    s = elapsed_seconds("created_date", "closed_date")
+    """Per type: completed rows, those closed within an hour, and those closed before creation.
+
+    Elapsed time is compared exactly (in microseconds), so a close a fraction
+    of a second before creation counts as negative, not quick.
+    """
+    us = wall_clock_micros("closed_date") - wall_clock_micros("created_date")
     done = requests.where(
         (F.col("status") == "Completed") & F.col("created_date").isNotNull() & F.col("closed_date").isNotNull()
-    ).select("sr_type", s.alias("s"))
+    ).select("sr_type", us.alias("us"))
     return done.groupBy("sr_type").agg(
         F.count(F.lit(1)).alias("completed_rows"),
-        F.count_if((F.col("s") >= 0) & (F.col("s") < 3600)).alias("quick_rows"),
-        F.count_if(F.col("s") < 0).alias("negative_rows"),
+        F.count_if((F.col("us") >= 0) & (F.col("us") < 3_600_000_000)).alias("quick_rows"),
+        F.count_if(F.col("us") < 0).alias("negative_rows"),
     ).select(
         "sr_type", "completed_rows", "quick_rows", "negative_rows",
         (F.col("quick_rows") / F.col("completed_rows")).alias("quick_share"),
@@ -257,11 +261,11 @@ SELECT * FROM service_requests WHERE created_date >= TIMESTAMP '2025-03-01 00:00
 """
 
 QUICK_CLOSE_SHARE_SQL = """
-WITH s AS (SELECT sr_type, date_sub('second', created_date, closed_date) AS s FROM service_requests
+WITH s AS (SELECT sr_type, epoch_us(closed_date) - epoch_us(created_date) AS us FROM service_requests
            WHERE status = 'Completed' AND created_date IS NOT NULL AND closed_date IS NOT NULL)
-SELECT sr_type, count(*) AS completed_rows, count(*) FILTER (WHERE s >= 0 AND s < 3600) AS quick_rows,
-       count(*) FILTER (WHERE s < 0) AS negative_rows,
-       count(*) FILTER (WHERE s >= 0 AND s < 3600) / count(*) AS quick_share
+SELECT sr_type, count(*) AS completed_rows, count(*) FILTER (WHERE us >= 0 AND us < 3600000000) AS quick_rows,
+       count(*) FILTER (WHERE us < 0) AS negative_rows,
+       count(*) FILTER (WHERE us >= 0 AND us < 3600000000) / count(*) AS quick_share
 FROM s GROUP BY 1
 """
 

@@ -102,3 +102,26 @@ def test_calendar_bounds_and_week_starts(spark):
         r["month_start"] == r["date"].replace(day=1) and r["year_start"] == D(f"{r['date'].year}-01-01")
         for r in old.collect()
     )
+
+
+def test_elapsed_time_edges(spark):
+    """Made-up timestamps: fractions cut toward zero, ties of hundredths away from zero, negatives."""
+    from casework.functions import completion_hundredths, elapsed_seconds
+    from casework.operators.quality import quick_close_share
+
+    T = dt.datetime.fromisoformat
+    rows = [
+        ("A", T("2025-01-01 10:00:00.500"), T("2025-01-01 10:00:00")),  # half a second before creation
+        ("A", T("2025-01-01 10:00:00"), T("2025-01-01 10:59:59.999")),  # just under an hour
+        ("A", T("2025-01-01 10:00:00"), T("2025-01-01 10:07:12")),  # 432 s: exactly half a hundredth
+        ("A", T("2025-01-01 10:07:12"), T("2025-01-01 10:00:00")),  # and its negative
+        ("A", T("2025-03-08 12:00:00"), T("2025-03-10 12:00:00")),  # across a daylight-saving change elsewhere
+    ]
+    df = spark.createDataFrame(rows, "sr_type string, created_date timestamp_ntz, closed_date timestamp_ntz")
+    got = [
+        (r[0], r[1])
+        for r in df.select(elapsed_seconds("created_date", "closed_date"), completion_hundredths("created_date", "closed_date")).collect()
+    ]
+    assert got == [(0, 0), (3599, 4), (432, 1), (-432, -1), (172800, 200)]
+    q = quick_close_share(df.withColumn("status", F.lit("Completed"))).first()
+    assert (q["completed_rows"], q["quick_rows"], q["negative_rows"]) == (5, 2, 2)
