@@ -15,7 +15,8 @@ Exact and without enumerating all pairs of a group:
    column) the facing extremes, for diagonal cells the facing Pareto frontier
    of each cell, which holds a linking pair whenever any pair links.
 4. Components of the cell graph come from label propagation: every cell
-   starts with its smallest request id and takes the smallest label of its
+   starts with its smallest request id (and its own position, to keep labels
+   of different components apart) and takes the smallest label of its
    neighbours until nothing changes; each round's labels are checkpointed to
    the shared work folder, so lineage stays short and lost executors only
    cost one round.
@@ -146,16 +147,19 @@ def nearby_repeat_clusters(spark: SparkSession, staged: DataFrame, eps: float =
     points = _frontier_flags(
         located.groupBy(*_CELL, "latitude", "longitude").agg(F.min("sr_number").alias("min_sr"))
     ).checkpoint()
+    # A label is unique per component: its smallest request id, then the cell that holds it.
+    # The id alone is not, since one request may be reported at two places or days.
     cells = points.groupBy(*_CELL).agg(
-        F.min("min_sr").alias("label"),
+        F.struct(F.min("min_sr").alias("sr_number"), F.col("ci"), F.col("cj")).alias("label"),
         F.max("latitude").alias("max_lat"), F.min("latitude").alias("min_lat"),
         F.max("longitude").alias("max_lon"), F.min("longitude").alias("min_lon"),
     ).checkpoint()
     edges = _cell_edges(cells, points, eps)
     labels = _components(spark, cells.select(*_CELL, "label"), edges)
-    tagged = located.join(labels, _CELL).withColumnRenamed("label", "cluster_id")
-    sizes = tagged.groupBy("cluster_id").agg(F.countDistinct("sr_number").alias("cluster_size"))
-    out = tagged.join(sizes, "cluster_id").select(
-        "sr_number", "sr_type", "created_date", "latitude", "longitude", "cluster_id", "cluster_size"
+    tagged = located.join(labels, _CELL)
+    sizes = tagged.groupBy(*_GROUP, "label").agg(F.countDistinct("sr_number").alias("cluster_size"))
+    out = tagged.join(sizes, _GROUP + ["label"]).select(
+        "sr_number", "sr_type", "created_date", "latitude", "longitude",
+        F.col("label.sr_number").alias("cluster_id"), "cluster_size",
     )
     return out.unionByName(lone)
