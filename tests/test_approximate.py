@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from casework import jobs
 from tests.oracle import duckdb_rows
 
@@ -17,8 +19,9 @@ WHERE status = 'Completed' AND completion_days IS NOT NULL GROUP BY 1, 2
 """
 
 
-def test_approx_unique_requests_error_bound(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_unique_requests_error_bound(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     _, exact = duckdb_rows(EXACT_DISTINCT, root)
     exact = {(m, s): n for m, s, n in exact}
     got = {(r["month_start"], r["side"]): r["approx_requests"] for r in jobs.approx_unique_requests(spark, root).collect()}
@@ -27,8 +30,9 @@ def test_approx_unique_requests_error_bound(spark, data_root):
         assert abs(got[k] - n) <= max(1, 0.02 * n), (k, got[k], n)
 
 
-def test_completion_percentiles_rank_bound(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_completion_percentiles_rank_bound(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
     _, rows = duckdb_rows(VALUES, root)
     by_type = {}
     for t, _, d in rows:
