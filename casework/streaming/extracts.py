@@ -30,10 +30,12 @@ from pyspark.sql import types as T
 
 from casework.functions import wall_clock_micros
 from casework.operators.history import replace_from_cutoff
+from casework.operators.lookup import bounded_broadcast
 from casework.plans.refresh import recent_batch
 from casework.plans.store import TableStore
 from casework.rules import ELAPSED, Rules
 from casework.schemas import REQUEST_COLUMNS, UPDATE_SCHEMA
+from casework.session import work_root
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -161,6 +163,21 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return best.select("sr_number", F.col("_b.extract_id").alias("extract_id"), *[F.col(f"_b.{c}").alias(c) for c in others])
 
 
+def upsert_newest(state: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """The state after an extract: untouched requests pass through, touched ones are reduced again.
+
+    Only ids of the arriving extract can change, so the large state is split
+    by a (size-checked) broadcast of those ids instead of being shuffled whole.
+    """
+    if state is None:
+        return newest_versions(arrived)
+    state = state.select("extract_id", *REQUEST_COLUMNS)
+    touched = bounded_broadcast(arrived.select("sr_number").distinct())
+    kept = state.join(touched, "sr_number", "left_anti")
+    changed = newest_versions(state.join(touched, "sr_number", "left_semi").unionByName(arrived))
+    return kept.unionByName(changed)
+
+
 def current_state_on_arrival(
     spark: SparkSession,
     store: TableStore,
@@ -177,8 +194,7 @@ def current_state_on_arrival(
     def apply(extract_id: int, extracted_at, path: str) -> None:
         arrived = _read_extract(spark, path).select(F.lit(extract_id).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
         state = store.read("state")
-        merged = arrived if state is None else state.select("extract_id", *REQUEST_COLUMNS).unionByName(arrived)
-        store.write("state", newest_versions(merged), store.new_version(f"extract-{extract_id}"))
+        store.write("state", upsert_newest(state, arrived), store.new_version(f"extract-{extract_id}"))
 
     run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: applied_extracts(store, "state"), max_files_per_trigger)
     return store.read("state").select("sr_number", "extract_id", *[c for c in REQUEST_COLUMNS if c != "sr_number"])
@@ -202,11 +218,15 @@ def backlog_on_arrival(
     if store.current_version("seen") is None:
         store.write("seen", seen_seed.select("sr_number").distinct(), store.new_version("extract-0"))
 
+    work_root(spark)
+
     def apply(extract_id: int, extracted_at, path: str) -> None:
         rows = _read_extract(spark, path)
         seen = store.read("seen")
-        ids = rows.select("sr_number").distinct()
-        new_ids = ids.join(seen, "sr_number", "left_anti").withColumn("_new", F.lit(True))
+        ids = rows.select("sr_number").distinct().checkpoint()
+        # The extract's ids are small: filter the large seen set by them (broadcast) rather than shuffle it.
+        known = seen.join(bounded_broadcast(ids), "sr_number", "left_semi")
+        new_ids = ids.join(known, "sr_number", "left_anti").withColumn("_new", F.lit(True))
         counted = rows.join(new_ids, "sr_number", "left").agg(
             F.max("extracted_at").alias("extracted_at"),
             F.count(F.lit(1)).alias("extract_rows"),
