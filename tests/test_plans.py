@@ -38,3 +38,25 @@ def test_reports_have_no_python_nodes(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     for job in (jobs.unique_requests, jobs.volume_trend, jobs.year_over_year, jobs.change_drivers, jobs.api_page_audit):
         assert "Python" not in _plan(job(spark, root)), job.__name__
+
+
+def test_upsert_splits_state_by_broadcast_ids(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from casework.schemas import REQUEST_COLUMNS
+    from casework.streaming.extracts import upsert_newest
+
+    cols = [F.lit(None).cast("string").alias(c) for c in REQUEST_COLUMNS if c not in ("sr_number", "last_modified_date")]
+    big = spark.range(200_000).select(
+        F.lit(0).cast("long").alias("extract_id"), F.format_string("SR%09d", "id").alias("sr_number"),
+        F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("last_modified_date"), *cols,
+    )
+    path = f"{scratch}/state"
+    big.write.parquet(path)
+    state = spark.read.parquet(path)
+    arrived = state.limit(10).withColumn("extract_id", F.lit(1).cast("long"))
+    plan = _plan(upsert_newest(state, arrived))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert upsert_newest(state, arrived).where("extract_id = 1").count() == 10
