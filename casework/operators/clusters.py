@@ -100,9 +100,13 @@ def _cell_edges(cells: DataFrame, points: DataFrame, eps: float) -> DataFrame:
 
 
 def _components(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest label per connected component, by label propagation over undirected cell edges.
+    """Smallest label per connected component, by label propagation with pointer jumping.
 
-    Only cells with an edge take part in the rounds; isolated cells keep their label.
+    A label names the cell it started in, so each round a cell takes the
+    smallest label among itself and its neighbours, and then also the label
+    currently held by the cell its label names.  The jump lets labels travel
+    along long chains of cells in a logarithmic number of rounds.  Only cells
+    with an edge take part; isolated cells keep their label.
     """
     work_root(spark)
     both = edges.select(*_GROUP, "ai", "aj", "bi", "bj").unionByName(
@@ -110,13 +114,24 @@ def _components(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> Dat
     ).checkpoint()
     linked = both.select(*_GROUP, F.col("ai").alias("ci"), F.col("aj").alias("cj")).distinct()
     current = labels.join(linked, _CELL, "left_semi").checkpoint()
-    rounds = 0
     while True:
-        rounds += 1
         sent = both.join(
             current.select(*_GROUP, F.col("ci").alias("ai"), F.col("cj").alias("aj"), "label"), _GROUP + ["ai", "aj"]
         ).select(*_GROUP, F.col("bi").alias("ci"), F.col("bj").alias("cj"), "label")
-        proposed = current.unionByName(sent).groupBy(*_CELL).agg(F.min("label").alias("label")).checkpoint()
+        stepped = current.unionByName(sent).groupBy(*_CELL).agg(F.min("label").alias("label"))
+        pointed = stepped.select(
+            F.col("sr_type").alias("_t"), F.col("created_date").alias("_d"),
+            F.col("ci").alias("_pi"), F.col("cj").alias("_pj"), F.col("label").alias("_jump"),
+        )
+        target = (
+            (F.col("sr_type") == F.col("_t")) & (F.col("created_date") == F.col("_d"))
+            & (F.col("label.ci") == F.col("_pi")) & (F.col("label.cj") == F.col("_pj"))
+        )
+        proposed = (
+            stepped.join(pointed, target, "left")
+            .select(*_CELL, F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
         changed = (
             proposed.join(current.withColumnRenamed("label", "_old"), _CELL)
             .where(F.col("label") < F.col("_old"))

@@ -56,3 +56,22 @@ def test_clusters_match_brute_force(spark, data_root, folder):
     staged = stage_requests(tables.requests(spark, root), tables.categories(spark, root))
     got = nearby_repeat_clusters(spark, staged).collect()
     assert normalised(got) == normalised(brute_force(root))
+
+
+def test_long_chain_is_one_cluster(spark):
+    """Made-up reports every 0.0004 degrees along a line: one cluster spanning many cells."""
+    import datetime as dt
+
+    rows = [
+        (f"SR{i:04d}", "Pothole", "Open", dt.date(2025, 5, 1), None, None, "Streets", "Potholes", None, 1,
+         41.0 + 0.0004 * i, -87.0)
+        for i in range(120)
+    ] + [("SR9999", "Pothole", "Open", dt.date(2025, 5, 1), None, None, "Streets", "Potholes", None, 1, 41.0 + 0.0004 * 119 + 0.0006, -87.0)]
+    staged = spark.createDataFrame(
+        rows,
+        "sr_number string, sr_type string, status string, created_date date, closed_date date, completion_days double, "
+        "sr_category string, sr_subcategory string, street_address string, area_number bigint, latitude double, longitude double",
+    )
+    out = {r.sr_number: (r.cluster_id, r.cluster_size) for r in nearby_repeat_clusters(spark, staged).collect()}
+    assert out["SR0000"] == ("SR0000", 120) and out["SR0119"] == ("SR0000", 120)
+    assert out["SR9999"] == ("SR9999", 1)
