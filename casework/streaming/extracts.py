@@ -265,8 +265,8 @@ SELECT * FROM request_updates WHERE extract_id = (SELECT max(extract_id) FROM re
 """
 
 
-# Reference SQL: workload per department and month from the newest state of every request.
-DEPARTMENT_WORKLOAD_SQL = """
+# Reference SQL: the newest version of each request over the current extract (extract 0) and all later extracts.
+NEWEST_VERSIONS_SQL = """
 WITH u AS (
   SELECT CAST(0 AS BIGINT) AS extract_id, * FROM service_requests
   UNION ALL
@@ -283,7 +283,16 @@ r AS (
     longitude NULLS FIRST) AS rn
   FROM u
 )
+SELECT sr_number, extract_id, sr_type, sr_short_code, owner_department, status, origin, created_date, last_modified_date,
+       closed_date, street_address, street_direction, street_name, street_type, community_area, created_hour,
+       created_day_of_week, created_month, latitude, longitude
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL: workload per department and month from the newest state of every request.
+DEPARTMENT_WORKLOAD_SQL = f"""
+WITH n AS ({NEWEST_VERSIONS_SQL})
 SELECT owner_department, CAST(date_trunc('month', created_date) AS DATE) AS month_start, count(*) AS requests,
        count(*) FILTER (WHERE status = 'Completed') AS completed, count(*) FILTER (WHERE status = 'Open') AS open
-FROM r WHERE rn = 1 GROUP BY 1, 2
+FROM n GROUP BY 1, 2
 """

@@ -14,10 +14,6 @@ TABLES = [
 ]
 
 
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 def duckdb_rows(sql: str, root: str, views: dict | None = None) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql`` over the folder's tables, registered as views by name."""
     con = duckdb.connect()
