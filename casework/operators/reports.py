@@ -213,27 +213,29 @@ def per_capita_by_area(fact: DataFrame, area_dim: DataFrame) -> DataFrame:
 def top_category_per_side(fact: DataFrame, area_population: DataFrame) -> DataFrame:
     """Most common category per side, then its most common sub-category there.
 
-    Ties go to the smallest name by code point; a null name sorts last.
+    Ties go to the smallest name by code point; a null name sorts last.  Both
+    picks work on aggregated counts, so the fact is never joined back to them.
     """
     sided = fact.join(bounded_broadcast(area_lookup(area_population)), "area_number", "inner").where(
         F.col("side").isNotNull()
     )
+    by_category = sided.groupBy("side", "sr_category").agg(F.countDistinct("sr_number").alias("n"))
+    by_sub = sided.groupBy("side", "sr_category", "sr_subcategory").agg(F.countDistinct("sr_number").alias("n"))
 
-    def top(df: DataFrame, group: list[str], col: str) -> DataFrame:
-        counts = df.groupBy(*group, col).agg(F.countDistinct("sr_number").alias("n"))
+    def top(counts: DataFrame, group: list[str], col: str) -> DataFrame:
         best = counts.groupBy(*group).agg(
             F.min(F.struct((-F.col("n")).alias("neg_n"), F.col(col).isNull().alias("is_null"), F.col(col).alias("v"))).alias("_t")
         )
         return best.select(*group, F.col("_t.v").alias(col), (-F.col("_t.neg_n")).alias("n"))
 
-    cats = top(sided, ["side"], "sr_category").select(
+    cats = top(by_category, ["side"], "sr_category").select(
         "side", F.col("sr_category").alias("top_category"), F.col("n").alias("category_requests")
     )
-    rows_of_top = _null_safe_join(
-        sided.withColumnRenamed("sr_category", "top_category"), cats.select("side", "top_category"),
+    subs_of_top = _null_safe_join(
+        by_sub.withColumnRenamed("sr_category", "top_category"), cats.select("side", "top_category"),
         ["side", "top_category"], "inner",
     )
-    subs = top(rows_of_top, ["side"], "sr_subcategory").select(
+    subs = top(subs_of_top, ["side"], "sr_subcategory").select(
         "side", F.col("sr_subcategory").alias("top_subcategory"), F.col("n").alias("subcategory_requests")
     )
     return cats.join(subs, "side", "left").select(
