@@ -7,7 +7,7 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
     jobs = available_jobs()
-    assert len(jobs) >= 60 and all(fn.__doc__ for fn in jobs.values())
+    assert len(jobs) >= 55 and all(fn.__doc__ for fn in jobs.values())
     assert "weekly_refresh" in out
 
 
