@@ -391,3 +391,11 @@ def department_workload(spark: SparkSession, root: str) -> DataFrame:
     current = tables.requests(spark, root).select(F.lit(0).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
     later = tables.request_updates(spark, root).select("extract_id", *REQUEST_COLUMNS)
     return quality.department_workload(extracts.newest_versions(current.unionByName(later)))
+
+
+def status_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, requests tracked over several extracts and those reopened (Completed, then Open)."""
+    current = tables.requests(spark, root).select(F.lit(0).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
+    later = tables.request_updates(spark, root).select("extract_id", *REQUEST_COLUMNS)
+    per_extract = extracts.newest_versions(current.unionByName(later), keys=("sr_number", "extract_id"))
+    return quality.status_reversals(per_extract)

@@ -210,6 +210,32 @@ def department_workload(current: DataFrame) -> DataFrame:
     )
 
 
+def status_reversals(versions: DataFrame) -> DataFrame:
+    """Per request type: requests seen in two or more extracts, and those that went from Completed back to Open.
+
+    ``versions`` holds one row per (request, extract), in extract order per
+    request; the type is the request's newest one.  Each window holds one
+    request's few extract states, so no window partition grows with the data.
+    """
+    w = Window.partitionBy("sr_number").orderBy("extract_id")
+    steps = versions.select(
+        "sr_number", "extract_id", "sr_type", "status", F.lag("status").over(w).alias("_prev")
+    )
+    per_request = steps.groupBy("sr_number").agg(
+        F.count(F.lit(1)).alias("_extracts"),
+        F.max_by("sr_type", "extract_id").alias("sr_type"),
+        F.max(F.coalesce((F.col("_prev") == "Completed") & (F.col("status") == "Open"), F.lit(False))).alias("_reopened"),
+    )
+    per_type = per_request.groupBy("sr_type").agg(
+        F.count_if(F.col("_extracts") >= 2).alias("tracked_requests"),
+        F.count_if(F.col("_reopened")).alias("reopened_requests"),
+    )
+    return per_type.select(
+        "sr_type", "tracked_requests", "reopened_requests",
+        F.when(F.col("tracked_requests") > 0, F.col("reopened_requests") / F.col("tracked_requests")).alias("reopen_share"),
+    )
+
+
 # --- reference SQL (DuckDB over the stored tables) ------------------------------
 CATALOG_CHECK_SQL = """
 WITH r AS (SELECT sr_type, count(*) AS n FROM service_requests WHERE sr_type IS NOT NULL GROUP BY 1),

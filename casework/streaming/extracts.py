@@ -144,8 +144,8 @@ def refresh_on_arrival(
 
 
 # --- current state per request ----------------------------------------------------------
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """One row per request id: largest extract id, then latest modification (nulls lowest), then smallest row.
+def newest_versions(rows: DataFrame, keys: tuple[str, ...] = ("sr_number",)) -> DataFrame:
+    """One row per ``keys`` (default: request id): largest extract id, then latest modification (nulls lowest), then smallest row.
 
     A ``min`` over a struct whose leading fields encode that preference; the
     aggregation combines map-side, so a request id with many versions is
@@ -159,8 +159,11 @@ def newest_versions(rows: DataFrame) -> DataFrame:
         *[F.col(c).alias(c) for c in others],
         F.col("extract_id").alias("extract_id"),
     )
-    best = rows.groupBy("sr_number").agg(F.min(pref).alias("_b"))
-    return best.select("sr_number", F.col("_b.extract_id").alias("extract_id"), *[F.col(f"_b.{c}").alias(c) for c in others])
+    best = rows.groupBy(*keys).agg(F.min(pref).alias("_b"))
+    extra = [k for k in keys if k not in ("sr_number", "extract_id")]
+    return best.select(
+        "sr_number", F.col("_b.extract_id").alias("extract_id"), *[F.col(f"_b.{c}").alias(c) for c in others], *extra
+    )
 
 
 def upsert_newest(state: DataFrame | None, arrived: DataFrame) -> DataFrame:
@@ -265,8 +268,9 @@ SELECT * FROM request_updates WHERE extract_id = (SELECT max(extract_id) FROM re
 """
 
 
-# Reference SQL: the newest version of each request over the current extract (extract 0) and all later extracts.
-NEWEST_VERSIONS_SQL = """
+def newest_versions_sql(partition: str = "sr_number") -> str:
+    """Reference SQL: the newest version per ``partition`` over the current extract (extract 0) and all later ones."""
+    return f"""
 WITH u AS (
   SELECT CAST(0 AS BIGINT) AS extract_id, * FROM service_requests
   UNION ALL
@@ -275,7 +279,7 @@ WITH u AS (
          created_day_of_week, created_month, latitude, longitude FROM request_updates
 ),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY sr_number ORDER BY extract_id DESC, last_modified_date DESC NULLS LAST,
+  SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY extract_id DESC, last_modified_date DESC NULLS LAST,
     sr_type NULLS FIRST, sr_short_code NULLS FIRST, owner_department NULLS FIRST, status NULLS FIRST, origin NULLS FIRST,
     created_date NULLS FIRST, last_modified_date NULLS FIRST, closed_date NULLS FIRST, street_address NULLS FIRST,
     street_direction NULLS FIRST, street_name NULLS FIRST, street_type NULLS FIRST, community_area NULLS FIRST,
@@ -289,6 +293,10 @@ SELECT sr_number, extract_id, sr_type, sr_short_code, owner_department, status,
 FROM r WHERE rn = 1
 """
 
+
+# Reference SQL: the newest version of each request over the current extract (extract 0) and all later extracts.
+NEWEST_VERSIONS_SQL = newest_versions_sql()
+
 # Reference SQL: workload per department and month from the newest state of every request.
 DEPARTMENT_WORKLOAD_SQL = f"""
 WITH n AS ({NEWEST_VERSIONS_SQL})
@@ -296,3 +304,16 @@ SELECT owner_department, CAST(date_trunc('month', created_date) AS DATE) AS mont
        count(*) FILTER (WHERE status = 'Completed') AS completed, count(*) FILTER (WHERE status = 'Open') AS open
 FROM n GROUP BY 1, 2
 """
+
+# Reference SQL: per type, requests seen in two or more extracts and those reopened between consecutive ones.
+STATUS_REVERSALS_SQL = f"""
+WITH v AS ({newest_versions_sql("sr_number, extract_id")}),
+s AS (SELECT *, lag(status) OVER (PARTITION BY sr_number ORDER BY extract_id) AS prev FROM v),
+p AS (SELECT sr_number, count(*) AS n, arg_max_null(sr_type, extract_id) AS sr_type,
+             bool_or(coalesce(prev = 'Completed' AND status = 'Open', false)) AS reopened
+      FROM s GROUP BY 1)
+SELECT sr_type, count(*) FILTER (WHERE n >= 2) AS tracked_requests, count(*) FILTER (WHERE reopened) AS reopened_requests,
+       CASE WHEN count(*) FILTER (WHERE n >= 2) > 0
+            THEN count(*) FILTER (WHERE reopened) / count(*) FILTER (WHERE n >= 2) END AS reopen_share
+FROM p GROUP BY 1
+"""

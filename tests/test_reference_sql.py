@@ -66,6 +66,7 @@ PAIRS = [
     (jobs.completion_sla_share, reports.COMPLETION_SLA_SHARE_SQL),
     (jobs.origin_mix, quality.ORIGIN_MIX_SQL),
     (jobs.department_workload, extracts.DEPARTMENT_WORKLOAD_SQL),
+    (jobs.status_reversals, extracts.STATUS_REVERSALS_SQL),
 ]
 
 
