@@ -399,3 +399,8 @@ def status_reversals(spark: SparkSession, root: str) -> DataFrame:
     later = tables.request_updates(spark, root).select("extract_id", *REQUEST_COLUMNS)
     per_extract = extracts.newest_versions(current.unionByName(later), keys=("sr_number", "extract_id"))
     return quality.status_reversals(per_extract)
+
+
+def area_completion_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Areas ranked within their side by mean completion days of completed requests, slowest first."""
+    return reports.area_completion_ranking(tables.fact_history(spark, root), _area_dimension(spark, root))

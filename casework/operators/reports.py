@@ -459,6 +459,25 @@ def completion_sla_share(fact: DataFrame, thresholds: tuple[int, ...] = (1, 7, 3
     return per_request.groupBy("sr_type", "year").agg(n.alias("completed_requests"), *shares)
 
 
+def area_completion_ranking(fact: DataFrame, area_dim: DataFrame) -> DataFrame:
+    """Areas ranked within their side by mean completion days, slowest first (ties share a rank).
+
+    One value per (request, area), its largest when the request's rows disagree.
+    """
+    per_request = _request_durations(fact.where(F.col("area_number").isNotNull()), ["area_number"])
+    per_area = per_request.groupBy("area_number").agg(
+        F.count(F.lit(1)).alias("completed_requests"), F.avg("completion_days").alias("avg_completion_days")
+    )
+    dim = bounded_broadcast(area_dim.groupBy("area_number").agg(F.min(F.struct("side", "community_area")).alias("_d")))
+    out = per_area.join(dim, "area_number", "left").select(
+        "area_number", F.col("_d.side").alias("side"), F.col("_d.community_area").alias("community_area"),
+        "completed_requests", "avg_completion_days",
+    )
+    # One row per area after aggregation, so the window sees at most one row per area.
+    w = Window.partitionBy("side").orderBy(F.desc("avg_completion_days"))
+    return out.withColumn("side_rank", F.rank().over(w).cast("int"))
+
+
 # --- reference SQL (DuckDB over the stored tables) ------------------------------
 _SIDE_JOIN = "LEFT JOIN (SELECT area_number, min(side) AS side FROM area_population GROUP BY 1) p ON p.area_number = f.area_number"
 
@@ -675,3 +694,12 @@ SELECT sr_type, year, count(*) AS completed_requests,
        count(*) FILTER (WHERE d <= 30) / count(*) AS within_30_days
 FROM r GROUP BY 1, 2
 """
+
+AREA_COMPLETION_RANKING_SQL = f"""
+WITH r AS (SELECT sr_number, area_number, max(completion_days) AS d FROM fact_history
+           WHERE status = 'Completed' AND completion_days IS NOT NULL AND area_number IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT area_number, count(*) AS completed_requests, avg(d) AS avg_completion_days FROM r GROUP BY 1),
+j AS (SELECT a.area_number, d.a.side AS side, d.a.community_area AS community_area, a.completed_requests, a.avg_completion_days
+      FROM a LEFT JOIN {_AREA_DIM} d ON d.area_number = a.area_number)
+SELECT *, CAST(rank() OVER (PARTITION BY side ORDER BY avg_completion_days DESC) AS INTEGER) AS side_rank FROM j
+"""

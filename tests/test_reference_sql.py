@@ -67,6 +67,7 @@ PAIRS = [
     (jobs.origin_mix, quality.ORIGIN_MIX_SQL),
     (jobs.department_workload, extracts.DEPARTMENT_WORKLOAD_SQL),
     (jobs.status_reversals, extracts.STATUS_REVERSALS_SQL),
+    (jobs.area_completion_ranking, reports.AREA_COMPLETION_RANKING_SQL),
 ]
 
 
