@@ -41,8 +41,12 @@ def test_first_run_then_rerun(spark, scratch):
     assert _rows(second.fact) == _rows(first.fact)
     assert store.current_path("fact_backup") == store.version_path("fact", first.version)  # linked, not copied
     assert _rows(store.read("fact_backup")) == _rows(first.fact)
-    third = refresh.weekly_refresh(spark, store, requests_df(spark), categories_df(spark), names, pop, AS_OF)
-    assert _rows(third.fact) == _rows(first.fact)
+    backup_path = store.current_path("fact_backup")
+    third = refresh.weekly_refresh(spark, store, requests_df(spark).limit(5), categories_df(spark), names, pop, AS_OF)
+    assert _rows(third.fact) != _rows(first.fact)
+    # The earlier backup still reads the fact it was taken from, although the fact has moved on twice.
+    assert _rows(spark.read.parquet(backup_path)) == _rows(first.fact)
+    assert _rows(store.read("fact_backup")) == _rows(second.fact)
 
 
 def test_failed_run_leaves_previous_fact_current(spark, scratch, monkeypatch):
