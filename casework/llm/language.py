@@ -27,7 +27,7 @@ FLOOR = 1e-7
 START = "▁"  # the vocabulary's mark for the start of a word
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_BASE = np.uint64(0x100000001B3)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def letters_of(word: bytes) -> list[str]:
@@ -42,29 +42,50 @@ class PieceTable:
 
     def __init__(self, pieces: list[str]):
         self.pieces = sorted({p.lower() for p in pieces if len(p) <= PIECE_LETTERS and _LETTERS.fullmatch(p.lower().removeprefix(START) or "a")})
-        hashes = np.array([self._hash(np.array([[ord(c) for c in p]], np.uint64))[0] for p in self.pieces], np.uint64)
+        hashes = np.zeros(len(self.pieces), np.uint64)
+        for length, at in _by_length(self.pieces).items():
+            codes = _codes([self.pieces[k] for k in at], length)
+            own = hashes[at]
+            for column in codes.T:
+                own = _extended(own, column)
+            hashes[at] = own
         order = np.argsort(hashes)
-        self._hashes, self._numbers = hashes[order], order
-
-    @staticmethod
-    def _hash(codes: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(codes), np.uint64)
-        for column in codes.T:
-            out = (out ^ column) * _BASE
-            out ^= out >> np.uint64(31)
+        self._hashes, self._numbers = np.append(hashes[order], _NO_HASH), np.append(order, -1)
+        self._likely = np.zeros(1 << 20, bool)  # most spellings that are no piece show here already
+        self._likely[hashes >> _LIKELY] = True
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of the piece with each hash; -1 for none."""
+        out = np.full(len(hashes), -1, np.int32)
+        likely = np.flatnonzero(self._likely[hashes >> _LIKELY])
+        own = hashes[likely]
+        at = np.searchsorted(self._hashes[:-1], own)
+        out[likely] = np.where(self._hashes[at] == own, self._numbers[at], -1)
         return out
 
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        """Number of the piece that each row of character codes spells; -1 for none."""
-        hashes = self._hash(codes)
-        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
-        return np.where(self._hashes[at] == hashes, self._numbers[at], -1)
-
     def lattice(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length: (start, end) to the piece found there in each word."""
-        codes = np.array([[ord(c) for c in w] for w in words], np.uint64).reshape(len(words), -1)
-        n = codes.shape[1]
-        return {(i, j): self.find(codes[:, i:j]) for j in range(1, n + 1) for i in range(max(0, j - PIECE_LETTERS), j)}
+        """For words of one length: (start, end) to the piece found there in each word, by start."""
+        codes = _codes(words, len(words[0])).T.copy()
+        found = {}
+        for i in range(len(codes)):
+            hashes = np.zeros(len(words), np.uint64)
+            for j in range(i, min(len(codes), i + PIECE_LETTERS)):
+                hashes = _extended(hashes, codes[j])
+                found[i, j + 1] = self._find(hashes)
+        return found
+
+
+_NO_HASH, _LIKELY = np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(44)
+
+
+def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hashes of spellings that go on with one more character."""
+    out = (hashes ^ codes) * _BASE
+    return out ^ (out >> np.uint64(29))
+
+
+def _codes(words: list[str], length: int) -> np.ndarray:
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length).astype(np.uint64)
 
 
 def _forward(lattice: dict, chances: np.ndarray, length: int, rows: int) -> np.ndarray:

@@ -9,7 +9,7 @@ distinct word adds one fixed number to a document's score.
 
 from __future__ import annotations
 
-from itertools import compress
+from collections import Counter
 from operator import eq
 
 import numpy as np
@@ -17,38 +17,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.common import WordValues, fold, map_chunks, split_words, sums, word_hash
+from casework.llm.common import WordValues, fold, map_chunks, mixed, split_words, sums, window_hashes
 
 BUCKETS, DIMENSIONS = 1 << 17, 8
 SIZES = (2, 3, 4)
-#: Features of one word at most; longer words use their first and last n-grams.
-FEATURES = 32
 #: Stands for a word that repeats the word before it.
 REPEAT = b"\x00repeat"
 
 
-def features(word: bytes) -> list[int]:
-    """Buckets of a word and of its n-grams with its ends marked; bucket 0 is free for padding."""
-    text = f"<{word.decode('utf-8', 'replace')}>"
-    if len(text) > 2 * FEATURES:
-        text = text[:FEATURES] + text[-FEATURES:]
-    grams = [text[i : i + n] for n in SIZES for i in range(len(text) - n + 1)]
-    if len(grams) > FEATURES - 1:
-        grams = grams[:: len(grams) // (FEATURES - 1) + 1]
-    return [1 + word_hash(g.encode()) % (BUCKETS - 1) for g in [f" {text}", *grams]]
-
-
-def _word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    table, weights = np.zeros((len(words), FEATURES), np.int64), np.zeros(len(words))
-    for k, word in enumerate(words):
-        own = features(word)
-        table[k, : len(own)] = own
-        weights[k] = 1.0 / len(own)
-    return table, weights
-
-
-def repeats(words: list[bytes]) -> list[bytes]:
-    return list(compress([REPEAT] * (len(words) - 1), map(eq, words, words[1:]))) if len(words) > 1 else []
+def features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of every word and of its character n-grams with its ends marked, and the word that each belongs to."""
+    texts = [f"<{w.decode('utf-8', 'replace')}>" for w in words]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    starts = np.cumsum(lengths) - lengths
+    place = (np.arange(len(codes)) - starts[owner]).astype(np.uint64)
+    owners, hashes = [np.arange(len(texts))], [np.add.reduceat(mixed(codes + (place << np.uint64(32))), starts) if len(texts) else codes]
+    for size in SIZES:
+        grams = window_hashes(codes, size)
+        inside = owner[: len(grams)] == owner[size - 1 :][: len(grams)]
+        owners.append(owner[: len(grams)][inside])
+        hashes.append(grams[inside] + np.uint64(size))
+    return (mixed(np.concatenate(hashes)) % np.uint64(BUCKETS)).astype(np.int64), np.concatenate(owners)
 
 
 class QualityModel:
@@ -58,37 +49,39 @@ class QualityModel:
         self._scores, self.bias = vectors @ output[:-1], output[-1]
 
     def describe(self, words: list[bytes]) -> np.ndarray:
-        table, weights = _word_features(words)
-        return (self._scores[table].sum(axis=1) * weights).reshape(-1, 1)
+        """What each word adds to the score of a document of one word."""
+        buckets, owners = features(words)
+        totals = np.bincount(owners, self._scores[buckets], len(words)) / np.maximum(1, np.bincount(owners, minlength=len(words)))
+        return totals.reshape(-1, 1)
+
+
+def _document_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a whole text, and their weights in the mean over its words."""
+    words = text.split()
+    repeated = sum(map(eq, words, words[1:]))
+    counts = Counter(words) | ({REPEAT: repeated} if repeated else {})
+    buckets, owners = features(list(counts))
+    weights = np.fromiter(counts.values(), float, len(counts)) / max(1, len(words)) / np.maximum(1, np.bincount(owners, minlength=len(counts)))
+    distinct, place = np.unique(buckets, return_inverse=True)
+    return distinct, np.bincount(place, weights[owners], len(distinct))
 
 
-def train(texts: list[bytes], labels: np.ndarray, rounds: int = 3, rate: float = 0.5, seed: int = 7) -> QualityModel:
+def train(texts: list[bytes], labels: np.ndarray, rounds: int = 5, rate: float = 0.5, seed: int = 7) -> QualityModel:
     """Learn vectors and output weights from whole texts with labels 0 and 1; classes weigh alike."""
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1.0, 1.0, (BUCKETS, DIMENSIONS)) / DIMENSIONS
-    vectors[0] = 0.0
     output = np.append(random.uniform(-1.0, 1.0, DIMENSIONS), 0.0)
-    numbers: dict[bytes, int] = {}
-    documents = []
-    for text in texts:
-        words = text.split()
-        used, counts = np.unique([numbers.setdefault(w, len(numbers)) for w in words + repeats(words)], return_counts=True)
-        documents.append((used.astype(np.int64), counts / max(1, len(words))))
-    table, weights = _word_features(list(numbers))
+    documents = [_document_features(text) for text in texts]
     share = np.bincount(labels, minlength=2) / max(1, len(labels))
     importance = np.clip(0.5 / np.maximum(share, 1e-9), 0.2, 5.0)
-    steps = rounds * len(texts)
-    for step, k in enumerate(i for _ in range(rounds) for i in random.permutation(len(texts))):
-        used, counts = documents[k]
-        if not len(used):
-            continue
-        at, scale = table[used], (weights[used] * counts)
-        mean = (vectors[at].sum(axis=1) * scale[:, None]).sum(axis=0)
+    order = np.concatenate([random.permutation(len(texts)) for _ in range(rounds)])
+    for step, k in enumerate(order):
+        at, weights = documents[k]
+        mean = weights @ vectors[at]
         error = labels[k] - 1.0 / (1.0 + np.exp(-np.clip(mean @ output[:-1] + output[-1], -30, 30)))
-        pace = rate * (1.0 - step / steps) * importance[labels[k]] * error
-        np.add.at(vectors, at, (pace * scale)[:, None, None] * output[:-1])
+        pace = rate * (1.0 - step / len(order)) * importance[labels[k]] * error
+        vectors[at] += (pace * len(at) ** 0.5 * weights)[:, None] * output[:-1]
         output += pace * np.append(mean, 1.0)
-        vectors[0] = 0.0
     return QualityModel(vectors, output)
 
 
