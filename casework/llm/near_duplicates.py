@@ -158,9 +158,10 @@ def _centre_pairs(spark: SparkSession, bands: DataFrame) -> DataFrame:
 def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between sets of one band of which one, b's partner ``a``, is not linked with the centre.
 
-    Let D(x) be the elements in which x differs from the centre c. If x and y are linked and x and c are not, more than
-    t / (1 + t) of D(y) lies in D(x), for links from similarity t. So of any selection of the other elements plus one, some
-    element lies in D(x): the rarest ones of D(y) are indexed and joined with all of D(x).
+    Let D(x) be the elements in which x differs from the centre c. If x and y are linked and x and c are not, D(x) holds
+    more than (|D(y)| + k (|c| - |y|)) / 2 elements of D(y), where k = (1 - t) / (1 + t) for links from similarity t.
+    So any choice of as many elements of D(y) as may be missing, and one more, meets D(x): the rarest
+    are indexed and joined with all of D(x). Edits of one copy alone are the rarest, so they seldom bring up a pair.
     Sets already in one component need no further link. Sets under half like the centre meet in bands without it.
     """
     label = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
@@ -172,13 +173,14 @@ def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFram
     busy = placed.where("open").select("centre").distinct()
     edits = saved(
         spark,
-        placed.join(busy, "centre", "left_semi").select("centre", "node", "group", "open", F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")).distinct(),
+        placed.join(busy, "centre", "left_semi").select("centre", "node", "group", "open", "smaller", F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")).distinct(),
         "edits",
     )
     # Only edits shared by sets of different components can link them.
     shared = edits.groupBy("centre", "edit").agg(F.count("*").alias("holders"), F.min("group").alias("least"), F.max("group").alias("most"))
     ranked = F.row_number().over(Window.partitionBy("centre", "node", "n_edits").orderBy("holders", "edit"))
-    keep = F.col("n_edits") - F.floor(F.col("n_edits") * percent / (100 + percent))
+    k = (100 - percent) / (100 + percent)
+    keep = F.col("n_edits") - F.floor((F.col("n_edits") + k * F.col("smaller") + 1e-6) / 2)
     held = edits.join(shared, ["centre", "edit"]).withColumn("rank", ranked).where("least < most")
     index = held.where(F.col("rank") <= keep).select("centre", "edit", F.col("node").alias("b"), F.col("group").alias("b_group"))
     asked = held.where("open").select("centre", "edit", F.col("node").alias("a"), "group")
@@ -203,7 +205,7 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame, width: int
     nodes = pairs.select("node").union(pairs.select("centre")).distinct()
     sets = saved(spark, _sets_of(documents, nodes, width), "shingle-sets")
     edits = F.when(_alike(50), F.concat(F.array_except("shingles", "centre_shingles"), F.array_except("centre_shingles", "shingles")))
-    compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either", edits.alias("edits")).where(_alike(50)), "compared")
+    compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either", (F.size("centre_shingles") - F.size("shingles")).alias("smaller"), edits.alias("edits")).where(_alike(50)), "compared")
     links = compared.where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     found = components(spark, links)
     more = saved(spark, _links_past_centres(spark, compared, sets, found, percent), "more-links")
