@@ -25,10 +25,16 @@ END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 
 
+#: Marks that often end a word. The tokenizer never joins them with letters before them.
+CLOSING = b".,;:!?"
+SEPARATOR = b"\x01"
+
+
 class WordEncoder:
     """Token ids of texts as bytes (unsigned 32-bit, little-endian), with a bounded cache of words.
 
-    Only for tokenizers that split at white space and drop it: then a text's ids are those of its words.
+    Only for tokenizers that split at white space and drop it, split letters from marks, and ignore case: then a text's
+    ids are those of its words in lower case, and closing marks can be encoded apart.
     """
 
     def __init__(self, tokenizer: str, max_words: int = 400_000):
@@ -36,20 +42,33 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._known, self._max_words = Tokenizer.from_str(tokenizer), {}, max_words
+        (self._separator,) = self._ids(SEPARATOR.decode())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that are not known yet, in one call: a mark that none of them holds tells them apart."""
+        fresh = [w for w in words.difference(self._known) if SEPARATOR not in w]
+        found = {w: self._ids(w.decode("utf-8", "replace")).tobytes() for w in words.difference(self._known, fresh)}
+        ids = self._ids(f" {SEPARATOR.decode()} ".join([w.decode("utf-8", "replace") for w in fresh]))
+        ends = 4 * np.append(np.flatnonzero(ids == self._separator), len(ids))
+        data = ids.tobytes()
+        return found | {w: data[start:end] for w, start, end in zip(fresh, [0, *(ends[:-1] + 4).tolist()], ends.tolist())}
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [text.split() if text else [] for text in texts]
+        split = [text.lower().split() if text else [] for text in texts]
         if len(self._known) > self._max_words:
             self._known = {}
-        fresh = list(set().union(*split).difference(self._known))
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in fresh], add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(fresh, encoded)}
-        self._known.update((w, i) for w, i in ids.items() if len(w) <= 40)
-        if len(ids) == len(self._known) or all(len(w) <= 40 for w in fresh):
-            ids = self._known
-        else:
-            ids = self._known | ids
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+        parts = {}
+        for word in set().union(*split).difference(self._known):
+            stem = word.rstrip(CLOSING)
+            apart = stem != word and stem.decode("utf-8", "replace").lower()[-1:].isalpha()
+            parts[word] = (stem, word[len(stem) :]) if apart else (word, b"")
+        known = self._known
+        known |= self._encode({part for pair in parts.values() for part in pair})
+        known.update((word, known[stem] + known[closing]) for word, (stem, closing) in parts.items() if closing)
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
