@@ -90,8 +90,9 @@ def refresh_open_ages(spark: SparkSession, root: str) -> DataFrame:
 # --- dimensions ------------------------------------------------------------------
 def calendar_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Calendar from the earliest history date to the latest raw date, Monday weeks; writes the calendar."""
-    reqs = tables.requests(spark, root)
-    cal = dimensions.calendar_dimension(spark, reqs, tables.fact_history(spark, root), ELAPSED, fact=_staged(spark, root))
+    reqs, past = tables.requests(spark, root), tables.fact_history(spark, root)
+    dates = history.replace_from_cutoff(past, _staged(spark, root), columns=["created_date"])
+    cal = dimensions.calendar_dimension(spark, reqs, past, ELAPSED, fact=dates)
     return _written(spark, "calendar", "calendar", cal)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import calendar_day_duration, completion_hundredths, hundredths_to_days, title_case_letters
-from casework.operators.lookup import bounded_broadcast
 from casework.rules import ELAPSED, Rules
 from casework.schemas import REQUEST_COLUMNS, STAGED_COLUMNS
 
@@ -30,7 +29,7 @@ def _catalog_types(categories: DataFrame) -> DataFrame:
 def _with_catalog_flag(requests: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``_catalogued``: whether the type matches some catalog line exactly."""
     known = _catalog_types(categories).withColumn("_catalogued", F.lit(True))
-    return requests.join(bounded_broadcast(known), "sr_type", "left").withColumn(
+    return requests.join(known, "sr_type", "left").withColumn(
         "_catalogued", F.coalesce(F.col("_catalogued"), F.lit(False))
     )
 
@@ -86,7 +85,7 @@ def stage_requests(requests: DataFrame, categories: DataFrame, rules: Rules = EL
 
     The catalog match is the inner join itself; a separate semi-join would be redundant.
     """
-    lines = bounded_broadcast(
+    lines = (
         categories.where(F.col("sr_type").isNotNull()).select("sr_type", "sr_category", "sr_subcategory")
     )
     kept = requests.where(_passes(rules)).join(lines, "sr_type", "inner")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from casework.functions import date_series, month_name, period_start, quarter_label, title_case_letters, title_case_words, week_start
 from casework.functions.text import title_case_letters_sql, title_case_words_sql
 from casework.operators.cleaning import STAGED_REQUESTS_SQL
-from casework.operators.lookup import bounded_broadcast
 from casework.rules import ELAPSED, Rules
 from casework.schemas import AREA_DIM_COLUMNS, CALENDAR_COLUMNS
 
@@ -83,7 +82,7 @@ def area_dimension(area_names: DataFrame, area_population: DataFrame, rules: Rul
     words start after any non-letter.
     """
     names = area_names.select(F.col("area_numbe").alias("area_number"), F.col("community"))
-    pop = bounded_broadcast(area_population.select("side", "area_number", "population"))
+    pop = area_population.select("side", "area_number", "population")
     joined = names.join(pop, "area_number", rules.area_join)
     community = (title_case_words if rules.area_title_case == "words" else title_case_letters)("community")
     return joined.select(
@@ -100,7 +99,7 @@ def sides_from_lists(spark: SparkSession, members: dict[str, list[int]]) -> Data
 
 def attach_side_by_membership(areas: DataFrame, side_lists: DataFrame) -> DataFrame:
     """Look each area's side up in the inverted membership lists; an area in no list gets null."""
-    lookup = bounded_broadcast(side_lists.groupBy("area_number").agg(F.min("side").alias("side")))
+    lookup = side_lists.groupBy("area_number").agg(F.min("side").alias("side"))
     return areas.join(lookup, "area_number", "left")
 
 
@@ -115,7 +114,7 @@ def attach_in_order(df: DataFrame, order_col: str, values: list, name: str, valu
     spark = df.sparkSession
     vals = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], f"_pos bigint, {name} {value_type}")
     numbered = df.withColumn("_pos", F.row_number().over(Window.orderBy(order_col)).cast("long"))
-    return numbered.join(bounded_broadcast(vals), "_pos").drop("_pos")
+    return numbered.join(vals, "_pos").drop("_pos")
 
 
 # Reference SQL: the Monday-week calendar from the earliest history (or batch) date to the latest raw date.

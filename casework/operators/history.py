@@ -15,23 +15,21 @@ def _as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def batch_cutoff(batch: DataFrame, date_col: str = "created_date"):
-    """Earliest date of the batch, as a scalar subquery column (null for an empty batch)."""
-    return batch.select(F.min(date_col)).scalar()
-
-
-def replace_from_cutoff(history: DataFrame | None, batch: DataFrame, date_col: str = "created_date") -> DataFrame:
+def replace_from_cutoff(
+    history: DataFrame | None, batch: DataFrame, date_col: str = "created_date", columns: list[str] = FACT_COLUMNS
+) -> DataFrame:
     """History rows before the batch's first date, plus the whole batch.
 
     Not an upsert: later history is deleted even where the batch lacks it.  An
     empty batch leaves the history unchanged; no history gives the batch.  The
     batch should be materialised, since it is read for the cutoff and for the union.
     """
-    batch = batch.select(*FACT_COLUMNS)
+    batch = batch.select(*columns)
     if history is None:
         return batch
-    cutoff = batch_cutoff(batch, date_col)
-    kept = history.select(*FACT_COLUMNS).where(cutoff.isNull() | (F.col(date_col) < cutoff))
+    # A plain comparison reaches the Parquet scan; an empty batch compares with the last date there is.
+    cutoff = batch.select(F.coalesce(F.min(date_col), F.lit(_dt.date(9999, 12, 31)))).scalar()
+    kept = history.select(*columns).where(F.col(date_col) < cutoff)
     return kept.unionByName(batch)
 
 

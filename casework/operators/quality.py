@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from casework.functions import derived_closed_date, wall_clock_micros, weekday_name
 from casework.operators.cleaning import STAGED_REQUESTS_SQL
 from casework.operators.dedup import COLLAPSE_REPEATS_SQL
-from casework.operators.lookup import bounded_broadcast
 from casework.schemas import REQUEST_COLUMNS
 
 
@@ -24,7 +23,7 @@ def catalog_check(requests: DataFrame, categories: DataFrame) -> DataFrame:
     """Types requested but not catalogued, catalogued but never requested, and their near matches."""
     req = requests.where(F.col("sr_type").isNotNull()).groupBy("sr_type").agg(F.count(F.lit(1)).alias("request_rows"))
     cat = categories.where(F.col("sr_type").isNotNull()).groupBy("sr_type").agg(F.count(F.lit(1)).alias("catalog_lines"))
-    cat_small = bounded_broadcast(cat)
+    cat_small = cat
     both = req.join(cat_small, "sr_type", "full_outer").select(
         "sr_type",
         F.coalesce("request_rows", F.lit(0)).cast("long").alias("request_rows"),

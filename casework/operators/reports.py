@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import period_start, week_start
-from casework.operators.lookup import bounded_broadcast
 from casework.operators.dimensions import AREA_DIMENSION_SQL
 from casework.sources.tables import area_lookup
 
@@ -28,7 +27,7 @@ def _as_date(value) -> _dt.date:
 
 def with_side(fact: DataFrame, area_population: DataFrame) -> DataFrame:
     """Add ``side`` from the area table by area number; null when the area has none."""
-    return fact.join(bounded_broadcast(area_lookup(area_population)), "area_number", "left")
+    return fact.join(area_lookup(area_population), "area_number", "left")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -57,7 +56,7 @@ def star_view(fact: DataFrame, area_dim: DataFrame) -> DataFrame:
     row is lost or repeated.
     """
     d = F.col("created_date")
-    dim = bounded_broadcast(
+    dim = (
         area_dim.where(F.col("area_number").isNotNull())
         .groupBy("area_number")
         .agg(F.min(F.struct("side", "community_area", "population")).alias("_a"))
@@ -146,7 +145,7 @@ def seasonality(fact: DataFrame) -> DataFrame:
     counts = monthly.groupBy("month_start", "sr_category").agg(F.countDistinct("sr_number").alias("n"))
     grid = (
         fact.select("sr_category").distinct()
-        .select("sr_category", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+        .select("sr_category", F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).alias("month_start"))
         .where(F.col("month_start") <= last)
     )
     dense = _null_safe_join(grid, counts, ["month_start", "sr_category"]).select(
@@ -165,7 +164,7 @@ def geographic_ranking(fact: DataFrame, area_dim: DataFrame) -> DataFrame:
         .groupBy("area_number")
         .agg(F.countDistinct("sr_number").alias("unique_requests"))
     )
-    dim = bounded_broadcast(area_dim.groupBy("area_number").agg(F.min(F.struct("side", "community_area")).alias("_d")))
+    dim = area_dim.groupBy("area_number").agg(F.min(F.struct("side", "community_area")).alias("_d"))
     ranked = counts.join(dim, "area_number", "left").select(
         "area_number", F.col("_d.side").alias("side"), F.col("_d.community_area").alias("community_area"), "unique_requests"
     )
@@ -181,7 +180,7 @@ def geographic_ranking(fact: DataFrame, area_dim: DataFrame) -> DataFrame:
 
 def requests_per_capita(fact: DataFrame, area_population: DataFrame) -> DataFrame:
     """Distinct requests per thousand residents by side; population summed from the area table."""
-    lookup = bounded_broadcast(area_lookup(area_population))
+    lookup = area_lookup(area_population)
     counts = (
         fact.join(lookup, "area_number", "inner")
         .groupBy("side")
@@ -216,7 +215,7 @@ def top_category_per_side(fact: DataFrame, area_population: DataFrame) -> DataFr
     Ties go to the smallest name by code point; a null name sorts last.  Both
     picks work on aggregated counts, so the fact is never joined back to them.
     """
-    sided = fact.join(bounded_broadcast(area_lookup(area_population)), "area_number", "inner").where(
+    sided = fact.join(area_lookup(area_population), "area_number", "inner").where(
         F.col("side").isNotNull()
     )
     by_category = sided.groupBy("side", "sr_category").agg(F.countDistinct("sr_number").alias("n"))
@@ -244,6 +243,11 @@ def top_category_per_side(fact: DataFrame, area_population: DataFrame) -> DataFr
 
 
 # --- completion times ---------------------------------------------------------
+def mean_days(column: str) -> Column:
+    """Mean of durations kept in hundredths of a day, from a whole-number sum: equal groups give equal means in any row order."""
+    return F.sum(F.round(F.col(column) * 100).cast("long")) / (100 * F.count(column))
+
+
 def _request_durations(fact: DataFrame, keys: list[Column | str]) -> DataFrame:
     """One completion time per request and key: its largest when its rows disagree."""
     return _completed(fact).groupBy("sr_number", *keys).agg(F.max("completion_days").alias("completion_days"))
@@ -252,14 +256,14 @@ def _request_durations(fact: DataFrame, keys: list[Column | str]) -> DataFrame:
 def avg_completion_time(fact: DataFrame, area_population: DataFrame) -> DataFrame:
     per_request = _request_durations(with_side(fact, area_population), ["side", "sr_type", _year().alias("year")])
     return per_request.groupBy("side", "sr_type", "year").agg(
-        F.count(F.lit(1)).alias("completed_requests"), F.avg("completion_days").alias("avg_completion_days")
+        F.count(F.lit(1)).alias("completed_requests"), mean_days("completion_days").alias("avg_completion_days")
     )
 
 
 def monthly_completion_time(fact: DataFrame) -> DataFrame:
     per_request = _request_durations(fact, ["sr_type", period_start("created_date", "month").alias("month_start")])
     return per_request.groupBy("sr_type", "month_start").agg(
-        F.count(F.lit(1)).alias("completed_requests"), F.avg("completion_days").alias("avg_completion_days")
+        F.count(F.lit(1)).alias("completed_requests"), mean_days("completion_days").alias("avg_completion_days")
     )
 
 
@@ -282,7 +286,7 @@ def year_over_year(fact: DataFrame) -> DataFrame:
     dur = (
         _request_durations(typed, ["sr_type", _year().alias("year")])
         .groupBy("sr_type", "year")
-        .agg(F.avg("completion_days").alias("avg_completion_days"))
+        .agg(mean_days("completion_days").alias("avg_completion_days"))
     )
     grid = (
         typed.select("sr_type").distinct()
@@ -466,9 +470,9 @@ def area_completion_ranking(fact: DataFrame, area_dim: DataFrame) -> DataFrame:
     """
     per_request = _request_durations(fact.where(F.col("area_number").isNotNull()), ["area_number"])
     per_area = per_request.groupBy("area_number").agg(
-        F.count(F.lit(1)).alias("completed_requests"), F.avg("completion_days").alias("avg_completion_days")
+        F.count(F.lit(1)).alias("completed_requests"), mean_days("completion_days").alias("avg_completion_days")
     )
-    dim = bounded_broadcast(area_dim.groupBy("area_number").agg(F.min(F.struct("side", "community_area")).alias("_d")))
+    dim = area_dim.groupBy("area_number").agg(F.min(F.struct("side", "community_area")).alias("_d"))
     out = per_area.join(dim, "area_number", "left").select(
         "area_number", F.col("_d.side").alias("side"), F.col("_d.community_area").alias("community_area"),
         "completed_requests", "avg_completion_days",

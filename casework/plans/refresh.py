@@ -75,9 +75,9 @@ def weekly_refresh(
         "recent", with_lifecycle(collapse_repeats(staged, rules), as_of), version,
         sort_by=["created_date"], publish=False,
     )
-    store.write("calendar", calendar_dimension(spark, requests, history, rules, fact=recent), version, publish=False)
+    fact = store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"], publish=False)
+    store.write("calendar", calendar_dimension(spark, requests, history, rules, fact=fact), version, publish=False)
     store.write("area_dimension", area_dimension(area_names, area_population, rules), version, publish=False)
-    store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"], publish=False)
 
     if backup_from_store:
         store.link("fact_backup", "fact")

@@ -19,18 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casework.operators.lookup import bounded_broadcast
 from casework.schemas import REQUEST_FIELDS
-from casework.session import work_root
+from casework.session import run_folder, work_root
 
 MAX_ATTEMPTS = 5
 RECORDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
 def parse_records(body) -> F.Column:
-    """A body as an array of string maps; null when it is not a JSON array of objects."""
+    """A body as an array of string maps; null when it is not a JSON array of objects.
+
+    Parsed as the only element of an outer array, so that text after the array or a null record makes it null.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, RECORDS_TYPE)
+    outer = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(RECORDS_TYPE))
+    sound = (F.size(outer) == 1) & ~F.exists(F.get(outer, F.lit(0)), lambda record: record.isNull())
+    return F.when(sound, F.get(outer, F.lit(0)))
 
 
 def record_columns(record) -> list[F.Column]:
@@ -132,10 +136,13 @@ def replay_extract(api_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
             & ((F.col("page_offset") / F.col("page_limit")).cast("long") < F.col("end_index"))
         )
         .select("query_id", "page_offset", "attempt")
-        .checkpoint()
     )
+    # A written table has a known size: Spark broadcasts this narrow list and leaves the page bodies in place.
+    path = run_folder(api_pages.sparkSession, "pages-to-keep")
+    keep.write.parquet(path)
+    keep = api_pages.sparkSession.read.schema(keep.schema).parquet(path)
     pages = api_pages.where(F.col("outcome") == "ok").join(
-        bounded_broadcast(keep), ["query_id", "page_offset", "attempt"], "left_semi"
+        keep, ["query_id", "page_offset", "attempt"], "left_semi"
     )
     records = pages.select(F.explode(parse_records("body")).alias("r")).select(*record_columns("r"))
     failures = outcomes.where(~F.col("completed")).select("query_id", "stop_offset")

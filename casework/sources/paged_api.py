@@ -144,10 +144,13 @@ class PagedRequestReader(DataSourceReader):
         end = _parse_ts(self.options["end"])
         if self.since is not None and self.since > start:
             start = min(self.since, end)
-        slices = time_slices(start, end, int(self.options.get("slices", "8")))
+        # A bound at or after the end leaves one empty slice, which reads nothing.
+        slices = time_slices(start, end, int(self.options.get("slices", "8"))) or [(end, end)]
         return [SlicePartition(a.isoformat(), b.isoformat()) for a, b in slices]
 
     def read(self, partition: SlicePartition):
+        if partition.start >= partition.end:
+            return
         fetch = load_fetch(self.options["fetch"])
         columns = [name for name, _ in REQUEST_FIELDS]
         yield from read_slice(

@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from casework.functions import wall_clock_micros
 from casework.operators.history import replace_from_cutoff
-from casework.operators.lookup import bounded_broadcast
 from casework.plans.refresh import recent_batch
 from casework.plans.store import TableStore
 from casework.rules import ELAPSED, Rules
@@ -167,18 +166,14 @@ def newest_versions(rows: DataFrame, keys: tuple[str, ...] = ("sr_number",)) ->
 
 
 def upsert_newest(state: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """The state after an extract: untouched requests pass through, touched ones are reduced again.
+    """The state after an extract: the newest version of every request in either.
 
-    Only ids of the arriving extract can change, so the large state is split
-    by a (size-checked) broadcast of those ids instead of being shuffled whole.
+    One scan of the state and one shuffle on the request id, whatever the size of the extract.
+    The result does not depend on the order in which extracts arrive.
     """
     if state is None:
         return newest_versions(arrived)
-    state = state.select("extract_id", *REQUEST_COLUMNS)
-    touched = bounded_broadcast(arrived.select("sr_number").distinct())
-    kept = state.join(touched, "sr_number", "left_anti")
-    changed = newest_versions(state.join(touched, "sr_number", "left_semi").unionByName(arrived))
-    return kept.unionByName(changed)
+    return newest_versions(state.select("extract_id", *REQUEST_COLUMNS).unionByName(arrived))
 
 
 def current_state_on_arrival(
@@ -227,9 +222,7 @@ def backlog_on_arrival(
         rows = _read_extract(spark, path)
         seen = store.read("seen")
         ids = rows.select("sr_number").distinct().checkpoint()
-        # The extract's ids are small: filter the large seen set by them (broadcast) rather than shuffle it.
-        known = seen.join(bounded_broadcast(ids), "sr_number", "left_semi")
-        new_ids = ids.join(known, "sr_number", "left_anti").withColumn("_new", F.lit(True))
+        new_ids = ids.join(seen, "sr_number", "left_anti").withColumn("_new", F.lit(True))
         counted = rows.join(new_ids, "sr_number", "left").agg(
             F.max("extracted_at").alias("extracted_at"),
             F.count(F.lit(1)).alias("extract_rows"),

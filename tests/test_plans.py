@@ -40,7 +40,7 @@ def test_reports_have_no_python_nodes(spark, data_root):
         assert "Python" not in _plan(job(spark, root)), job.__name__
 
 
-def test_upsert_splits_state_by_broadcast_ids(spark, scratch):
+def test_upsert_scans_the_state_once_at_any_size(spark, scratch):
     import datetime as dt
 
     from pyspark.sql import functions as F
@@ -49,14 +49,15 @@ def test_upsert_splits_state_by_broadcast_ids(spark, scratch):
     from casework.streaming.extracts import upsert_newest
 
     cols = [F.lit(None).cast("string").alias(c) for c in REQUEST_COLUMNS if c not in ("sr_number", "last_modified_date")]
-    big = spark.range(200_000).select(
+    big = spark.range(250_000).select(
         F.lit(0).cast("long").alias("extract_id"), F.format_string("SR%09d", "id").alias("sr_number"),
         F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("last_modified_date"), *cols,
     )
-    path = f"{scratch}/state"
+    path, arriving = f"{scratch}/state", f"{scratch}/arriving"
     big.write.parquet(path)
-    state = spark.read.parquet(path)
-    arrived = state.limit(10).withColumn("extract_id", F.lit(1).cast("long"))
-    plan = _plan(upsert_newest(state, arrived))
-    assert plan.count("BroadcastHashJoin") >= 2
-    assert upsert_newest(state, arrived).where("extract_id = 1").count() == 10
+    big.withColumn("extract_id", F.lit(1).cast("long")).write.parquet(arriving)
+    for size in (10, 250_000):
+        merged = upsert_newest(spark.read.parquet(path), spark.read.parquet(arriving).where(F.col("sr_number") < f"SR{size:09d}"))
+        plan = _plan(merged)
+        assert plan.count("FileScan parquet") == 2 and plan.count("Exchange hashpartitioning") == 1
+        assert merged.where("extract_id = 1").count() == size and merged.count() == 250_000
