@@ -161,7 +161,8 @@ def fit(spark: SparkSession, documents: DataFrame, pieces: list[str], sample_doc
     rows = (rows if usable is None else rows.where(usable)).select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return LanguageModel(PieceTable(pieces), [], np.zeros((1, 0)))
+        table = PieceTable(pieces)
+        return LanguageModel(table, [], np.zeros((len(table.pieces) + 1, 0)))
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_documents / n))])
     words = F.explode(F.split(F.lower("text"), "[^\\p{L}]+"))
