@@ -88,8 +88,12 @@ def run_on_arrivals(
     apply: Callable[[int, dt.datetime | None, str], None],
     applied: Callable[[], set[int]],
     max_files_per_trigger: int | None = None,
+    in_order: bool = True,
 ) -> None:
-    """Apply every announced extract not yet applied, in ascending id, and stop when caught up."""
+    """Apply every announced extract not yet applied, in ascending id, and stop when caught up.
+
+    With ``in_order`` an extract that arrives after a later one is an error; otherwise it is applied then.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per announced extract: a bounded list of manifests, not data rows.
@@ -100,7 +104,7 @@ def run_on_arrivals(
             done = applied()
             if extract_id in done:
                 continue  # a replayed manifest: this extract is already applied
-            if done and extract_id < max(done):
+            if in_order and done and extract_id < max(done):
                 raise ValueError(f"extract {extract_id} arrived after extract {max(done)}; extracts must apply in order")
             apply(extract_id, extracted_at, path)
 
@@ -194,7 +198,7 @@ def current_state_on_arrival(
         state = store.read("state")
         store.write("state", upsert_newest(state, arrived), store.new_version(f"extract-{extract_id}"))
 
-    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: applied_extracts(store, "state"), max_files_per_trigger)
+    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: applied_extracts(store, "state"), max_files_per_trigger, in_order=False)
     return store.read("state").select("sr_number", "extract_id", *[c for c in REQUEST_COLUMNS if c != "sr_number"])
 
 
