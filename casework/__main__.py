@@ -1,12 +1,13 @@
 """Run one job from the command line.
 
     python -m casework list
-    python -m casework <job> <data folder> [--out <new folder>] [--show N]
+    python -m casework <job> <data folder> [--out <new folder>] [--show N] [--store <folder>]
 
 The data folder holds the tables as ``<name>.parquet``.  Without ``--out``
 the first rows are printed; with it the result is written there as Parquet
 (the folder must not exist yet).  Jobs that store tables use the session's
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``; weekly and scheduled runs with ``--store`` keep them in
+that folder, where the next run goes on from them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data", nargs="?", help="folder holding the tables")
     parser.add_argument("--out", help="new folder to write the result to, as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--store", help="folder of lasting tables, for runs that continue an earlier one")
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -41,11 +43,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.data:
         parser.error(f"unknown job {args.job!r} or missing data folder; try 'list'")
+    if args.store and "store" not in inspect.signature(found[args.job]).parameters:
+        parser.error(f"{args.job} keeps no lasting tables")
 
     from casework.session import local_session
 
     spark = local_session(app=f"casework-{args.job}")
-    df = found[args.job](spark, args.data)
+    df = found[args.job](spark, args.data, **({"store": args.store} if args.store else {}))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

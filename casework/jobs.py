@@ -19,7 +19,7 @@ from casework.operators import cleaning, clusters, dedup, dimensions, history, l
 from casework.plans import refresh, scheduled
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
-from casework.schemas import REQUEST_COLUMNS
+from casework.schemas import FACT_SCHEMA, REQUEST_COLUMNS
 from casework.session import run_folder, work_root
 from casework.sources import api_replay, tables
 from casework.streaming import extracts
@@ -31,8 +31,14 @@ RETENTION_AS_OF = dt.date(2026, 1, 11)
 SINCE = dt.datetime(2025, 3, 1)
 
 
-def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, run_folder(spark, label))
+def _store(spark: SparkSession, label: str, folder: str | None = None) -> TableStore:
+    """The lasting tables in ``folder``, or a new store for this run alone."""
+    return TableStore(spark, folder or run_folder(spark, label))
+
+
+def _earlier_fact(spark: SparkSession, root: str, store: TableStore) -> DataFrame | None:
+    """The data folder's fact for a store without one; None lets the run go on from the store's own."""
+    return None if store.current_version("fact") else tables.earlier_fact(spark, root)
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -138,21 +144,26 @@ def refresh_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- runs --------------------------------------------------------------------------
-def weekly_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly run: backup, dimensions, staged and recent tables, then the merged fact made current."""
-    store = _store(spark, "weekly-refresh")
+def weekly_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The weekly run: backup, dimensions, staged and recent tables and the merged fact, made current together.
+
+    ``store`` is the folder of lasting tables: the next run there goes on from this one's fact.
+    """
+    kept = _store(spark, "weekly-refresh", store)
     return refresh.weekly_refresh(
-        spark, store,
+        spark, kept,
         tables.requests(spark, root), tables.categories(spark, root),
         tables.area_names(spark, root), tables.area_population(spark, root),
-        EXTRACT_AS_OF, history=tables.fact_history(spark, root),
+        EXTRACT_AS_OF, history=_earlier_fact(spark, root, kept),
     ).fact
 
 
 def snapshot_backup(spark: SparkSession, root: str) -> DataFrame:
-    """Copy of the current fact as the backup table."""
-    store = _store(spark, "snapshot-backup")
-    return store.write("fact_backup", tables.fact_history(spark, root), store.new_version("backup"))
+    """Copy of the current fact as the backup table; before the first run there is no fact, no backup and no row."""
+    store, fact = _store(spark, "snapshot-backup"), tables.earlier_fact(spark, root)
+    if fact is None:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    return store.write("fact_backup", fact, store.new_version("backup"))
 
 
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
@@ -357,14 +368,18 @@ SCHEDULE = scheduled.weekly_schedule(dt.datetime(2025, 3, 2, 19), dt.datetime(20
 EXTRACT_TIME = dt.datetime(2025, 11, 30, 19)
 
 
-def scheduled_run(spark: SparkSession, root: str) -> DataFrame:
-    """The scheduled run from the API to the refreshed fact, one run for all due times."""
-    store = _store(spark, "scheduled-run")
-    return scheduled.scheduled_run(
-        spark, store, tables.api_pages(spark, root), tables.categories(spark, root),
+def scheduled_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The scheduled run from the API to the refreshed fact, one run for all due times.
+
+    ``store`` is the folder of lasting tables; where no time is due since its last run, its fact stays as it is.
+    """
+    kept = _store(spark, "scheduled-run", store)
+    done = scheduled.scheduled_run(
+        spark, kept, tables.api_pages(spark, root), tables.categories(spark, root),
         tables.area_names(spark, root), tables.area_population(spark, root),
-        EXTRACT_AS_OF, history=tables.fact_history(spark, root), schedule=SCHEDULE, now=EXTRACT_TIME,
-    ).fact
+        EXTRACT_AS_OF, history=_earlier_fact(spark, root, kept), schedule=SCHEDULE, now=EXTRACT_TIME,
+    )
+    return done.fact if done else kept.read("fact")
 
 
 def latest_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Order of a weekly run: back up the current fact, stage the extract, collapse
 and age it into the recent batch, build the calendar and area dimensions,
-then write the merged fact as a new version and make it current.  Every
+then make them current together with the fact, which the batch extends.  Every
 intermediate table is written once and read back, so no plan is recomputed
 and lineage stays short.
 """
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from casework.operators.cleaning import stage_requests
 from casework.operators.dedup import collapse_repeats
 from casework.operators.dimensions import area_dimension, calendar_dimension
-from casework.operators.history import replace_from_cutoff
 from casework.operators.lifecycle import with_lifecycle
-from casework.plans.store import TableStore
+from casework.plans.store import Part, TableStore, merged
 from casework.rules import CALENDAR_DAY, ELAPSED, Rules
 from casework.functions.text import title_case_letters_sql
 from casework.schemas import FACT_COLUMNS, REQUEST_SCHEMA
@@ -60,34 +59,38 @@ def weekly_refresh(
     """
     version = store.new_version(f"asof{as_of}")
     requests = conform_requests(requests)
-    backup_from_store = history is None and use_stored_history and store.current_version("fact") is not None
-    if backup_from_store:
-        # The stored fact's versions are immutable, so its backup is a link, not a copy.
-        history = store.read("fact")
-    elif history is not None:
+    before = store.parts("fact") if history is None and use_stored_history else []
+    if history is not None:
         # An outside table may change later: copy it first; the copy is the history this run reads.
-        history = store.write("fact_backup", history.select(*FACT_COLUMNS), version, publish=False)
+        store.write("fact_backup", history.select(*FACT_COLUMNS), version, publish=False)
+        before = [store.part("fact_backup", version)]
 
-    # Every table is written first and switched only at the end, so a run that
-    # stops part-way leaves the previous fact, dimensions and backup current.
     staged = store.write("staged", stage_requests(requests, categories, rules), version, publish=False)
-    recent = store.write(
-        "recent", with_lifecycle(collapse_repeats(staged, rules), as_of), version,
-        sort_by=["created_date"], publish=False,
-    )
-    fact = store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"], publish=False)
-    store.write("calendar", calendar_dimension(spark, requests, history, rules, fact=fact), version, publish=False)
+    after, batch = add_batch(store, before, with_lifecycle(collapse_repeats(staged, rules), as_of), version)
+    calendar = calendar_dimension(spark, requests, store.read_parts(before), rules, fact=store.read_parts(after))
+    store.write("calendar", calendar, version, publish=False)
     store.write("area_dimension", area_dimension(area_names, area_population, rules), version, publish=False)
 
-    if backup_from_store:
-        store.link("fact_backup", "fact")
-    elif history is not None:
-        store.publish("fact_backup", version)
-    for name in ("staged", "recent", "calendar", "area_dimension", "fact"):
-        store.publish(name, version)
+    # All tables switch together, so a run that stops part-way leaves the previous fact, dimensions and backup.
+    tables = {name: [store.part(name, version)] for name in ("staged", "calendar", "area_dimension")}
+    if before:
+        tables["fact_backup"] = before
+    store.publish(version, tables | {"recent": [batch], "fact": after})
     return RefreshResult(fact=store.read("fact"), version=version)
 
 
+def add_batch(
+    store: TableStore, before: list[Part], recent: DataFrame, version: str, extract: int | None = None
+) -> tuple[list[Part], Part]:
+    """Write a batch and replace history from its first date: the fact's parts after it, and the batch's own.
+
+    Only the batch is written; ``publish`` makes the parts current.
+    """
+    rows = store.write("fact", recent.select(*FACT_COLUMNS), version, sort_by=["created_date"], publish=False)
+    batch = store.part("fact", version, rows.agg(F.min("created_date")).first()[0], extract)
+    return merged(before, batch), batch
+
+
 def initial_load(
     spark: SparkSession,
     store: TableStore,

@@ -52,7 +52,6 @@ def extract_to_landing(
     extract = store.write("extract", records.select(*REQUEST_COLUMNS), version)
     path = store.version_path("landing_requests", version)
     landing.write_csv(extract, path)
-    store.publish("landing_requests", version)
     return extract, failures, path
 
 
@@ -90,9 +89,13 @@ def scheduled_run(
             return None
     version = store.new_version(f"extract{as_of}")
     _, _, path = extract_to_landing(spark, store, api_pages, version)
-    loaded = store.write("requests", landing.load_requests(spark, path), version)
+    landed = {"requests": path}
+    for name, table in (("areas", area_names), ("categories", categories)):
+        landed[name] = store.version_path(f"landing_{name}", version)
+        landing.write_csv(table, landed[name])
+    loaded = landing.load_landing_tables(spark, store, landed, version)
     result = weekly_refresh(
-        spark, store, loaded, categories, area_names, area_population, as_of, history=history, rules=rules
+        spark, store, loaded["requests"], loaded["categories"], loaded["areas"], area_population, as_of, history=history, rules=rules
     )
     if due:
         previous = store.read("runs")

@@ -1,36 +1,64 @@
-"""Versioned table storage under one root folder.
+"""Versioned tables under one root folder, switched together.
 
-A table that a run both reads and replaces (the fact) is never overwritten in
-place: each run writes a new version folder, and only after that write has
-finished does an empty commit marker name it current.  A run that stops part-way
-therefore leaves the previous version current and readable, and a rerun simply
-writes the version again.  Tables that are only replaced (dimensions, staged,
-recent, backup) are also written as versions and switched the same way, so a
-reader never sees a half-written table.
+Every table is written as a new version in its own folder. A run then makes all
+its tables current at once with one marker, which names the folders of every
+table. The marker is written under a temporary name and renamed, so a run that
+stops at any point leaves the previous tables current and readable.
+
+The fact is kept as a list of parts: each batch hides the rows that earlier
+parts hold from its first date on. A refresh thus writes its batch alone, the
+older history stays where it is, and a backup is the list of the parts before.
+Versions are never changed or removed.
 
 Paths go through Hadoop's FileSystem API, so the root may be any file system
-the cluster can reach (HDFS, object stores, local disk in tests).
+the cluster can reach (HDFS, local disk in tests). The rename must be atomic there.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import re
 import uuid
+from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION_NAME = re.compile(r"^[A-Za-z0-9_.=-]+$")
 
 
+@dataclass(frozen=True)
+class Part:
+    """A folder of a table's rows; those of earlier parts are hidden from the ISO date ``first`` on."""
+
+    path: str
+    first: str | None = None
+    extract: int | None = None
+
+
+def merged(parts: list[Part], batch: Part) -> list[Part]:
+    """The parts once ``batch`` replaces earlier rows from its first date on.
+
+    The batch of an extract goes before those of later extracts, so extracts may come in any order.
+    A batch without a first date is empty and changes nothing. Parts hidden whole are left out.
+    """
+    if parts and batch.first is None:
+        return parts
+    later = [i for i, p in enumerate(parts) if None not in (p.extract, batch.extract) and p.extract > batch.extract]
+    at = later[0] if later else len(parts)
+    out = [*parts[:at], batch, *parts[at:]]
+    return [p for i, p in enumerate(out) if p.first is None or all(q.first is None or q.first > p.first for q in out[i + 1 :])]
+
+
 class TableStore:
     """Named tables with atomic version switching."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
@@ -40,125 +68,96 @@ class TableStore:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{stamp}-{uuid.uuid4().hex[:8]}-{tag}"
 
-    # --- paths -----------------------------------------------------------
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def version_path(self, name: str, version: str) -> str:
         if not _VERSION_NAME.match(version):
             raise ValueError(f"bad version name {version!r}")
-        return f"{self._table_dir(name)}/v={version}"
-
-    def _commits_dir(self, name: str) -> str:
-        return f"{self._table_dir(name)}/_commits"
-
-    # --- commit log ------------------------------------------------------
-    def _commits(self, name: str) -> list[tuple[int, str]]:
-        d = self._Path(self._commits_dir(name))
-        if not self._fs.exists(d):
-            return []
-        out = []
-        for status in self._fs.listStatus(d):
-            fname = status.getPath().getName()
-            seq, _, version = fname.partition(".")
-            if seq.isdigit() and version:
-                out.append((int(seq), version))
-        return sorted(out)
-
-    def commits(self, name: str) -> list[tuple[int, str]]:
-        """(sequence, version) of every commit of ``name``, oldest first."""
-        return self._commits(name)
-
-    def current_version(self, name: str) -> str | None:
-        """The version named by the newest commit marker, or None before the first commit."""
-        commits = self._commits(name)
-        return commits[-1][1] if commits else None
-
-    def current_path(self, name: str) -> str | None:
-        commits = self._commits(name)
-        if not commits:
-            return None
-        seq, version = commits[-1]
-        target = self._read_marker(name, seq, version)
-        return target or self.version_path(name, version)
-
-    def _marker(self, name: str, seq: int, version: str):
-        return self._Path(f"{self._commits_dir(name)}/{seq:012d}.{version}")
-
-    def _read_marker(self, name: str, seq: int, version: str) -> str | None:
-        """A marker is empty for the table's own version folder, or names another immutable folder."""
-        p = self._marker(name, seq, version)
-        if self._fs.getFileStatus(p).getLen() == 0:
-            return None
-        jvm = self.spark.sparkContext._jvm
-        stream = self._fs.open(p)
+        return f"{self.root}/{name}/v={version}"
+
+    # --- what is current ---------------------------------------------------
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_runs/{number:012d}"
+
+    def _newest(self) -> tuple[int, dict]:
+        """Number and content of the newest marker; 0 and nothing before the first."""
+        folder = self._Path(f"{self.root}/_runs")
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        number = max((int(n) for n in names if n.isdigit()), default=0)
+        if not number:
+            return 0, {}
+        stream = self._fs.open(self._Path(self._marker(number)))
         try:
-            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            return number, json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
-        return line.strip() if line else None
 
-    def _set_current(self, name: str, version: str, target: str | None = None) -> None:
-        """Append a commit marker ``<seq>.<version>``; markers are never rewritten or removed.
+    def _entry(self, name: str) -> dict:
+        return self._newest()[1].get(name, {})
 
-        Creating one small file is the only step, so readers see either the old
-        or the new version, never a missing pointer.
-        """
-        commits = self._commits(name)
-        seq = commits[-1][0] + 1 if commits else 1
-        marker = self._marker(name, seq, version)
-        if target is None:
-            if not self._fs.createNewFile(marker):
-                raise IOError(f"concurrent commit on {name}: marker {seq} exists")
-            return
-        out = self._fs.create(marker, False)
+    def current_version(self, name: str) -> str | None:
+        return self._entry(name).get("version")
+
+    def parts(self, name: str) -> list[Part]:
+        """The parts of the current version, oldest first; none before the first version."""
+        return [Part(**p) for p in self._entry(name).get("parts", [])]
+
+    def applied_extracts(self, name: str) -> set[int]:
+        """Ids of the extracts that table ``name`` includes."""
+        return set(self._entry(name).get("extracts", []))
+
+    def publish(self, version: str, tables: dict[str, list[Part]], extract: int | None = None) -> None:
+        """Make the given parts current for all ``tables`` at once, and record the extract they now include."""
+        number, current = self._newest()
+        for name, parts in tables.items():
+            applied = set(current.get(name, {}).get("extracts", []))
+            current[name] = {
+                "version": version,
+                "parts": [asdict(p) for p in parts],
+                "extracts": sorted(applied if extract is None else applied | {extract}),
+            }
+        draft, marker = self._Path(f"{self.root}/_runs/_{version}-{uuid.uuid4().hex[:8]}"), self._Path(self._marker(number + 1))
+        out = self._fs.create(draft, False)
         try:
-            out.write(bytearray((target + "\n").encode("utf-8")))
+            out.write(bytearray(json.dumps(current).encode()))
         finally:
             out.close()
+        if self._fs.exists(marker) or not self._fs.rename(draft, marker):
+            raise IOError(f"another run switched its tables while {version} did")
 
-    def link(self, name: str, source: str) -> str | None:
-        """Make ``name`` point at the current version of table ``source`` without copying.
-
-        Versions are never changed after their commit, so the link stays valid
-        while ``source`` moves on to newer versions.  Returns the linked folder.
-        """
-        path = self.current_path(source)
-        if path is None:
-            return None
-        self._set_current(name, f"link-{self.current_version(source)}", target=path)
-        return path
+    # --- reads and writes -----------------------------------------------
+    def part(self, name: str, version: str, first: _dt.date | None = None, extract: int | None = None) -> Part:
+        """A written, complete version as a part."""
+        path = self.version_path(name, version)
+        if not self._fs.exists(self._Path(f"{path}/_SUCCESS")):
+            raise ValueError(f"version {version} of {name} is not complete")
+        return Part(path, first.isoformat() if first else None, extract)
 
-    def is_complete(self, name: str, version: str) -> bool:
-        return bool(self._fs.exists(self._Path(self.version_path(name, version) + "/_SUCCESS")))
+    def read_parts(self, parts: list[Part]) -> DataFrame | None:
+        """The rows of all parts that no later part hides; the bounds reach the Parquet scans."""
+        frames, bound = [], None
+        for part in reversed(parts):
+            rows = self.spark.read.parquet(part.path)
+            frames.append(rows if bound is None else rows.where(F.col("created_date") < F.lit(_dt.date.fromisoformat(bound))))
+            bound = min(filter(None, (bound, part.first)), default=None)
+        return reduce(DataFrame.unionByName, reversed(frames)) if frames else None
 
-    # --- reads and writes -----------------------------------------------
     def read(self, name: str) -> DataFrame | None:
-        path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        return self.read_parts(self.parts(name))
 
     def write(
         self, name: str, df: DataFrame, version: str, sort_by: list[str] | None = None, publish: bool = True
     ) -> DataFrame:
         """Write ``df`` as a new version into its own, new folder (an existing folder is an error).
 
-        With ``publish`` the version becomes current at once; otherwise call
-        ``publish`` later, so several tables can switch together after all are
-        written.  Returns a DataFrame over the written files, so later steps
-        read the stored rows instead of recomputing them.
+        With ``publish`` the version becomes the whole current table at once; otherwise call
+        ``publish`` later, so several tables switch together after all are written.
+        Returns a DataFrame over the written files, so later steps read the stored rows
+        instead of recomputing them.
         """
         path = self.version_path(name, version)
-        current = self.current_version(name)
-        if current == version and self.is_complete(name, version):
+        if self.current_version(name) == version:
             raise ValueError(f"version {version} of {name} is current; write a new version instead")
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(path)
         if publish:
-            self._set_current(name, version)
+            self.publish(version, {name: [self.part(name, version)]})
         return self.spark.read.parquet(path)
-
-    def publish(self, name: str, version: str) -> None:
-        """Make an already written, complete version current."""
-        if not self.is_complete(name, version):
-            raise ValueError(f"version {version} of {name} is not complete")
-        self._set_current(name, version)

@@ -3,9 +3,10 @@
 CSV text may hold commas, doubled quotes, line breaks and leading or trailing
 blanks.  Writers quote where needed and keep blanks; readers parse quoted line
 breaks (``multiLine``), so each file is read whole by one task — a landing
-folder should therefore hold many files, one per written partition.  Columns
-always bind by header name, never by position, so a file may order its
-columns freely.
+folder should therefore hold many files, which the writer keeps to a bounded
+number of rows.  Columns bind by header name, never by position.  Each folder may
+order its columns freely; a file whose order differs from the others in its folder
+fails the load instead of filling wrong columns.
 """
 
 from __future__ import annotations
@@ -40,13 +41,17 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "mode": "PERMISSIVE",
+    "enforceSchema": "false",  # checks every file's header
 }
 
+#: Rows in one landed file, which one task reads.
+FILE_ROWS = 500_000
+
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write a header CSV dataset (one file per partition) into a new folder."""
+    """Write a header CSV dataset into a new folder, in files of at most FILE_ROWS rows."""
     out = df.select(*columns) if columns else df
-    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

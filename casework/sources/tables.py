@@ -6,6 +6,7 @@ lazy DataFrames, so column pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,16 @@ def fact_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fact_history").select(*FACT_COLUMNS)
 
 
+def earlier_fact(spark: SparkSession, root: str) -> DataFrame | None:
+    """The fact of earlier runs, or None where there is none yet."""
+    try:
+        return fact_history(spark, root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def api_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "api_pages")
 

@@ -9,19 +9,17 @@ manifest folder, run with ``trigger(availableNow=True)``, hands new manifests
 to ``foreachBatch``, which applies the announced extracts in ascending id.
 
 Exactly-once: Spark's checkpoint records which manifests each micro-batch
-held, and the job's own progress (which extract ids are applied) is the
-commit log of the target table — every result is written as a version named
-by its extract id and made current only when complete.  A batch replayed after
-a failure skips extracts that are already applied, so no extract is applied
-twice, and the result does not depend on how manifests are grouped into
-micro-batches.
+held, and the target table records which extracts it includes, in the same step
+that makes a new version current.  A batch replayed after a failure skips
+extracts that are already applied, so no extract is applied twice.  Results
+depend neither on how manifests are grouped into micro-batches nor on the order
+in which extracts arrive: a late one takes the place its id gives it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casework.functions import wall_clock_micros
-from casework.operators.history import replace_from_cutoff
-from casework.plans.refresh import recent_batch
+from casework.plans.refresh import add_batch, recent_batch
 from casework.plans.store import TableStore
 from casework.rules import ELAPSED, Rules
 from casework.schemas import REQUEST_COLUMNS, UPDATE_SCHEMA
-from casework.session import work_root
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -44,8 +40,6 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
-_APPLIED = re.compile(r"(?:^|-)extract-(\d+)$")
-
 
 def land_extract(
     spark: SparkSession, rows: DataFrame, data_root: str, manifest_root: str, extract_id: int, extracted_at
@@ -67,16 +61,6 @@ def manifest_stream(spark: SparkSession, manifest_root: str, max_files_per_trigg
     return reader.json(manifest_root)
 
 
-def applied_extracts(store: TableStore, table: str) -> set[int]:
-    """Extract ids already applied to ``table``: those named by its commit log."""
-    out = set()
-    for _, version in store.commits(table):
-        m = _APPLIED.search(version)
-        if m:
-            out.add(int(m.group(1)))
-    return out
-
-
 def _read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(UPDATE_SCHEMA).parquet(path)
 
@@ -88,12 +72,8 @@ def run_on_arrivals(
     apply: Callable[[int, dt.datetime | None, str], None],
     applied: Callable[[], set[int]],
     max_files_per_trigger: int | None = None,
-    in_order: bool = True,
 ) -> None:
-    """Apply every announced extract not yet applied, in ascending id, and stop when caught up.
-
-    With ``in_order`` an extract that arrives after a later one is an error; otherwise it is applied then.
-    """
+    """Apply every announced extract not yet applied, in ascending id within a micro-batch, and stop when caught up."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per announced extract: a bounded list of manifests, not data rows.
@@ -101,12 +81,8 @@ def run_on_arrivals(
             {(r["extract_id"], r["extracted_at"], r["path"]) for r in batch.collect()}, key=lambda m: m[0]
         )
         for extract_id, extracted_at, path in manifests:
-            done = applied()
-            if extract_id in done:
-                continue  # a replayed manifest: this extract is already applied
-            if in_order and done and extract_id < max(done):
-                raise ValueError(f"extract {extract_id} arrived after extract {max(done)}; extracts must apply in order")
-            apply(extract_id, extracted_at, path)
+            if extract_id not in applied():  # else a replayed manifest
+                apply(extract_id, extracted_at, path)
 
     query = (
         manifest_stream(spark, manifest_root, max_files_per_trigger)
@@ -138,11 +114,11 @@ def refresh_on_arrival(
         if extracted_at is None:
             raise ValueError(f"manifest of extract {extract_id} has no extraction time")
         version = store.new_version(f"extract-{extract_id}")
-        recent = store.write("recent", recent_batch(rows, categories, extracted_at.date(), rules), version)
-        history = store.read("fact")
-        store.write("fact", replace_from_cutoff(history, recent), version, sort_by=["created_date"])
+        recent = recent_batch(rows, categories, extracted_at.date(), rules)
+        after, batch = add_batch(store, store.parts("fact"), recent, version, extract_id)
+        store.publish(version, {"recent": [batch], "fact": after}, extract_id)
 
-    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: applied_extracts(store, "fact"), max_files_per_trigger)
+    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: store.applied_extracts("fact"), max_files_per_trigger)
     return store.read("fact")
 
 
@@ -191,14 +167,15 @@ def current_state_on_arrival(
     """Upsert arriving extracts into a state table keyed by request id; ``seed`` is extract 0."""
     if store.current_version("state") is None and seed is not None:
         seeded = seed.select(F.lit(0).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
-        store.write("state", newest_versions(seeded), store.new_version("extract-0"))
+        store.write("state", newest_versions(seeded), store.new_version("seed"))
 
     def apply(extract_id: int, extracted_at, path: str) -> None:
         arrived = _read_extract(spark, path).select(F.lit(extract_id).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
-        state = store.read("state")
-        store.write("state", upsert_newest(state, arrived), store.new_version(f"extract-{extract_id}"))
+        version = store.new_version(f"extract-{extract_id}")
+        store.write("state", upsert_newest(store.read("state"), arrived), version, publish=False)
+        store.publish(version, {"state": [store.part("state", version)]}, extract_id)
 
-    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: applied_extracts(store, "state"), max_files_per_trigger, in_order=False)
+    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: store.applied_extracts("state"), max_files_per_trigger)
     return store.read("state").select("sr_number", "extract_id", *[c for c in REQUEST_COLUMNS if c != "sr_number"])
 
 
@@ -211,46 +188,39 @@ def backlog_on_arrival(
     seen_seed: DataFrame,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Per arriving extract: rows, open and completed requests, and ids never seen before.
+    """Per arriving extract: rows, open and completed requests, and ids in neither ``seen_seed`` nor an earlier extract.
 
-    The seen ids are state kept as a stored table (seeded from ``seen_seed``)
-    and grown by each extract; the per-extract rows are appended as versions
-    of the ``backlog`` table.
+    The seen ids are state, kept with the extract that held them: each extract adds its own ids and rewrites none.
+    An id counts as new in the earliest extract that holds it, whenever that one arrives.
     """
     if store.current_version("seen") is None:
-        store.write("seen", seen_seed.select("sr_number").distinct(), store.new_version("extract-0"))
-
-    work_root(spark)
+        seed = seen_seed.select("sr_number", F.lit(None).cast("long").alias("extract_id")).distinct()
+        store.write("seen", seed, store.new_version("seed"))
 
     def apply(extract_id: int, extracted_at, path: str) -> None:
-        rows = _read_extract(spark, path)
-        seen = store.read("seen")
-        ids = rows.select("sr_number").distinct().checkpoint()
-        new_ids = ids.join(seen, "sr_number", "left_anti").withColumn("_new", F.lit(True))
-        counted = rows.join(new_ids, "sr_number", "left").agg(
+        rows, this = _read_extract(spark, path), F.lit(extract_id).cast("long").alias("extract_id")
+        version = store.new_version(f"extract-{extract_id}")
+        counted = rows.agg(
             F.max("extracted_at").alias("extracted_at"),
             F.count(F.lit(1)).alias("extract_rows"),
             F.countDistinct(F.when(F.col("status") == "Open", F.col("sr_number"))).alias("open_requests"),
             F.countDistinct(F.when(F.col("status") == "Completed", F.col("sr_number"))).alias("completed_requests"),
-            F.countDistinct(F.when(F.col("_new"), F.col("sr_number"))).alias("new_requests"),
-        ).select(F.lit(extract_id).cast("long").alias("extract_id"), "*")
-        previous = store.read("backlog")
-        if previous is not None:
-            previous = previous.where(F.col("extract_id") < extract_id)  # drop a half-applied earlier attempt
-        table = counted if previous is None else previous.unionByName(counted)
-        version = store.new_version(f"extract-{extract_id}")
-        store.write("backlog", table, version)
-        store.write("seen", seen.unionByName(new_ids.select("sr_number")), version)
-
-    def applied() -> set[int]:
-        return applied_extracts(store, "backlog") & applied_extracts(store, "seen")
-
-    run_on_arrivals(spark, manifest_root, checkpoint, apply, applied, max_files_per_trigger)
-    out = store.read("backlog")
-    if out is None:
+        ).select(this, "*")
+        store.write("backlog", counted, version, publish=False)
+        store.write("seen", rows.select("sr_number", this).distinct(), version, publish=False)
+        grown = {name: [*store.parts(name), store.part(name, version)] for name in ("backlog", "seen")}
+        store.publish(version, grown, extract_id)
+
+    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: store.applied_extracts("backlog"), max_files_per_trigger)
+    counts = store.read("backlog")
+    if counts is None:
         schema = "extract_id bigint, extracted_at timestamp_ntz, extract_rows bigint, open_requests bigint, completed_requests bigint, new_requests bigint"
         return spark.createDataFrame([], schema)
-    return out
+    first = store.read("seen").where("sr_number IS NOT NULL").groupBy("sr_number").agg(
+        F.min("extract_id").alias("extract_id"), F.bool_or(F.col("extract_id").isNull()).alias("seeded")
+    )
+    new = first.where("NOT seeded").groupBy("extract_id").agg(F.count(F.lit(1)).alias("new_requests"))
+    return counts.join(new, "extract_id", "left").fillna(0, ["new_requests"])
 
 
 # --- the newest waiting extract -----------------------------------------------------

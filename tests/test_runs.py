@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from casework.operators.history import replace_from_cutoff
 from casework.plans import refresh
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY
@@ -39,13 +40,13 @@ def test_first_run_then_rerun(spark, scratch):
     assert store.read("area_dimension").count() == 1  # inner join: only area 1 is in both files
     second = refresh.weekly_refresh(spark, store, requests_df(spark), categories_df(spark), names, pop, AS_OF)
     assert _rows(second.fact) == _rows(first.fact)
-    assert store.current_path("fact_backup") == store.version_path("fact", first.version)  # linked, not copied
+    backup = store.parts("fact_backup")
+    assert [p.path for p in backup] == [store.version_path("fact", first.version)]  # named, not copied
     assert _rows(store.read("fact_backup")) == _rows(first.fact)
-    backup_path = store.current_path("fact_backup")
     third = refresh.weekly_refresh(spark, store, requests_df(spark).limit(5), categories_df(spark), names, pop, AS_OF)
     assert _rows(third.fact) != _rows(first.fact)
     # The earlier backup still reads the fact it was taken from, although the fact has moved on twice.
-    assert _rows(spark.read.parquet(backup_path)) == _rows(first.fact)
+    assert _rows(store.read_parts(backup)) == _rows(first.fact)
     assert _rows(store.read("fact_backup")) == _rows(second.fact)
 
 
@@ -72,6 +73,57 @@ def test_failed_run_leaves_previous_fact_current(spark, scratch, monkeypatch):
     assert {t: store.current_version(t) for t in dims_before} == dims_before
 
 
+@pytest.mark.parametrize("step", ["publish", "rename"])
+def test_run_stopped_at_the_switch_leaves_all_tables(spark, scratch, monkeypatch, step):
+    store = TableStore(spark, os.path.join(scratch, "t"))
+    names, pop = _areas(spark)
+    refresh.weekly_refresh(spark, store, requests_df(spark), categories_df(spark), names, pop, AS_OF, history=history_df(spark))
+    tables = ("fact", "fact_backup", "calendar", "area_dimension", "staged", "recent")
+    before = {t: _rows(store.read(t)) for t in tables}
+
+    def stop(*_):
+        raise RuntimeError("stopped")  # made-up failure for the test
+
+    if step == "publish":
+        monkeypatch.setattr(TableStore, "publish", stop)
+    else:  # a draft of the marker is left behind, its rename never comes
+        with open(os.path.join(store.root, "_runs", "_draft"), "w") as draft:
+            draft.write("{")
+        monkeypatch.setattr(TableStore, "_marker", lambda self, number, real=TableStore._marker: real(self, number) if number == 1 else stop())
+    with pytest.raises(RuntimeError):
+        refresh.weekly_refresh(spark, store, requests_df(spark).limit(3), categories_df(spark), names, pop, AS_OF)
+    monkeypatch.undo()
+    assert {t: _rows(TableStore(spark, store.root).read(t)) for t in tables} == before
+
+
+def test_refresh_writes_its_batch_alone(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "t"))
+    names, pop = _areas(spark)
+    first = refresh.weekly_refresh(spark, store, requests_df(spark), categories_df(spark), names, pop, AS_OF, history=history_df(spark))
+    late = requests_df(spark).where(F.col("created_date") >= F.lit("2025-03-05").cast("timestamp_ntz"))
+    second = refresh.weekly_refresh(spark, store, late, categories_df(spark), names, pop, AS_OF)
+    batch = spark.read.parquet(store.version_path("fact", second.version))
+    assert _rows(batch) == _rows(store.read("recent"))
+    assert _rows(second.fact) == _rows(replace_from_cutoff(store.read("fact_backup"), batch))
+    assert _rows(store.read("fact_backup")) == _rows(store.read_parts(store.parts("fact_backup")))
+    assert {p.path for p in store.parts("fact_backup")} >= {store.version_path("fact", first.version)}
+
+
+def test_missing_fact_gives_no_backup(spark, scratch):
+    from casework import jobs
+
+    assert jobs.snapshot_backup(spark, scratch).count() == 0
+
+
+def test_runs_in_one_store_continue(spark, scratch, data_root):
+    from casework import jobs
+
+    data, kept = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "kept")
+    first = _rows(jobs.weekly_refresh(spark, data, store=kept))
+    assert _rows(jobs.weekly_refresh(spark, data, store=kept)) == first
+    assert _rows(TableStore(spark, kept).read("fact_backup")) == first
+
+
 def test_empty_batch_keeps_history(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, "t"))
     names, pop = _areas(spark)

@@ -53,7 +53,7 @@ def test_refresh_on_arrival_restarts_and_grouping(spark, scratch):
         _land(spark, folder, [3])  # arrives after a stop; the restart resumes from the checkpoint
         extracts.refresh_on_arrival(spark, store, manifests, f"{folder}/ckpt", categories_df(spark), max_files_per_trigger=per_trigger)
         extracts.refresh_on_arrival(spark, store, manifests, f"{folder}/ckpt", categories_df(spark))  # nothing new
-        assert sorted(extracts.applied_extracts(store, "fact")) == [1, 2, 3]
+        assert sorted(store.applied_extracts("fact")) == [1, 2, 3]
         got = sorted(map(tuple, store.read("fact").collect()), key=repr)
         assert got == _fold(spark, folder, start)
         results.append(got)
@@ -84,3 +84,16 @@ def test_backlog_counts_new_ids_once(spark, scratch):
     assert out[2]["new_requests"] == 4 and out[3]["new_requests"] == 4
     again = extracts.backlog_on_arrival(spark, store, manifests, f"{folder}/ckpt2", seed)
     assert again.count() == 3
+
+
+def test_late_extracts_take_their_place(spark, scratch):
+    folder = os.path.join(scratch, "late")
+    store = TableStore(spark, f"{folder}/tables")
+    start = _start(spark, store)
+    seed = requests_df(spark).where(F.col("sr_number") <= "T03")
+    for k in (3, 1, 2):
+        manifests = _land(spark, folder, [k])
+        extracts.refresh_on_arrival(spark, store, manifests, f"{folder}/fact", categories_df(spark))
+        counts = extracts.backlog_on_arrival(spark, store, manifests, f"{folder}/backlog", seed)
+    assert sorted(map(tuple, store.read("fact").collect()), key=repr) == _fold(spark, folder, start)
+    assert {r["extract_id"]: r["new_requests"] for r in counts.collect()} == {1: 5, 2: 4, 3: 4}
