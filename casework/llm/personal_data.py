@@ -10,6 +10,7 @@ find there is mapped back to the original text.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from functools import cache
 
@@ -18,17 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.common import map_chunks
-from casework.llm.spans import Span, digest, listed, masked, overlaps
+from casework.llm.spans import Covered, Span, digest, listed, masked
 
 KINDS = ("email", "ip", "card", "phone")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+EMAIL_NAME = string.ascii_letters + string.digits + "._%+-"
+EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 DIGIT_WORDS = {w: str(d) for d, w in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 _DIGIT = "|".join(DIGIT_WORDS)
+#: Blanks before a bracket, tried from the first one only.
+_BLANKS = r"(?:(?<!\x20)\x20+)?"
 _OPEN, _CLOSE = r"[\[({<]\x20*", r"\x20*[\])}>]"
 
 #: Letters of other scripts that look like Latin ones.
@@ -47,8 +51,8 @@ FOREIGN = re.compile("[­ɐ-
 
 _HOST = r"[A-Za-z0-9-]+"
 REWRITES = re.compile(
-    rf"(?P<at>\x20*{_OPEN}(?ai:at|@){_CLOSE}\x20*|\x20(?ai:at)\x20(?={_HOST}(?:\x20(?ai:dot)\x20|\x20*{_OPEN}(?ai:dot|\.){_CLOSE})))"
-    rf"|(?P<dot>\x20*{_OPEN}(?ai:dot|\.){_CLOSE}\x20*|(?<=[A-Za-z0-9])\x20(?ai:dot)\x20(?=[A-Za-z0-9]))"
+    rf"(?P<at>{_BLANKS}{_OPEN}(?ai:at|@){_CLOSE}\x20*|\x20(?ai:at)\x20(?={_HOST}(?:\x20(?ai:dot)\x20|\x20*{_OPEN}(?ai:dot|\.){_CLOSE})))"
+    rf"|(?P<dot>{_BLANKS}{_OPEN}(?ai:dot|\.){_CLOSE}\x20*|(?<=[A-Za-z0-9])\x20(?ai:dot)\x20(?=[A-Za-z0-9]))"
     rf"|(?P<plus>(?<![A-Za-z])(?ai:plus)\x20+(?=[0-9]|(?ai:{_DIGIT})(?![A-Za-z])))"
     rf"|(?P<digit>(?<![A-Za-z])(?ai:{_DIGIT})(?![A-Za-z]))"
 )
@@ -63,9 +67,22 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _emails(text: str) -> list[Span]:
+    """A name, an @ and a host. Names are read backwards from the @, so long unbroken strings are read once."""
+    found, at = [], 0
+    while m := EMAIL_HOST.search(text, at):
+        start = at + len(text[at : m.start()].rstrip(EMAIL_NAME))
+        if start < m.start():
+            found.append(Span("email", start, m.end()))
+            at = m.end()
+        else:
+            at = m.start() + 1
+    return found
+
+
 def detect(text: str) -> list[Span]:
     """Personal data written plainly, leftmost and non-overlapping within each kind; a match that fails its check is dropped."""
-    found = [Span("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = _emails(text)
     found += [Span("ip", *m.span()) for m in ADDRESS.finditer(text) if all(int(p) <= 255 if len(p) < 9 else not p.strip("0") for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and luhn(d):
@@ -107,10 +124,10 @@ def detect_disguised(text: str, plain: list[Span]) -> list[Span]:
         parts = [_plain_character(c) if c > "ɏ" or c == "­" else c for c in text]
         clear, places = "".join(parts), [i for i, p in enumerate(parts) for _ in p] + [len(text)]
     clear, places = rewrite(clear, places)
-    found = []
+    found, covered = [], Covered(plain)
     for kind, start, end in detect(clear):
         source = Span(kind, places[start], _end(text, places, end))
-        if not overlaps(plain, source.start, source.end):
+        if not covered(source.start, source.end):
             found.append(source)
     return found
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.common import map_chunks
-from casework.llm.spans import Span, digest, listed, overlaps
+from casework.llm.spans import Covered, Span, digest, listed
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -84,13 +84,13 @@ def known_secrets(text: str) -> list[Span]:
 
 def novel_secrets(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings in a sensitive context that no known secret covers."""
-    found = []
+    found, covered = [], Covered(known)
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         if not (LETTER.search(m[0]) and DIGIT.search(m[0])):
             continue
         before = text[max(0, start - CONTEXT_BEFORE) : start]
-        if SENSITIVE.search(before) and not overlaps(known, start, end) and novelty(m[0], before, text[end : end + CONTEXT_AFTER]) >= NOVELTY:
+        if SENSITIVE.search(before) and not covered(start, end) and novelty(m[0], before, text[end : end + CONTEXT_AFTER]) >= NOVELTY:
             found.append(Span("novel", start, end))
     return found
 

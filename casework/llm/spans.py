@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from typing import NamedTuple
 
 
@@ -23,8 +24,21 @@ def digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def overlaps(spans: list[Span], start: int, end: int) -> bool:
-    return any(s.start < end and start < s.end for s in spans)
+class Covered:
+    """Tells whether a stretch of text meets any of the given spans, also quickly where there are very many."""
+
+    def __init__(self, spans: list[Span]):
+        self._starts, self._ends = [], []
+        for s in sorted(spans, key=lambda s: s.start):
+            if self._ends and s.start <= self._ends[-1]:
+                self._ends[-1] = max(self._ends[-1], s.end)
+            else:
+                self._starts.append(s.start)
+                self._ends.append(s.end)
+
+    def __call__(self, start: int, end: int) -> bool:
+        before = bisect_left(self._starts, end)
+        return before > 0 and self._ends[before - 1] > start
 
 
 def masked(text: str, spans: list[Span]) -> str:
