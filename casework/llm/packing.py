@@ -9,6 +9,8 @@ place in the whole line, so the second pass cuts all documents independently.
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -23,18 +25,19 @@ from casework.llm.common import map_chunks, saved
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
-
-
-#: Marks that often end a word. The tokenizer never joins them with letters before them.
-CLOSING = b".,;:!?"
+#: Marks that may end a word. The tokenizer never joins them with letters before them. An apostrophe can start a contraction.
+CLOSING = string.punctuation.replace("'", "").encode()
 SEPARATOR = b"\x01"
+#: Scripts whose letters are looked up one by one, from A to the end of Latin Extended-B.
+LATIN = range(0x41, 0x250)
 
 
 class WordEncoder:
     """Token ids of texts as bytes (unsigned 32-bit, little-endian), with a bounded cache of words.
 
     Only for tokenizers that split at white space and drop it, split letters from marks, and ignore case: then a text's
-    ids are those of its words in lower case, and closing marks can be encoded apart.
+    ids are those of its words in lower case, and closing marks can be encoded apart. A word of Latin letters alone is
+    one unit to the tokenizer, so it goes straight to the tokenizer's model, in the spelling that this has for each letter.
     """
 
     def __init__(self, tokenizer: str, max_words: int = 400_000):
@@ -42,33 +45,51 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._known, self._max_words = Tokenizer.from_str(tokenizer), {}, max_words
+        self._model = self._tokenizer.model
         (self._separator,) = self._ids(SEPARATOR.decode())
+        letters = [c for c in map(chr, LATIN) if c.isalpha() and self._tokenizer.normalizer.normalize_str(c) == c]
+        self._spelling = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+        self._letters = re.compile(f"[{''.join(letters)}]+")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words that are not known yet, in one call: a mark that none of them holds tells them apart."""
-        fresh = [w for w in words.difference(self._known) if SEPARATOR not in w]
-        found = {w: self._ids(w.decode("utf-8", "replace")).tobytes() for w in words.difference(self._known, fresh)}
-        ids = self._ids(f" {SEPARATOR.decode()} ".join([w.decode("utf-8", "replace") for w in fresh]))
+    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of any words, in one call: a mark that none of them holds tells them apart."""
+        plain = [w for w in words if SEPARATOR not in w]
+        found = {w: self._ids(w.decode("utf-8", "replace")).tobytes() for w in words if SEPARATOR in w}
+        ids = self._ids(f" {SEPARATOR.decode()} ".join([w.decode("utf-8", "replace") for w in plain]))
         ends = 4 * np.append(np.flatnonzero(ids == self._separator), len(ids))
         data = ids.tobytes()
-        return found | {w: data[start:end] for w, start, end in zip(fresh, [0, *(ends[:-1] + 4).tolist()], ends.tolist())}
+        return found | {w: data[start:end] for w, start, end in zip(plain, [0, *(ends[:-1] + 4).tolist()], ends.tolist())}
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add words to the cache, and the stems and closing marks that they are made of."""
+        known, others = self._known, []
+        for word in words:
+            stem = word.rstrip(CLOSING)
+            letters = stem.decode("utf-8", "replace")
+            if not self._letters.fullmatch(letters):
+                others.append(word)
+                continue
+            ids = known.get(stem)
+            if ids is None:
+                tokens = self._model.tokenize(letters if stem.isascii() else letters.translate(self._spelling))
+                ids = known[stem] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            if stem != word:
+                closing = word[len(stem) :]
+                if closing not in known:
+                    known[closing] = self._ids(closing.decode()).tobytes()
+                known[word] = ids + known[closing]
+        if others:
+            known |= self._encode(others)
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         split = [text.lower().split() if text else [] for text in texts]
         if len(self._known) > self._max_words:
             self._known = {}
-        parts = {}
-        for word in set().union(*split).difference(self._known):
-            stem = word.rstrip(CLOSING)
-            apart = stem != word and stem.decode("utf-8", "replace").lower()[-1:].isalpha()
-            parts[word] = (stem, word[len(stem) :]) if apart else (word, b"")
-        known = self._known
-        known |= self._encode({part for pair in parts.values() for part in pair})
-        known.update((word, known[stem] + known[closing]) for word, (stem, closing) in parts.items() if closing)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._learn(set().union(*split).difference(self._known))
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
