@@ -3,7 +3,7 @@
 The source splits created time into half-open slices and gives each slice to
 one input partition, so executors page through slices side by side and no
 record passes through the driver.  Inside a slice, pages are requested in
-offset order (``page_size`` records each, ordered by request id so pages
+offset order (``page_size`` records each, ordered by one column so pages
 neither overlap nor skip); a page is retried after a timeout only, with an
 exponential pause, at most ``max_attempts`` times; any other error fails the
 task (Spark's task retry then applies).  A slice ends at its first empty page.
@@ -11,10 +11,13 @@ task (Spark's task retry then applies).  A slice ends at its first empty page.
 The HTTP client is not part of this module: the ``fetch`` option names an
 importable function ``module:function`` with the signature
 
-    fetch(slice_start, slice_end, offset, limit, columns) -> list[dict]
+    fetch(slice_start, slice_end, offset, limit, columns, order_by) -> list[dict]
 
-that raises ``TimeoutError`` on a read timeout.  Record values arrive as
-strings (or missing keys) and are parsed to the 19-column request schema.
+that raises ``TimeoutError`` on a read timeout.  Only ``columns`` are asked for:
+all 19 of the request schema, or those that the option ``columns`` lists.
+``order_by`` names the column that keeps pages stable, the request id unless the
+option says otherwise.  Record values arrive as strings (or missing keys) and are
+parsed to the types of the request schema.
 
 Usage::
 
@@ -22,6 +25,7 @@ Usage::
     df = (spark.read.format("paged_requests")
           .option("fetch", "mypkg.client:fetch_page")
           .option("start", "2025-01-01T00:00:00").option("end", "2025-12-01T00:00:00")
+          .option("columns", "sr_number,status,created_date")      # optional
           .option("slices", "64").load())
     df.where(F.col("created_date") >= "2025-03-01")   # narrows the slices (filter pushdown)
 """
@@ -31,13 +35,16 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import time
+from collections.abc import Sequence
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
-from casework.schemas import REQUEST_FIELDS, REQUEST_SCHEMA
+from casework.schemas import REQUEST_COLUMNS, REQUEST_FIELDS, REQUEST_SCHEMA
 
 DEFAULT_PAGE_SIZE = 2000
 DEFAULT_MAX_ATTEMPTS = 5
+DEFAULT_ORDER = "sr_number"
 
 
 def _parse_ts(value: str | None) -> dt.datetime | None:
@@ -68,12 +75,20 @@ def _converter(dtype_name: str):
             "timestamp_ntz": _parse_ts, "bigint": _parse_int, "double": _parse_float}[dtype_name]
 
 
-_CONVERTERS = [(name, _converter(dtype.simpleString())) for name, dtype in REQUEST_FIELDS]
+_CONVERTERS = {name: _converter(dtype.simpleString()) for name, dtype in REQUEST_FIELDS}
 
 
-def record_to_row(record: dict) -> tuple:
-    """A sparse string record as a 19-value row; absent keys and unparsable values are null."""
-    return tuple(conv(record.get(name)) for name, conv in _CONVERTERS)
+def record_to_row(record: dict, columns: Sequence[str] = REQUEST_COLUMNS) -> tuple:
+    """A sparse string record as a row of ``columns``; absent keys and unparsable values are null."""
+    return tuple(_CONVERTERS[name](record.get(name)) for name in columns)
+
+
+def chosen_columns(options: dict) -> list[str]:
+    """The columns that the option ``columns`` lists, in its order; all without it."""
+    columns = [c.strip() for c in options.get("columns", ",".join(REQUEST_COLUMNS)).split(",")]
+    if unknown := [c for c in columns if c not in _CONVERTERS]:
+        raise ValueError(f"unknown request columns: {', '.join(unknown)}")
+    return columns
 
 
 def load_fetch(path: str):
@@ -98,11 +113,11 @@ def time_slices(start: dt.datetime, end: dt.datetime, n: int) -> list[tuple[dt.d
     return [(bounds[i], bounds[i + 1]) for i in range(n) if bounds[i] < bounds[i + 1]]
 
 
-def fetch_with_retry(fetch, slice_start, slice_end, offset, limit, columns, max_attempts, pause_base=2.0):
+def fetch_with_retry(fetch, slice_start, slice_end, offset, limit, columns, order_by, max_attempts, pause_base=2.0):
     """One page; retried after a timeout only, pausing ``pause_base ** attempt`` seconds between attempts."""
     for attempt in range(1, max_attempts + 1):
         try:
-            return fetch(slice_start, slice_end, offset, limit, columns)
+            return fetch(slice_start, slice_end, offset, limit, columns, order_by)
         except TimeoutError:
             if attempt == max_attempts:
                 raise
@@ -111,15 +126,15 @@ def fetch_with_retry(fetch, slice_start, slice_end, offset, limit, columns, max_
     raise AssertionError("unreachable")
 
 
-def read_slice(fetch, slice_start, slice_end, page_size, columns, max_attempts, pause_base):
+def read_slice(fetch, slice_start, slice_end, page_size, columns, order_by, max_attempts, pause_base):
     """Every record of one slice, paging in offset order until the first empty page."""
     offset = 0
     while True:
-        page = fetch_with_retry(fetch, slice_start, slice_end, offset, page_size, columns, max_attempts, pause_base)
+        page = fetch_with_retry(fetch, slice_start, slice_end, offset, page_size, columns, order_by, max_attempts, pause_base)
         if not page:
             return
         for record in page:
-            yield record_to_row(record)
+            yield record_to_row(record, columns)
         offset += page_size
 
 
@@ -152,13 +167,13 @@ class PagedRequestReader(DataSourceReader):
         if partition.start >= partition.end:
             return
         fetch = load_fetch(self.options["fetch"])
-        columns = [name for name, _ in REQUEST_FIELDS]
         yield from read_slice(
             fetch,
             partition.start,
             partition.end,
             int(self.options.get("page_size", DEFAULT_PAGE_SIZE)),
-            columns,
+            chosen_columns(self.options),
+            self.options.get("order_by", DEFAULT_ORDER),
             int(self.options.get("max_attempts", DEFAULT_MAX_ATTEMPTS)),
             float(self.options.get("pause_base", "2.0")),
         )
@@ -172,7 +187,7 @@ class PagedRequestSource(DataSource):
         return "paged_requests"
 
     def schema(self):
-        return REQUEST_SCHEMA
+        return StructType([REQUEST_SCHEMA[name] for name in chosen_columns(self.options)])
 
     def reader(self, schema):
         return PagedRequestReader(dict(self.options))

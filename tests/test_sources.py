@@ -30,21 +30,21 @@ class FlakyFetch:
 
 def test_four_timeouts_then_success():
     fetch = FlakyFetch([TimeoutError()] * 4)
-    assert fetch_with_retry(fetch, "a", "b", 0, 10, [], 5, pause_base=0) == [{"sr_number": "X"}]
+    assert fetch_with_retry(fetch, "a", "b", 0, 10, [], "sr_number", 5, pause_base=0) == [{"sr_number": "X"}]
     assert fetch.calls == 5
 
 
 def test_five_timeouts_fail():
     fetch = FlakyFetch([TimeoutError()] * 5)
     with pytest.raises(TimeoutError):
-        fetch_with_retry(fetch, "a", "b", 0, 10, [], 5, pause_base=0)
+        fetch_with_retry(fetch, "a", "b", 0, 10, [], "sr_number", 5, pause_base=0)
     assert fetch.calls == 5
 
 
 def test_other_error_fails_at_once():
     fetch = FlakyFetch([ValueError("bad gateway")])
     with pytest.raises(ValueError):
-        fetch_with_retry(fetch, "a", "b", 0, 10, [], 5, pause_base=0)
+        fetch_with_retry(fetch, "a", "b", 0, 10, [], "sr_number", 5, pause_base=0)
     assert fetch.calls == 1
 
 
@@ -67,11 +67,11 @@ FETCH_MODULE = '''
 import json, os
 ROOT = {root!r}
 
-def fetch(slice_start, slice_end, offset, limit, columns):
-    """Serves made-up records of a slice from a JSON file, ordered by request id."""
+def fetch(slice_start, slice_end, offset, limit, columns, order_by):
+    """Serves made-up records of a slice from a JSON file."""
     name = os.path.join(ROOT, slice_start.replace(":", "-") + ".json")
     records = json.load(open(name)) if os.path.exists(name) else []
-    records = sorted(records, key=lambda r: r["sr_number"])
+    records = sorted(records, key=lambda r: r[order_by])
     return [{{k: r[k] for k in columns if k in r}} for r in records[offset:offset + limit]]
 '''
 
@@ -96,13 +96,13 @@ def test_paged_source_reads_every_record_in_parallel(spark, scratch, counts):
         fh.write(textwrap.dedent(FETCH_MODULE.format(root=scratch)))
     spark.sparkContext.addPyFile(module)
     spark.dataSource.register(PagedRequestSource)
-    df = (
+    source = (
         spark.read.format("paged_requests")
         .option("fetch", f"fake_api_{counts[1]}:fetch")
         .option("start", start.isoformat()).option("end", end.isoformat())
         .option("slices", "2").option("page_size", "2000").option("pause_base", "0")
-        .load()
     )
+    df = source.load()
     assert df.schema == REQUEST_SCHEMA
     assert df.rdd.getNumPartitions() == 2
     rows = df.collect()
@@ -110,6 +110,9 @@ def test_paged_source_reads_every_record_in_parallel(spark, scratch, counts):
     assert all((r.street_address is None) == (int(r.sr_number[-6:]) % 3 == 0) for r in rows)
     narrowed = df.where(F.col("created_date") >= dt.datetime(2025, 1, 2))
     assert narrowed.count() == counts[1]
+    few = source.option("columns", "created_date, sr_number").option("order_by", "created_date").load()
+    assert few.columns == ["created_date", "sr_number"]
+    assert sorted(map(tuple, few.collect())) == sorted((r.created_date, r.sr_number) for r in rows)
 
 
 # --- CSV landing -----------------------------------------------------------------------
