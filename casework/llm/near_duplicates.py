@@ -162,7 +162,7 @@ def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFram
     more than (|D(y)| + k (|c| - |y|)) / 2 elements of D(y), where k = (1 - t) / (1 + t) for links from similarity t.
     So any choice of as many elements of D(y) as may be missing, and one more, meets D(x): the rarest
     are indexed and joined with all of D(x). Edits of one copy alone are the rarest, so they seldom bring up a pair.
-    Sets already in one component need no further link. Sets under half like the centre meet in bands without it.
+    Sets already in one component need no further link. This holds however far x and y are from the centre.
     """
     label = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
     placed = (
@@ -170,7 +170,7 @@ def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFram
         .withColumn("group", F.coalesce("node_component", "node"))
         .withColumn("open", ~_alike(percent) & (F.col("group") != F.coalesce("centre_component", "centre")))
     )
-    busy = placed.where("open").select("centre").distinct()
+    busy = placed.groupBy("centre").agg(F.bool_or("open").alias("any_open"), F.min("group").alias("least"), F.max("group").alias("most")).where("any_open AND least < most").select("centre")
     edits = saved(
         spark,
         placed.join(busy, "centre", "left_semi").select("centre", "node", "group", "open", "smaller", F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")).distinct(),
@@ -204,8 +204,8 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame, width: int
     pairs = _centre_pairs(spark, distinct.select("node", F.explode("bands").alias("band")))
     nodes = pairs.select("node").union(pairs.select("centre")).distinct()
     sets = saved(spark, _sets_of(documents, nodes, width), "shingle-sets")
-    edits = F.when(_alike(50), F.concat(F.array_except("shingles", "centre_shingles"), F.array_except("centre_shingles", "shingles")))
-    compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either", (F.size("centre_shingles") - F.size("shingles")).alias("smaller"), edits.alias("edits")).where(_alike(50)), "compared")
+    edits = F.concat(F.array_except("shingles", "centre_shingles"), F.array_except("centre_shingles", "shingles"))
+    compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either", (F.size("centre_shingles") - F.size("shingles")).alias("smaller"), edits.alias("edits")), "compared")
     links = compared.where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     found = components(spark, links)
     more = saved(spark, _links_past_centres(spark, compared, sets, found, percent), "more-links")

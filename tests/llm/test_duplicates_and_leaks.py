@@ -47,6 +47,18 @@ def test_groups_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_links_of_texts_far_from_their_centres_are_found(spark):
+    """Texts of passages from one pool, a quarter with a near copy. The centres of the bands that two copies share are often far from both."""
+    draw, texts = random.Random(1), {}
+    for k in range(0, 1500, 2):
+        passages = [f"p{p}" for p in draw.sample(range(40), 20)]
+        texts[k] = " ".join(passages)
+        texts[k + 1] = " ".join([*passages[:18], f"own{k}", f"other{k}"] if k % 8 == 0 else [f"p{p}" for p in draw.sample(range(40), 20)])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = near_duplicates.group_near_duplicates(spark, rows, width=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == _components(texts, 1)
+
+
 def test_sketches_estimate_similarity_of_small_and_large_sets():
     draw = np.random.default_rng(3)
     for size in (10, 2000):
