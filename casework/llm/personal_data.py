@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.common import map_chunks
-from casework.llm.spans import Covered, Span, digest, listed, masked
+from casework.llm.spans import Span, Within, digest, listed, masked
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -115,7 +115,10 @@ def rewrite(text: str, places: list[int]) -> tuple[str, list[int]]:
 
 
 def detect_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Personal data that shows only once disguises are undone, as spans of the original text."""
+    """Personal data that shows only once disguises are undone, as spans of the original text.
+
+    A plain span may hold only the tail of a disguised one, so only what a plain span of its kind holds whole is left out.
+    """
     foreign = not text.isascii() and FOREIGN.search(text)
     if not foreign and not any(p.search(text) for p in DISGUISES):
         return []
@@ -124,10 +127,10 @@ def detect_disguised(text: str, plain: list[Span]) -> list[Span]:
         parts = [_plain_character(c) if c > "ɏ" or c == "­" else c for c in text]
         clear, places = "".join(parts), [i for i, p in enumerate(parts) for _ in p] + [len(text)]
     clear, places = rewrite(clear, places)
-    found, covered = [], Covered(plain)
+    found, known = [], {k: Within([s for s in plain if s.kind == k]) for k in KINDS}
     for kind, start, end in detect(clear):
         source = Span(kind, places[start], _end(text, places, end))
-        if not covered(source.start, source.end):
+        if not known[kind](source.start, source.end):
             found.append(source)
     return found
 

@@ -41,6 +41,17 @@ class Covered:
         return before > 0 and self._ends[before - 1] > start
 
 
+class Within:
+    """Tells whether one of the given spans, which do not overlap, holds a stretch of text whole."""
+
+    def __init__(self, spans: list[Span]):
+        self._spans = sorted((s.start, s.end) for s in spans)
+
+    def __call__(self, start: int, end: int) -> bool:
+        before = bisect_left(self._spans, (start + 1,))
+        return before > 0 and self._spans[before - 1][1] >= end
+
+
 def masked(text: str, spans: list[Span]) -> str:
     """``text`` with every span replaced by its kind, as in ``<EMAIL>``; overlapping spans become one."""
     out, at = [], 0
