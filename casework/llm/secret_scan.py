@@ -33,6 +33,12 @@ LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 #: What stands shortly before a secret.
 SENSITIVE = re.compile(r"(?ai:auth|bearer|credential|private|passw|passphrase|secret|token|key|signature|cookie|session|login)")
 CONTEXT_BEFORE, CONTEXT_AFTER = 64, 32
+#: Between two lines of one secret: a line break, also quoted or escaped as in source code.
+_BREAK = r"""(?:[\x20\t"'+,]{0,8}\r?\n[\x20\t"'>#*]{0,32}|\\)"""
+NEXT_LINE = re.compile(_BREAK)
+#: The short last line of a block, alone on its line.
+LAST_LINE = re.compile(_BREAK + r"""([A-Za-z0-9+/_=-]{1,15})(?![A-Za-z0-9+/_=.~-])[\x20\t"',;]{0,8}(?:\r?\n|\\|\Z)""")
+WORD = re.compile("[A-Z]?[a-z]+|[^A-Za-z0-9]+")
 
 #: Identifiers and words common in code and configuration, for the compressor to know beforehand.
 IDENTIFIERS = """
@@ -83,15 +89,26 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def novel_secrets(text: str, known: list[Span]) -> list[Span]:
-    """Incompressible strings in a sensitive context that no known secret covers."""
-    found, covered = [], Covered(known)
+    """Incompressible strings in a sensitive context that no known secret covers.
+
+    A line that follows a secret's line is in the same context, so all lines of a key block are found.
+    """
+    found, covered, last = [], Covered(known), -1
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if not (LETTER.search(m[0]) and DIGIT.search(m[0])):
+        follows = last >= 0 and NEXT_LINE.fullmatch(text, last, start)
+        if not (LETTER.search(m[0]) and (follows or DIGIT.search(m[0]))):
             continue
         before = text[max(0, start - CONTEXT_BEFORE) : start]
-        if SENSITIVE.search(before) and not covered(start, end) and novelty(m[0], before, text[end : end + CONTEXT_AFTER]) >= NOVELTY:
+        if not (follows or SENSITIVE.search(before)):
+            continue
+        if not covered(start, end):
+            if novelty(m[0], before, text[end : end + CONTEXT_AFTER]) < NOVELTY:
+                continue
             found.append(Span("novel", start, end))
+        last = end
+        if follows and (tail := LAST_LINE.match(text, end)) and (text.startswith("-----END", tail.end()) or not WORD.fullmatch(tail[1])) and not covered(*tail.span(1)):
+            found.append(Span("novel", *tail.span(1)))
     return found
 
 
