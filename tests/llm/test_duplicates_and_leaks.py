@@ -92,3 +92,21 @@ def test_leaks_with_other_values_are_found(spark):
     kept = decontamination.drop_leaks(spark, docs, bench)
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 4, 5, 6]
     assert decontamination.find_leaks(spark, docs, bench.limit(0)).count() == 0
+
+
+def test_leaks_with_small_changes_are_found(spark):
+    total = "12 + 45 - 3 * 7 + 9 - 1 = 8"
+    texts = {
+        1: ITEM.replace("and walks", "and then walks"),
+        2: ITEM.replace("Alice", "Aunt Alice").replace("12", "twelve hundred").replace("Bob", "Uncle Bob"),
+        3: ITEM.lower(),
+        4: ITEM.replace("dollars each and", "dollars and"),
+        5: f"what is {total} then",
+        6: "we ask: Name the largest planet, please",
+        7: "name the largest city and 13 + 46 - 4 * 8 + 1 - 2 = 9",
+        8: ITEM.upper(),
+    }
+    docs = spark.createDataFrame([(k, f"some words first {t} and others after") for k, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, ITEM), (2, total), (3, "Name the largest planet")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["at"] for r in decontamination.find_leaks(spark, docs, bench).collect()}
+    assert found == {(1, 1): 3, (2, 1): 3, (3, 1): 3, (4, 1): 3, (5, 2): 5, (6, 3): 5, (7, 2): 8, (8, 1): 3}
