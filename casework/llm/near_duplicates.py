@@ -219,6 +219,19 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame, width: int
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each group of near-duplicates, that of the smallest id; all columns stay."""
-    copies = group_near_duplicates(spark, documents, width, percent).where("NOT kept").select(F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """``documents`` with one row of each group of near-duplicates, that of the smallest id; all columns stay.
+
+    Rows without an id are compared like all others and come after those with one. Rows that repeat an id and text count once.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+    groups = saved(spark, group_near_duplicates(spark, documents.select(key.alias("doc_id"), "text"), width, percent), "groups")
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias("_key")).distinct()
+    repeated = groups.where("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n")).where("n > 1").select("_key")
+    if repeated.isEmpty():
+        return documents.join(copies, key == F.col("_key"), "left_anti")
+    # Rows that share one kept id are compared with each other, each under a key of its own.
+    rows = documents.join(repeated, key == F.col("_key"), "left_semi").withColumn("_row", F.xxhash64("doc_id", "text")).dropDuplicates(["_row"])
+    rows = saved(spark, rows, "repeated-rows")
+    again = group_near_duplicates(spark, rows.select(F.col("_row").alias("doc_id"), "text"), width, percent).where("NOT kept").select(F.col("doc_id").alias("_copy"))
+    once = documents.join(copies.union(repeated), key == F.col("_key"), "left_anti")
+    return once.union(rows.join(again, F.col("_row") == F.col("_copy"), "left_anti").drop("_row"))

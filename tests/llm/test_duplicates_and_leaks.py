@@ -73,6 +73,16 @@ def test_empty_documents_table_gives_no_groups(spark):
     assert near_duplicates.drop_near_duplicates(spark, rows).columns == rows.columns
 
 
+def test_one_row_of_repeated_rows_and_rows_without_id_stays(spark):
+    words = [f"w{k}" for k in range(60)]
+    text, near, other, third = " ".join(words), " ".join([*words, "end"]), " ".join(words[::-1]), " ".join(words[::7] * 3)
+    rows = [(1, text), (1, text), (1, near), (2, text), (None, near), (None, other), (None, other), (None, other + " end"), (3, third), (4, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kind string")
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(spark, docs).collect()]
+    assert sorted((k or 0) for k, _, _ in kept) == [0, 1, 3, 4]
+    assert {t for k, t, _ in kept if k == 1} <= {text, near} and {t for k, t, _ in kept if k is None} <= {other, other + " end"}
+
+
 def test_sieve_passes_every_listed_key(spark):
     keys = spark.createDataFrame([(0,), (-5,), (32767,), (32768,), (1 << 40,), (None,)], "k long")
     sieve = common.Sieve(keys, "k")
