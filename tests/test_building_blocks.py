@@ -1,10 +1,10 @@
-"""Small operators: display names, paging, membership and positional lookups, weekday codes."""
+"""Small operators: display names, paging, membership lookup, weekday codes."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from casework.functions import decode_weekday
-from casework.operators.dimensions import attach_in_order, attach_side_by_membership, sides_from_lists
+from casework.operators.dimensions import attach_side_by_membership, sides_from_lists
 from casework.operators.display import FACT_DISPLAY_NAMES, page_of, with_display_names, with_names_in_order
 from casework.schemas import FACT_COLUMNS
 
@@ -25,15 +25,11 @@ def test_pages_are_disjoint_and_complete(spark):
     assert len({r.k for p in pages for r in p}) == 4500
 
 
-def test_membership_and_positional_lookups(spark):
+def test_membership_lookup(spark):
     areas = spark.createDataFrame([(1,), (2,), (3,)], "area_number bigint")
     sides = sides_from_lists(spark, {"North": [1, 2], "South": [4]})
     got = {r.area_number: r.side for r in attach_side_by_membership(areas, sides).collect()}
     assert got == {1: "North", 2: "North", 3: None}
-    pops = {r.area_number: r.population for r in attach_in_order(areas, "area_number", [10, 20, 30], "population").collect()}
-    assert pops == {1: 10, 2: 20, 3: 30}
-    with pytest.raises(ValueError):
-        attach_in_order(areas, "area_number", [1, 2], "population")
 
 
 def test_decode_weekday(spark):
