@@ -11,11 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import decontamination, language, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, sharding, warc
+from casework.llm import (
+    collocations, decontamination, language, near_duplicates, packing, personal_data, quality_model, quality_rules, secret_scan, sharding,
+    spelling_variants, url_trust, warc,
+)
 from casework.llm.common import fold
 from casework.session import run_folder
 from casework.sources.tables import read_table
 
+#: Sites that are wanted or unwanted whatever links to them.
+URL_RULES = [
+    url_trust.UrlRule(url_trust.ALLOW, "com"),
+    url_trust.UrlRule(url_trust.BLOCK, "example.com", "/en/"),
+    url_trust.UrlRule(url_trust.ALLOW, "www.example.com", "/en/"),
+    url_trust.UrlRule(url_trust.BLOCK, "net", "/es/"),
+    url_trust.UrlRule(url_trust.BLOCK, "net", "/fr/"),
+]
+
 
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -78,3 +90,18 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents pass the quality rules, with thresholds for each language and source."""
     return quality_rules.judge_quality(spark, read_table(spark, root, "documents"))
+
+
+def collocations_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases that hold together best in each language."""
+    return collocations.mine_collocations(spark, read_table(spark, root, "documents"))
+
+
+def grouped_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every longer word with the common word that it is a variant of."""
+    return spelling_variants.group_variants(spark, read_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to use, by their address and the links between hosts."""
+    return url_trust.judge_urls(spark, read_table(spark, root, "pages"), URL_RULES)
