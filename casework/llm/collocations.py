@@ -5,9 +5,10 @@
    length, since a phrase occurs wherever a window starts with it: ROLLUP over the
    window's columns adds up the counts of ever shorter beginnings.
 2. Most windows occur once, and sending them all to the aggregation would cost
-   several times the input. So pairs of neighbouring words are counted first, by
+   several times the input. So words and pairs of neighbours are counted first, by
    hash alone. No phrase around a pair below the threshold can reach it, so a window ends at
-   such a pair. A hash shared by several pairs only lets a window grow longer; results stay exact.
+   such a pair, and none starts at a word below it. A hash shared by several pairs only lets a window grow longer;
+   results stay exact.
 3. A candidate is scored by its weakest cut into two parts, and goes if a longer
    candidate accounts for most of its occurrences.
 """
@@ -31,7 +32,7 @@ ORDER = 4
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 #: Bytes of text handled at once inside a task.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 WINDOW = [f"w{k}" for k in range(1, ORDER + 1)]
@@ -45,7 +46,7 @@ def words_and_breaks(text: bytes | None) -> list[bytes]:
 
 
 class _Chunk:
-    """Numbered words of some texts, with the language of each and the hash of each pair of neighbours."""
+    """Numbered words of some texts, with the language of each and the hashes to count them by."""
 
     def __init__(self, texts: list[bytes | None], languages: list[str]):
         split = [words_and_breaks(t) for t in texts]
@@ -61,7 +62,10 @@ class _Chunk:
         self.language = np.repeat([codes[name] for name in languages], [len(words) for words in split])
         hashes = np.array([word_hash(w) for w in self.vocabulary], np.uint64)[self.words]
         salts = np.array([word_hash(name.encode()) for name in self.languages], np.uint64)[self.language]
-        self.inside = (self.words[:-1] > 0) & (self.words[1:] > 0)
+        self.is_word = self.words > 0
+        self.inside = self.is_word[:-1] & self.is_word[1:]
+        #: Hashes of single words and of each word with the next one, both within their language.
+        self.singles = mixed(hashes + salts)
         self.pairs = mixed(hashes[:-1] * _STEP + hashes[1:] + salts[:-1])
 
 
@@ -77,10 +81,11 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
             start = end
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
-        pairs, n = np.unique(chunk.pairs[chunk.inside], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+        for hashes in (chunk.singles[chunk.is_word], chunk.pairs[chunk.inside]):
+            distinct, n = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
@@ -88,21 +93,22 @@ def _count_windows(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[
         # Column k holds the word k places on, or 0 once the window has ended.
         joined = np.append(chunk.inside & sieve.passes(chunk.pairs), np.zeros(ORDER, bool))
         padded = np.append(chunk.words, np.zeros(ORDER, np.int64))
-        size, goes_on, columns = len(chunk.words), np.ones(len(chunk.words), bool), [chunk.words]
+        # A rare word opens an empty window, which still counts among the words of its language.
+        size, goes_on = len(chunk.words), sieve.passes(chunk.singles)
+        columns = [np.where(goes_on, chunk.words, 0)]
         for k in range(1, ORDER):
             goes_on = goes_on & joined[k - 1 : k - 1 + size]
             columns.append(np.where(goes_on, padded[k : k + size], 0))
+        columns, language = [c[chunk.is_word] for c in columns], chunk.language[chunk.is_word]
         base = len(chunk.vocabulary)
-        front = (chunk.language * base + columns[0]) * base + columns[1]
+        front = (language * base + columns[0]) * base + columns[1]
         back = columns[2] * base + columns[3]
         backs, place = np.unique(back, return_inverse=True)
         front = np.unique(front, return_inverse=True)[1]
         _, at, n = np.unique(front * len(backs) + place, return_index=True, return_counts=True)
-        starts = columns[0][at] > 0  # no window starts at a break
-        at, n = at[starts], n[starts]
         words = pa.array(chunk.vocabulary, pa.binary())
         picked = [words.take(pa.array(c[at], mask=c[at] == 0)) for c in columns]
-        languages = pa.array(chunk.languages, pa.string()).take(pa.array(chunk.language[at]))
+        languages = pa.array(chunk.languages, pa.string()).take(pa.array(language[at]))
         yield pa.RecordBatch.from_arrays([languages, *picked, pa.array(n)], ["lang", *WINDOW, "n"])
 
 
@@ -112,8 +118,8 @@ def phrase_counts(spark: SparkSession, documents: DataFrame, min_count: int) ->
     The row of length 0 counts all words of a language. Rare words and phrases are left out.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary"))
-    pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    sieve = Sieve(pairs.where(F.col("n") >= min_count), "pair", bits=1 << 25)
+    hashes = texts.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    sieve = Sieve(hashes.where(F.col("n") >= min_count), "hash", bits=1 << 25)
     windows = texts.mapInArrow(lambda batches: _count_windows(batches, sieve), f"lang string, {', '.join(f'{w} binary' for w in WINDOW)}, n long")
     level = F.create_map(*[F.lit(v) for pair in _LENGTHS.items() for v in pair])
     summed = windows.rollup("lang", *WINDOW).agg(F.sum("n").alias("n"), F.grouping_id().cast("int").alias("level"))
