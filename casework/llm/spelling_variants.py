@@ -27,8 +27,8 @@ _LETTERS = bytes(
 )
 #: One run in DAMAGE, by a checksum of document and run, loses a letter, so that variants are known to occur.
 DAMAGE = 199
-#: Letters of one tile, and letters compared at once.
-TILE_LETTERS, BLOCK_LETTERS = 1 << 15, 1 << 22
+#: Letters of one tile, pairs listed at once and letters compared at once.
+TILE_LETTERS, BLOCK_PAIRS, BLOCK_LETTERS = 1 << 15, 1 << 19, 1 << 21
 
 
 def letter_runs(text: str | None) -> list[bytes]:
@@ -99,7 +99,7 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 right_n += [w["n"] for w in others]
             partners = np.array(last) - np.array(first)
             # Partners of each left word are a run of right words; whole left words are taken up to a bounded number of pairs.
-            bounds = np.searchsorted(np.cumsum(partners), np.arange(0, partners.sum() + BLOCK_LETTERS, BLOCK_LETTERS), "left")
+            bounds = np.searchsorted(np.cumsum(partners), np.arange(0, partners.sum() + BLOCK_PAIRS, BLOCK_PAIRS), "left")
             for lo, hi in zip(bounds[:-1], [*bounds[1:-1], len(left)]):
                 sizes = partners[lo:hi]
                 a = np.repeat(np.arange(lo, hi), sizes)
