@@ -32,7 +32,7 @@ ORDER = 4
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 #: Bytes of text handled at once inside a task.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 WINDOW = [f"w{k}" for k in range(1, ORDER + 1)]
@@ -122,7 +122,9 @@ def phrase_counts(spark: SparkSession, documents: DataFrame, min_count: int) ->
     sieve = Sieve(hashes.where(F.col("n") >= min_count), "hash", bits=1 << 25)
     windows = texts.mapInArrow(lambda batches: _count_windows(batches, sieve), f"lang string, {', '.join(f'{w} binary' for w in WINDOW)}, n long")
     level = F.create_map(*[F.lit(v) for pair in _LENGTHS.items() for v in pair])
-    summed = windows.rollup("lang", *WINDOW).agg(F.sum("n").alias("n"), F.grouping_id().cast("int").alias("level"))
+    # Equal windows are added up first: ROLLUP copies every row once for each of its levels.
+    distinct = windows.groupBy("lang", *WINDOW).agg(F.sum("n").alias("n"))
+    summed = distinct.rollup("lang", *WINDOW).agg(F.sum("n").alias("n"), F.grouping_id().cast("int").alias("level"))
     counted = summed.withColumn("length", F.try_element_at(level, "level"))
     # A window that ended before the level's last column is counted at a shorter one.
     last = F.coalesce(F.try_element_at(F.array(*WINDOW), F.greatest("length", F.lit(1))).isNotNull(), F.lit(False))
