@@ -6,9 +6,9 @@
    window's columns adds up the counts of ever shorter beginnings.
 2. Most windows occur once, and sending them all to the aggregation would cost
    several times the input. So words and pairs of neighbours are counted first, by
-   hash alone. No phrase around a pair below the threshold can reach it, so a window ends at
-   such a pair, and none starts at a word below it. A hash shared by several pairs only lets a window grow longer;
-   results stay exact.
+   hash alone, and then the triples of common pairs. No phrase around a pair or triple below the threshold can
+   reach it, so a window ends at the first of them, and none starts at a word below it. A hash that several pairs share only lets
+   a window grow longer; results stay exact.
 3. A candidate is scored by its weakest cut into two parts, and goes if a longer
    candidate accounts for most of its occurrences.
 """
@@ -81,23 +81,42 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
             start = end
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(hashes: np.ndarray) -> pa.RecordBatch:
+    distinct, n = np.unique(hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of single words and of pairs."""
+    for chunk in _chunks(batches):
+        yield _counted(chunk.singles[chunk.is_word])
+        yield _counted(chunk.pairs[chunk.inside])
+
+
+def _triples(chunk: _Chunk, common: Sieve) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which words are joined with the next one in a common pair, which with the next two, and the hashes of these triples."""
+    joined = chunk.inside & common.passes(chunk.pairs)
+    return joined, joined[:-1] & joined[1:], mixed(chunk.pairs[:-1] * _STEP + chunk.pairs[1:])
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch], common: Sieve) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
-        for hashes in (chunk.singles[chunk.is_word], chunk.pairs[chunk.inside]):
-            distinct, n = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["hash", "n"])
+        _, inside, triples = _triples(chunk, common)
+        yield _counted(triples[inside])
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:
+def _count_windows(batches: Iterator[pa.RecordBatch], common: Sieve, common_triples: Sieve) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
+        joined, inside, triples = _triples(chunk, common)
+        size, end = len(chunk.words), np.zeros(ORDER + 1, bool)
+        joined, tripled = np.append(joined, end), np.append(inside & common_triples.passes(triples), end)
+        padded = np.append(chunk.words, end.astype(np.int64))
         # Column k holds the word k places on, or 0 once the window has ended.
-        joined = np.append(chunk.inside & sieve.passes(chunk.pairs), np.zeros(ORDER, bool))
-        padded = np.append(chunk.words, np.zeros(ORDER, np.int64))
         # A rare word opens an empty window, which still counts among the words of its language.
-        size, goes_on = len(chunk.words), sieve.passes(chunk.singles)
+        goes_on = common.passes(chunk.singles)
         columns = [np.where(goes_on, chunk.words, 0)]
         for k in range(1, ORDER):
-            goes_on = goes_on & joined[k - 1 : k - 1 + size]
+            goes_on = goes_on & (joined[:size] if k == 1 else tripled[k - 2 : k - 2 + size])
             columns.append(np.where(goes_on, padded[k : k + size], 0))
         columns, language = [c[chunk.is_word] for c in columns], chunk.language[chunk.is_word]
         base = len(chunk.vocabulary)
@@ -118,9 +137,16 @@ def phrase_counts(spark: SparkSession, documents: DataFrame, min_count: int) ->
     The row of length 0 counts all words of a language. Rare words and phrases are left out.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary"))
-    hashes = texts.mapInArrow(_count_hashes, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    sieve = Sieve(hashes.where(F.col("n") >= min_count), "hash", bits=1 << 25)
-    windows = texts.mapInArrow(lambda batches: _count_windows(batches, sieve), f"lang string, {', '.join(f'{w} binary' for w in WINDOW)}, n long")
+
+    def sieve(count) -> Sieve:
+        hashes = texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        return Sieve(hashes.where(F.col("n") >= min_count), "hash", bits=1 << 25)
+
+    common = sieve(_count_pairs)
+    triples = sieve(lambda batches: _count_triples(batches, common))
+    windows = texts.mapInArrow(
+        lambda batches: _count_windows(batches, common, triples), f"lang string, {', '.join(f'{w} binary' for w in WINDOW)}, n long"
+    )
     level = F.create_map(*[F.lit(v) for pair in _LENGTHS.items() for v in pair])
     # Equal windows are added up first: ROLLUP copies every row once for each of its levels.
     distinct = windows.groupBy("lang", *WINDOW).agg(F.sum("n").alias("n"))
