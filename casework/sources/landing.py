@@ -4,18 +4,19 @@ CSV text may hold commas, doubled quotes, line breaks and leading or trailing
 blanks.  Writers quote where needed and keep blanks; readers parse quoted line
 breaks (``multiLine``), so each file is read whole by one task — a landing
 folder should therefore hold many files, which the writer keeps to a bounded
-number of rows.  Columns bind by header name, never by position.  Each folder may
-order its columns freely; a file whose order differs from the others in its folder
-fails the load instead of filling wrong columns.
+number of rows.  Columns bind by header name, never by position, and each file by its own header: files of one
+folder may order their columns differently, lack some or have further ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casework.schemas import CATEGORY_SCHEMA, REQUEST_SCHEMA
+from casework.schemas import CATEGORY_SCHEMA, REQUEST_SCHEMA, UPDATE_SCHEMA
 
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -54,9 +55,32 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
     out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A header CSV dataset with every column as text, bound by its header names."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files under ``path`` by their header line. Reads one line of each file; empty files are left out."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found, files = {}, fs.listFiles(folder, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        # Spark's writers put unfinished and marker files under names with _ or .
+        if any(part.startswith(("_", ".")) for part in file.toString()[len(fs.makeQualified(folder).toString()) :].split("/")):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            header = reader.readLine()
+        finally:
+            reader.close()
+        if header:
+            found.setdefault(header, []).append(file.toString())
+    return found
+
+
+def _read_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All CSV files under ``path`` with the columns of ``schema``; one scan for each distinct header."""
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false")
+    scans = [_typed(reader.csv(files), schema) for _, files in sorted(files_by_header(spark, path).items())]
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
 
 
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -73,7 +97,12 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def load_requests(spark: SparkSession, path: str) -> DataFrame:
     """Raw requests from landed CSV, typed by the 19-column request schema."""
-    return _typed(read_csv_text(spark, path), REQUEST_SCHEMA)
+    return _read_typed(spark, path, REQUEST_SCHEMA)
+
+
+def load_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly extracts landed as CSV, typed by the 21-column schema: columns that a file lacks are null, further ones ignored."""
+    return _read_typed(spark, path, UPDATE_SCHEMA)
 
 
 def load_areas(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -94,7 +123,7 @@ def load_areas(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> D
 
 def load_categories(spark: SparkSession, path: str) -> DataFrame:
     """The category catalog with its declared schema of three nullable strings, bound by header name."""
-    return _typed(read_csv_text(spark, path), CATEGORY_SCHEMA)
+    return _read_typed(spark, path, CATEGORY_SCHEMA)
 
 
 def load_landing_tables(spark: SparkSession, store, landing: dict[str, str], version: str) -> dict[str, DataFrame]:

@@ -3,20 +3,21 @@
 The source splits created time into half-open slices and gives each slice to
 one input partition, so executors page through slices side by side and no
 record passes through the driver.  Inside a slice, pages are requested in
-offset order (``page_size`` records each, ordered by one column so pages
-neither overlap nor skip); a page is retried after a timeout only, with an
+offset order (``page_size`` records each). Pages are sorted by all requested columns: records
+that tie in them are equal, so none is lost or doubled where a page ends, however the
+source orders ties. A page is retried after a timeout only, with an
 exponential pause, at most ``max_attempts`` times; any other error fails the
 task (Spark's task retry then applies).  A slice ends at its first empty page.
 
 The HTTP client is not part of this module: the ``fetch`` option names an
 importable function ``module:function`` with the signature
 
-    fetch(slice_start, slice_end, offset, limit, columns, order_by) -> list[dict]
+    fetch(slice_start, slice_end, offset, limit, columns, order_by, **settings) -> list[dict]
 
-that raises ``TimeoutError`` on a read timeout.  Only ``columns`` are asked for:
+that raises ``TimeoutError`` on a read timeout.  ``slice_end`` is None for the last slice of a source without an ``end``.
+Options ``fetch.<name>`` are passed on as settings ``<name>``, for instance an address. Only ``columns`` are asked for:
 all 19 of the request schema, or those that the option ``columns`` lists.
-``order_by`` names the column that keeps pages stable, the request id unless the
-option says otherwise.  Record values arrive as strings (or missing keys) and are
+``order_by`` lists the columns to sort by.  Record values arrive as strings (or missing keys) and are
 parsed to the types of the request schema.
 
 Usage::
@@ -24,7 +25,8 @@ Usage::
     spark.dataSource.register(PagedRequestSource)
     df = (spark.read.format("paged_requests")
           .option("fetch", "mypkg.client:fetch_page")
-          .option("start", "2025-01-01T00:00:00").option("end", "2025-12-01T00:00:00")
+          .option("start", "2025-01-01T00:00:00")
+          .option("end", "2025-12-01T00:00:00")                     # optional; without it, up to the newest record
           .option("columns", "sr_number,status,created_date")      # optional
           .option("slices", "64").load())
     df.where(F.col("created_date") >= "2025-03-01")   # narrows the slices (filter pushdown)
@@ -36,6 +38,7 @@ import datetime as dt
 import importlib
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
@@ -44,7 +47,6 @@ from casework.schemas import REQUEST_COLUMNS, REQUEST_FIELDS, REQUEST_SCHEMA
 
 DEFAULT_PAGE_SIZE = 2000
 DEFAULT_MAX_ATTEMPTS = 5
-DEFAULT_ORDER = "sr_number"
 
 
 def _parse_ts(value: str | None) -> dt.datetime | None:
@@ -97,9 +99,9 @@ def load_fetch(path: str):
 
 
 class SlicePartition(InputPartition):
-    """One half-open slice [start, end) of created time, as ISO text."""
+    """One half-open slice [start, end) of created time, as ISO text; without an end, all from ``start`` on."""
 
-    def __init__(self, start: str, end: str):
+    def __init__(self, start: str, end: str | None):
         super().__init__((start, end))
         self.start = start
         self.end = end
@@ -155,25 +157,30 @@ class PagedRequestReader(DataSourceReader):
             yield f  # Spark re-applies every filter, so pushing one never changes results.
 
     def partitions(self):
-        start = _parse_ts(self.options["start"])
-        end = _parse_ts(self.options["end"])
+        start, end = _parse_ts(self.options["start"]), _parse_ts(self.options.get("end"))
+        last = end or dt.datetime.now()
         if self.since is not None and self.since > start:
-            start = min(self.since, end)
-        # A bound at or after the end leaves one empty slice, which reads nothing.
-        slices = time_slices(start, end, int(self.options.get("slices", "8"))) or [(end, end)]
-        return [SlicePartition(a.isoformat(), b.isoformat()) for a, b in slices]
+            start = self.since if end is None else min(self.since, end)
+        # A bound at or after the end leaves one slice, which reads nothing if the source has an end.
+        slices = time_slices(start, last, int(self.options.get("slices", "8"))) or [(start, start if end is None else end)]
+        partitions = [SlicePartition(a.isoformat(), b.isoformat()) for a, b in slices]
+        if end is None:
+            partitions[-1].end = None
+        return partitions
 
     def read(self, partition: SlicePartition):
-        if partition.start >= partition.end:
+        if partition.end is not None and partition.start >= partition.end:
             return
-        fetch = load_fetch(self.options["fetch"])
+        settings = {name.removeprefix("fetch."): value for name, value in self.options.items() if name.startswith("fetch.")}
+        fetch = partial(load_fetch(self.options["fetch"]), **settings)
+        columns = chosen_columns(self.options)
         yield from read_slice(
             fetch,
             partition.start,
             partition.end,
             int(self.options.get("page_size", DEFAULT_PAGE_SIZE)),
-            chosen_columns(self.options),
-            self.options.get("order_by", DEFAULT_ORDER),
+            columns,
+            columns,
             int(self.options.get("max_attempts", DEFAULT_MAX_ATTEMPTS)),
             float(self.options.get("pause_base", "2.0")),
         )

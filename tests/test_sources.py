@@ -30,21 +30,21 @@ class FlakyFetch:
 
 def test_four_timeouts_then_success():
     fetch = FlakyFetch([TimeoutError()] * 4)
-    assert fetch_with_retry(fetch, "a", "b", 0, 10, [], "sr_number", 5, pause_base=0) == [{"sr_number": "X"}]
+    assert fetch_with_retry(fetch, "a", "b", 0, 10, [], ["sr_number"], 5, pause_base=0) == [{"sr_number": "X"}]
     assert fetch.calls == 5
 
 
 def test_five_timeouts_fail():
     fetch = FlakyFetch([TimeoutError()] * 5)
     with pytest.raises(TimeoutError):
-        fetch_with_retry(fetch, "a", "b", 0, 10, [], "sr_number", 5, pause_base=0)
+        fetch_with_retry(fetch, "a", "b", 0, 10, [], ["sr_number"], 5, pause_base=0)
     assert fetch.calls == 5
 
 
 def test_other_error_fails_at_once():
     fetch = FlakyFetch([ValueError("bad gateway")])
     with pytest.raises(ValueError):
-        fetch_with_retry(fetch, "a", "b", 0, 10, [], "sr_number", 5, pause_base=0)
+        fetch_with_retry(fetch, "a", "b", 0, 10, [], ["sr_number"], 5, pause_base=0)
     assert fetch.calls == 1
 
 
@@ -71,7 +71,7 @@ def fetch(slice_start, slice_end, offset, limit, columns, order_by):
     """Serves made-up records of a slice from a JSON file."""
     name = os.path.join(ROOT, slice_start.replace(":", "-") + ".json")
     records = json.load(open(name)) if os.path.exists(name) else []
-    records = sorted(records, key=lambda r: r[order_by])
+    records = sorted(records, key=lambda r: [r.get(c, '') for c in order_by])
     return [{{k: r[k] for k in columns if k in r}} for r in records[offset:offset + limit]]
 '''
 
@@ -110,7 +110,7 @@ def test_paged_source_reads_every_record_in_parallel(spark, scratch, counts):
     assert all((r.street_address is None) == (int(r.sr_number[-6:]) % 3 == 0) for r in rows)
     narrowed = df.where(F.col("created_date") >= dt.datetime(2025, 1, 2))
     assert narrowed.count() == counts[1]
-    few = source.option("columns", "created_date, sr_number").option("order_by", "created_date").load()
+    few = source.option("columns", "created_date, sr_number").load()
     assert few.columns == ["created_date", "sr_number"]
     assert sorted(map(tuple, few.collect())) == sorted((r.created_date, r.sr_number) for r in rows)
 
@@ -176,3 +176,18 @@ def test_replay_decides_each_query(spark):
     assert audit[1].completed and audit[6].completed and not audit[4].completed
     assert (audit[1].pages_ok, audit[1].timeouts, audit[1].records) == (3, 1, 3)
     assert (audit[2].timeouts, audit[3].errors, audit[5].records) == (5, 1, 0)
+
+
+def test_files_of_one_folder_bind_by_their_own_headers(spark, scratch):
+    rows = spark.createDataFrame([("SR1", "a,b", 3)], "sr_number string, street_address string, community_area long")
+    path = os.path.join(scratch, "mixed")
+    landing.write_csv(rows, f"{path}/one", ["sr_number", "community_area", "street_address"])
+    landing.write_csv(rows.withColumn("ward", F.lit("x\ny")), f"{path}/two", ["ward", "street_address", "sr_number"])
+    landing.write_csv(rows, f"{path}/three", ["sr_number", "community_area", "street_address"])
+    loaded = landing.load_requests(spark, path)
+    assert loaded.schema == REQUEST_SCHEMA
+    found = sorted(map(tuple, loaded.select("sr_number", "street_address", "community_area").collect()), key=repr)
+    assert found == [("SR1", "a,b", 3), ("SR1", "a,b", 3), ("SR1", "a,b", None)]
+    assert len(landing.files_by_header(spark, path)) == 2
+    os.makedirs(os.path.join(scratch, "nothing"))
+    assert landing.load_requests(spark, os.path.join(scratch, "nothing")).count() == 0
