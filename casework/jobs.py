@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import cleaning, clusters, dedup, dimensions, history, lifecycle, quality, reports
-from casework.plans import refresh, scheduled
+from casework.operators import cleaning, clusters, dedup, dimensions, history, lifecycle, outlook, quality, reconciliation, reports, versions
+from casework.plans import refresh, run_log, scheduled
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
 from casework.schemas import FACT_SCHEMA, REQUEST_COLUMNS
@@ -29,6 +29,8 @@ EXTRACT_AS_OF = dt.date(2025, 11, 30)
 HISTORY_AS_OF = dt.date(2025, 6, 29)
 RETENTION_AS_OF = dt.date(2026, 1, 11)
 SINCE = dt.datetime(2025, 3, 1)
+#: When the current extract was taken; it counts as extract 0, before all later ones.
+EXTRACTED_AT = dt.datetime(2025, 11, 30, 19)
 
 
 def _store(spark: SparkSession, label: str, folder: str | None = None) -> TableStore:
@@ -420,3 +422,73 @@ def status_reversals(spark: SparkSession, root: str) -> DataFrame:
 def area_completion_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Areas ranked within their side by mean completion days of completed requests, slowest first."""
     return reports.area_completion_ranking(tables.fact_history(spark, root), _area_dimension(spark, root))
+
+
+# --- all extracts together -------------------------------------------------------------
+def _all_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of the current extract (0) and all later ones, with their ``extract_id``."""
+    current = tables.requests(spark, root).select(F.lit(0).cast("long").alias("extract_id"), "*")
+    return current.unionByName(tables.request_updates(spark, root).select("extract_id", *REQUEST_COLUMNS))
+
+
+def _extract_times(spark: SparkSession, root: str) -> DataFrame:
+    first = spark.createDataFrame([(0, EXTRACTED_AT)], "extract_id long, extracted_at timestamp_ntz")
+    return first.unionByName(tables.request_updates(spark, root).groupBy("extract_id").agg(F.max("extracted_at").alias("extracted_at")))
+
+
+def request_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a request's status and closed date stayed the same, across all extracts."""
+    seen = extracts.newest_versions(_all_extracts(spark, root), keys=("sr_number", "extract_id"))
+    return versions.version_history(seen, _extract_times(spark, root))
+
+
+def open_backlog_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Open requests per side at every extract, each in its newest state known by then."""
+    seen = extracts.newest_versions(_all_extracts(spark, root), keys=("sr_number", "extract_id"))
+    return versions.open_backlog_trend(seen, _extract_times(spark, root), tables.area_population(spark, root))
+
+
+def _refresh_with_all(spark: SparkSession, root: str, store: str | None) -> TableStore:
+    """A lasting store after the first load and a refresh by each later extract."""
+    updates = tables.request_updates(spark, root)
+    later = updates.groupBy("extract_id").agg(F.max("extracted_at").alias("at")).collect()  # one row per weekly extract
+    read = lambda extract_id: lambda: updates.where(F.col("extract_id") == extract_id).select(*REQUEST_COLUMNS)
+    waiting = [run_log.Extract(0, EXTRACTED_AT.date(), lambda: tables.requests(spark, root))]
+    waiting += [run_log.Extract(row["extract_id"], row["at"].date(), read(row["extract_id"])) for row in later]
+    return run_log.refresh_each(
+        spark, store or run_folder(spark, "all-extracts"), waiting,
+        tables.categories(spark, root), tables.area_names(spark, root), tables.area_population(spark, root),
+    )
+
+
+def refresh_run_log(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One refresh per extract against one lasting store, each going on from the last; one log row per run."""
+    return _refresh_with_all(spark, root, store).read("run_log")
+
+
+def fact_reconciliation(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Requests that the refreshes lost or left outdated, against a fact rebuilt from every request's newest state."""
+    kept = _refresh_with_all(spark, root, store)
+    newest = extracts.newest_versions(_all_extracts(spark, root)).select(*REQUEST_COLUMNS)
+    rebuilt = kept.write("fact_rebuilt", refresh.recent_batch(newest, tables.categories(spark, root), EXTRACT_AS_OF), kept.new_version("rebuilt"))
+    return reconciliation.compare_facts(kept.read("fact"), rebuilt)
+
+
+def recategorise_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact under the current catalog, as a new version; rows that leave it go to a side table."""
+    store = _store(spark, "recategorise")
+    version = store.new_version("catalog")
+    fact, removed = reconciliation.recategorise(tables.fact_history(spark, root), tables.categories(spark, root))
+    store.write("fact_removed", removed, version)
+    return store.write("fact", fact, version, sort_by=["created_date"])
+
+
+# --- outlook -----------------------------------------------------------------------------
+def time_to_close_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, the share of requests still open after each number of days."""
+    return outlook.time_to_close_curve(tables.fact_history(spark, root), HISTORY_AS_OF)
+
+
+def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly requests per type for the coming eight weeks, and the method's forecasts of the last eight."""
+    return outlook.volume_forecast(spark, tables.fact_history(spark, root))

@@ -9,6 +9,7 @@ and lineage stays short.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,14 @@ def weekly_refresh(
     history: DataFrame | None = None,
     rules: Rules = ELAPSED,
     use_stored_history: bool = True,
+    extract_id: int | None = None,
+    log_run: bool = False,
 ) -> RefreshResult:
     """Run one refresh and make its fact current.
 
     ``history`` defaults to the store's current fact; with neither, this is a
     first run: no backup is made and the fact is the recent batch alone.
+    ``extract_id`` marks the extract as included; ``log_run`` adds a row about this run to the table ``run_log``.
     """
     version = store.new_version(f"asof{as_of}")
     requests = conform_requests(requests)
@@ -66,7 +70,7 @@ def weekly_refresh(
         before = [store.part("fact_backup", version)]
 
     staged = store.write("staged", stage_requests(requests, categories, rules), version, publish=False)
-    after, batch = add_batch(store, before, with_lifecycle(collapse_repeats(staged, rules), as_of), version)
+    after, batch = add_batch(store, before, with_lifecycle(collapse_repeats(staged, rules), as_of), version, extract_id)
     calendar = calendar_dimension(spark, requests, store.read_parts(before), rules, fact=store.read_parts(after))
     store.write("calendar", calendar, version, publish=False)
     store.write("area_dimension", area_dimension(area_names, area_population, rules), version, publish=False)
@@ -75,10 +79,30 @@ def weekly_refresh(
     tables = {name: [store.part(name, version)] for name in ("staged", "calendar", "area_dimension")}
     if before:
         tables["fact_backup"] = before
-    store.publish(version, tables | {"recent": [batch], "fact": after})
+    if log_run:
+        store.write("run_log", _run_summary(store, before, after, batch, as_of), version, publish=False)
+        tables["run_log"] = [*store.parts("run_log"), store.part("run_log", version)]
+    store.publish(version, tables | {"recent": [batch], "fact": after}, extract_id)
     return RefreshResult(fact=store.read("fact"), version=version)
 
 
+RUN_LOG_SCHEMA = (
+    "run bigint, extract_id bigint, as_of date, cutoff date, backup_rows bigint, kept_rows bigint, batch_rows bigint, fact_rows bigint"
+)
+
+
+def _run_summary(store: TableStore, before: list[Part], after: list[Part], batch: Part, as_of: dt.date) -> DataFrame:
+    """One row with the counts of a run, each taken from the stored rows; the first load has no extract id and no backup."""
+    cutoff = dt.date.fromisoformat(batch.first) if batch.first else None
+    backup, kept = None, 0
+    if before:
+        stays = F.lit(True) if cutoff is None else F.col("created_date") < F.lit(cutoff)
+        backup, kept = store.read_parts(before).agg(F.count("*"), F.count_if(stays)).first()
+    added, total = store.read_parts([batch]).count(), store.read_parts(after).count()
+    row = (len(store.parts("run_log")) + 1, batch.extract or None, as_of, cutoff, backup, kept, added, total)
+    return store.spark.createDataFrame([row], RUN_LOG_SCHEMA)
+
+
 def add_batch(
     store: TableStore, before: list[Part], recent: DataFrame, version: str, extract: int | None = None
 ) -> tuple[list[Part], Part]:

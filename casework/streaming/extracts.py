@@ -145,15 +145,9 @@ def newest_versions(rows: DataFrame, keys: tuple[str, ...] = ("sr_number",)) ->
     )
 
 
-def upsert_newest(state: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """The state after an extract: the newest version of every request in either.
-
-    One scan of the state and one shuffle on the request id, whatever the size of the extract.
-    The result does not depend on the order in which extracts arrive.
-    """
-    if state is None:
-        return newest_versions(arrived)
-    return newest_versions(state.select("extract_id", *REQUEST_COLUMNS).unionByName(arrived))
+def current_state(store: TableStore) -> DataFrame:
+    """The newest version of every request among all stored extracts: one scan of them and one shuffle on the request id."""
+    return newest_versions(store.read("versions")).select("sr_number", "extract_id", *[c for c in REQUEST_COLUMNS if c != "sr_number"])
 
 
 def current_state_on_arrival(
@@ -164,19 +158,23 @@ def current_state_on_arrival(
     seed: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Upsert arriving extracts into a state table keyed by request id; ``seed`` is extract 0."""
-    if store.current_version("state") is None and seed is not None:
+    """Keep the current state of every request as extracts arrive; ``seed`` is extract 0.
+
+    Each extract adds its own newest versions to the table ``versions`` and rewrites none, so its cost does not
+    grow with the state; the newest of them are picked on reading. Extracts may come in any order.
+    """
+    if store.current_version("versions") is None and seed is not None:
         seeded = seed.select(F.lit(0).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
-        store.write("state", newest_versions(seeded), store.new_version("seed"))
+        store.write("versions", newest_versions(seeded), store.new_version("seed"))
 
     def apply(extract_id: int, extracted_at, path: str) -> None:
         arrived = _read_extract(spark, path).select(F.lit(extract_id).cast("long").alias("extract_id"), *REQUEST_COLUMNS)
         version = store.new_version(f"extract-{extract_id}")
-        store.write("state", upsert_newest(store.read("state"), arrived), version, publish=False)
-        store.publish(version, {"state": [store.part("state", version)]}, extract_id)
+        store.write("versions", newest_versions(arrived), version, publish=False)
+        store.publish(version, {"versions": [*store.parts("versions"), store.part("versions", version)]}, extract_id)
 
-    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: store.applied_extracts("state"), max_files_per_trigger)
-    return store.read("state").select("sr_number", "extract_id", *[c for c in REQUEST_COLUMNS if c != "sr_number"])
+    run_on_arrivals(spark, manifest_root, checkpoint, apply, lambda: store.applied_extracts("versions"), max_files_per_trigger)
+    return current_state(store)
 
 
 # --- per-extract counts with seen ids as state ---------------------------------------
@@ -264,6 +262,34 @@ FROM r WHERE rn = 1
 # Reference SQL: the newest version of each request over the current extract (extract 0) and all later extracts.
 NEWEST_VERSIONS_SQL = newest_versions_sql()
 
+# Reference SQL: the periods of every request in which status and closed date stayed the same.
+REQUEST_VERSION_HISTORY_SQL = f"""
+WITH v AS ({newest_versions_sql("sr_number, extract_id")}),
+x AS (SELECT 0 AS extract_id, TIMESTAMP '2025-11-30 19:00:00' AS at UNION ALL SELECT extract_id, max(extracted_at) FROM request_updates GROUP BY 1),
+l AS (SELECT *, row_number() OVER w AS i, lag(status) OVER w AS s, lag(closed_date) OVER w AS c FROM v WINDOW w AS (PARTITION BY sr_number ORDER BY extract_id)),
+p AS (SELECT *, sum(CASE WHEN i = 1 OR status IS DISTINCT FROM s OR closed_date IS DISTINCT FROM c THEN 1 ELSE 0 END)
+                OVER (PARTITION BY sr_number ORDER BY extract_id) AS version FROM l),
+g AS (SELECT sr_number, version, min(extract_id) AS first_extract, max(extract_id) AS last_extract FROM p GROUP BY 1, 2)
+SELECT g.sr_number, g.version, v.status, v.closed_date, g.first_extract, g.last_extract, x.at AS valid_from,
+       lead(x.at) OVER (PARTITION BY g.sr_number ORDER BY g.version) AS valid_to
+FROM g JOIN v ON v.sr_number = g.sr_number AND v.extract_id = g.first_extract JOIN x ON x.extract_id = g.first_extract
+"""
+
+# Reference SQL: the state at every extract worked out anew from all versions up to it.
+OPEN_BACKLOG_TREND_SQL = f"""
+WITH v AS ({newest_versions_sql("sr_number, extract_id")}),
+x AS (SELECT 0 AS extract_id, TIMESTAMP '2025-11-30 19:00:00' AS at UNION ALL SELECT extract_id, max(extracted_at) FROM request_updates GROUP BY 1),
+s AS (SELECT x.extract_id AS at_extract, v.*, row_number() OVER (PARTITION BY x.extract_id, v.sr_number ORDER BY v.extract_id DESC) AS newest
+      FROM x JOIN v ON v.extract_id <= x.extract_id),
+a AS (SELECT area_number, min(side) AS side FROM area_population GROUP BY 1),
+o AS (SELECT s.at_extract, a.side, count(*) AS n, count(*) FILTER (WHERE s.extract_id < s.at_extract) AS carried
+      FROM s LEFT JOIN a ON a.area_number = s.community_area WHERE newest = 1 AND status = 'Open' GROUP BY 1, 2),
+d AS (SELECT x.*, side FROM x, (SELECT DISTINCT side FROM area_population UNION ALL SELECT NULL))
+SELECT d.extract_id, d.at AS extracted_at, d.side, coalesce(o.n, 0) AS open_requests, coalesce(o.carried, 0) AS carried_over,
+       coalesce(o.n, 0) - lag(coalesce(o.n, 0)) OVER (PARTITION BY d.side ORDER BY d.extract_id) AS change
+FROM d LEFT JOIN o ON o.at_extract = d.extract_id AND o.side IS NOT DISTINCT FROM d.side
+"""
+
 # Reference SQL: workload per department and month from the newest state of every request.
 DEPARTMENT_WORKLOAD_SQL = f"""
 WITH n AS ({NEWEST_VERSIONS_SQL})

@@ -40,24 +40,19 @@ def test_reports_have_no_python_nodes(spark, data_root):
         assert "Python" not in _plan(job(spark, root)), job.__name__
 
 
-def test_upsert_scans_the_state_once_at_any_size(spark, scratch):
+def test_an_arriving_extract_rewrites_no_state(spark, scratch):
+    """Each extract stores its own requests alone; reading the state takes one shuffle."""
     import datetime as dt
 
-    from pyspark.sql import functions as F
-
-    from casework.schemas import REQUEST_COLUMNS
-    from casework.streaming.extracts import upsert_newest
-
-    cols = [F.lit(None).cast("string").alias(c) for c in REQUEST_COLUMNS if c not in ("sr_number", "last_modified_date")]
-    big = spark.range(250_000).select(
-        F.lit(0).cast("long").alias("extract_id"), F.format_string("SR%09d", "id").alias("sr_number"),
-        F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("last_modified_date"), *cols,
-    )
-    path, arriving = f"{scratch}/state", f"{scratch}/arriving"
-    big.write.parquet(path)
-    big.withColumn("extract_id", F.lit(1).cast("long")).write.parquet(arriving)
-    for size in (10, 250_000):
-        merged = upsert_newest(spark.read.parquet(path), spark.read.parquet(arriving).where(F.col("sr_number") < f"SR{size:09d}"))
-        plan = _plan(merged)
-        assert plan.count("FileScan parquet") == 2 and plan.count("Exchange hashpartitioning") == 1
-        assert merged.where("extract_id = 1").count() == size and merged.count() == 250_000
+    from casework.plans.store import TableStore
+    from casework.streaming import extracts
+    from tests.fixtures import REQUESTS, requests_df
+
+    store, manifests = TableStore(spark, f"{scratch}/tables"), f"{scratch}/manifests"
+    for k, rows in ((1, REQUESTS[:3]), (2, REQUESTS[2:4])):
+        arriving = requests_df(spark, rows)
+        at = dt.datetime(2025, 3, 9 + 7 * k, 19)
+        extracts.land_extract(spark, arriving, f"{scratch}/data", manifests, k, at)
+    state = extracts.current_state_on_arrival(spark, store, manifests, f"{scratch}/checkpoint", seed=requests_df(spark))
+    assert [spark.read.parquet(p.path).count() for p in store.parts("versions")] == [len(REQUESTS), 3, 2]
+    assert _plan(state).count("Exchange hashpartitioning") == 1 and state.count() == len(REQUESTS)

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from casework import jobs
-from casework.operators import cleaning, dedup, dimensions, history, lifecycle, quality, reports
-from casework.plans import refresh, scheduled
+from casework.operators import cleaning, dedup, dimensions, history, lifecycle, outlook, quality, reconciliation, reports
+from casework.plans import refresh, run_log, scheduled
 from casework.sources import api_replay
 from casework.streaming import extracts
 from tests.oracle import assert_same_rows
@@ -68,6 +68,12 @@ PAIRS = [
     (jobs.department_workload, extracts.DEPARTMENT_WORKLOAD_SQL),
     (jobs.status_reversals, extracts.STATUS_REVERSALS_SQL),
     (jobs.area_completion_ranking, reports.AREA_COMPLETION_RANKING_SQL),
+    (jobs.request_version_history, extracts.REQUEST_VERSION_HISTORY_SQL),
+    (jobs.open_backlog_trend, extracts.OPEN_BACKLOG_TREND_SQL),
+    (jobs.refresh_run_log, run_log.REFRESH_RUN_LOG_SQL),
+    (jobs.fact_reconciliation, run_log.FACT_RECONCILIATION_SQL),
+    (jobs.recategorise_history, reconciliation.RECATEGORISE_HISTORY_SQL),
+    (jobs.time_to_close_curve, outlook.TIME_TO_CLOSE_CURVE_SQL),
 ]
 
 

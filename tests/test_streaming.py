@@ -65,11 +65,11 @@ def test_replayed_manifests_apply_once(spark, scratch):
     store = TableStore(spark, f"{folder}/tables")
     manifests = _land(spark, folder, [1, 2, 3])
     extracts.current_state_on_arrival(spark, store, manifests, f"{folder}/ckpt1", seed=requests_df(spark))
-    first = sorted(map(tuple, store.read("state").collect()), key=repr)
+    first = sorted(map(tuple, extracts.current_state(store).collect()), key=repr)
     # A new checkpoint replays every manifest; applied extracts are skipped.
     extracts.current_state_on_arrival(spark, store, manifests, f"{folder}/ckpt2", seed=requests_df(spark))
-    assert sorted(map(tuple, store.read("state").collect()), key=repr) == first
-    state = {r["sr_number"]: r for r in store.read("state").collect()}
+    assert sorted(map(tuple, extracts.current_state(store).collect()), key=repr) == first
+    state = {r["sr_number"]: r for r in extracts.current_state(store).collect()}
     assert state["T09"]["extract_id"] == 3 and state["T09"]["status"] == "Completed"
     assert state["T01"]["extract_id"] == 1
 
