@@ -30,6 +30,9 @@ Usage::
           .option("columns", "sr_number,status,created_date")      # optional
           .option("slices", "64").load())
     df.where(F.col("created_date") >= "2025-03-01")   # narrows the slices (filter pushdown)
+
+Filter pushdown needs a session with ``spark.sql.python.filterPushdown.enabled``; without it, set the option
+``push_filters`` to false and give the bound as ``start``.
 """
 
 from __future__ import annotations
@@ -145,17 +148,6 @@ class PagedRequestReader(DataSourceReader):
         self.options = options
         self.since: dt.datetime | None = _parse_ts(options.get("since"))
 
-    def pushFilters(self, filters):
-        """Take ``created_date >= t`` / ``> t`` as a lower bound on the slices; other filters stay in Spark."""
-        from pyspark.sql.datasource import GreaterThan, GreaterThanOrEqual
-
-        for f in filters:
-            if isinstance(f, (GreaterThan, GreaterThanOrEqual)) and f.attribute == ("created_date",):
-                value = f.value if isinstance(f.value, dt.datetime) else _parse_ts(str(f.value))
-                if value is not None and (self.since is None or value > self.since):
-                    self.since = value
-            yield f  # Spark re-applies every filter, so pushing one never changes results.
-
     def partitions(self):
         start, end = _parse_ts(self.options["start"]), _parse_ts(self.options.get("end"))
         last = end or dt.datetime.now()
@@ -186,6 +178,21 @@ class PagedRequestReader(DataSourceReader):
         )
 
 
+class FilteringRequestReader(PagedRequestReader):
+    """A reader that also narrows its slices by the query's filters."""
+
+    def pushFilters(self, filters):
+        """Take ``created_date >= t`` / ``> t`` as a lower bound on the slices; other filters stay in Spark."""
+        from pyspark.sql.datasource import GreaterThan, GreaterThanOrEqual
+
+        for f in filters:
+            if isinstance(f, (GreaterThan, GreaterThanOrEqual)) and f.attribute == ("created_date",):
+                value = f.value if isinstance(f.value, dt.datetime) else _parse_ts(str(f.value))
+                if value is not None and (self.since is None or value > self.since):
+                    self.since = value
+            yield f  # Spark re-applies every filter, so pushing one never changes results.
+
+
 class PagedRequestSource(DataSource):
     """``spark.read.format("paged_requests")``: the request API read slice by slice on the executors."""
 
@@ -197,4 +204,5 @@ class PagedRequestSource(DataSource):
         return StructType([REQUEST_SCHEMA[name] for name in chosen_columns(self.options)])
 
     def reader(self, schema):
-        return PagedRequestReader(dict(self.options))
+        reader = PagedRequestReader if self.options.get("push_filters", "true").lower() == "false" else FilteringRequestReader
+        return reader(dict(self.options))
