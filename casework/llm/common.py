@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,6 +160,22 @@ class Sieve:
         return (self._data[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def without_keys(documents: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose ``key`` (a 64-bit number, never null) is not in the column ``key`` of ``dropped``.
+
+    A sieve looks at the keys alone. Rows that it rejects stay where they are; only the others, with their
+    texts, are sent to an exact join.
+    """
+    sieve = Sieve(dropped, "key")
+
+    @F.pandas_udf("boolean")
+    def listed(keys: pd.Series) -> pd.Series:
+        return pd.Series(sieve.passes(keys.to_numpy()))
+
+    doubtful = documents.where(listed(key)).select(F.struct("*").alias("row"), key.alias("key"))
+    return documents.where(~listed(key)).union(doubtful.join(dropped, "key", "left_anti").select("row.*"))
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, on: list[str], spread_by: str, salts: int = 16) -> DataFrame:
     """Left join in which the rows of one key are spread over ``salts`` tasks by ``spread_by``.
 

@@ -10,8 +10,9 @@
    that shares most bands with others. A group of near copies thus costs one
    comparison for each member, not one for each pair.
 4. What a centre can hide is a link between two sets of a band of which one is
-   too far from it. Such sets must share edits against the centre, so they
-   are found by joining those edits (see ``_links_past_centres``).
+   too far from it. Only the groups where that can be get sharper bands, of eight coordinates, which bring
+   together few sets below 70 %. Two linked sets that their new centre still hides must share
+   edits against it, so they are found by joining those edits (see ``_links_past_centres``).
 5. Linked sets form connected components.
 """
 
@@ -24,9 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.llm.common import Sieve, WordValues, map_chunks, mixed, salted_left_join, saved, split_words, window_hashes, word_hash
+from casework.llm.common import Sieve, WordValues, map_chunks, mixed, salted_left_join, saved, split_words, window_hashes, without_keys, word_hash
 
 COORDINATES, BAND_ROWS = 128, 4
+#: Sharper bands: of sets at 80 %, one pair in 40 million shares none of them.
+SHARP_BANDS, SHARP_ROWS = 96, 8
+#: Comparisons with one centre that share a task.
+PER_CENTRE = 512
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -67,12 +72,16 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return out.reshape(-1, t)
 
 
-def band_keys(sketch: np.ndarray) -> np.ndarray:
+#: The coordinates of each band: consecutive ones for the first bands, fixed random choices for the sharper ones.
+BANDS = np.arange(COORDINATES).reshape(-1, BAND_ROWS)
+SHARPER = np.stack([np.random.default_rng(k).choice(COORDINATES, SHARP_ROWS, replace=False) for k in range(SHARP_BANDS)])
+
+
+def band_keys(sketch: np.ndarray, bands: np.ndarray = BANDS) -> np.ndarray:
     """One signed 64-bit key for each band of each row; keys of different bands differ."""
-    rows = sketch.reshape(len(sketch), -1, BAND_ROWS)
-    keys = np.broadcast_to(np.arange(rows.shape[1], dtype=np.uint64) + np.uint64(1), rows.shape[:2]).copy()
-    for k in range(BAND_ROWS):
-        keys = mixed(keys + rows[:, :, k])
+    keys = np.broadcast_to(np.arange(len(bands), dtype=np.uint64) + np.uint64(1), (len(sketch), len(bands))).copy()
+    for column in bands.T:
+        keys = mixed(keys + sketch[:, column])
     return keys.view(np.int64)
 
 
@@ -119,13 +128,33 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return map_chunks(rows, make, "node long, shingles array<long>").join(nodes, "node", "left_semi")
 
 
+def _sharper_bands(sets: DataFrame) -> DataFrame:
+    """``node, band`` for the sharper bands of ``sets``."""
+
+    def make():
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found = band_keys(sketches([np.asarray(s, np.int64).view(np.uint64) for s in batch.column("shingles").to_pylist()]), SHARPER)
+            return pa.RecordBatch.from_arrays([batch.column("node"), pa.array(list(found), pa.list_(pa.int64()))], ["node", "bands"])
+
+        return work
+
+    return map_chunks(sets, make, "node long, bands array<long>").select("node", F.explode("bands").alias("band"))
+
+
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of (centre, node) with the sizes of both sets and of their intersection, and both sets."""
-    centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    return pairs.join(sets, "node").join(centres, "centre").withColumns({
-        "common": F.size(F.array_intersect("shingles", "centre_shingles")),
-        "either": F.size("shingles") + F.size("centre_shingles") - F.size(F.array_intersect("shingles", "centre_shingles")),
-    })
+    """``pairs`` of (centre, node) with the sizes of both sets and of their intersection, and both sets.
+
+    A centre's set is sent once for every PER_CENTRE of its pairs, so the pairs of a common centre spread over many tasks.
+    """
+    parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / PER_CENTRE).alias("parts"))
+    dealt = pairs.join(parts, "centre").select("centre", "node", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    centres = sets.join(parts.withColumnRenamed("centre", "node"), "node").select(
+        F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    )
+    common = F.size(F.array_intersect("shingles", "centre_shingles"))
+    return dealt.join(sets, "node").join(centres, ["centre", "part"]).withColumn("common", common).withColumn(
+        "either", F.size("shingles") + F.size("centre_shingles") - F.col("common")
+    )
 
 
 def _alike(percent: int) -> Column:
@@ -148,44 +177,82 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 def _centre_pairs(spark: SparkSession, bands: DataFrame) -> DataFrame:
     """Distinct (centre, node) over all bands with two sets or more."""
-    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = saved(spark, bands.join(shared, "band"), "band-members")
+    dealt = bands.repartition("band")  # counted and picked from one exchange
+    shared = dealt.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = saved(spark, dealt.join(shared, "band"), "band-members")
     weights = members.groupBy("node").agg(F.sum("members").alias("weight"))
     centres = members.join(weights, "node").groupBy("band").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("centre"))
     return saved(spark, members.join(centres, "band").where("node != centre").select("centre", "node").distinct(), "centre-pairs")
 
 
-def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets of one band of which one, b's partner ``a``, is not linked with the centre.
+def _hiding_groups(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (centre, node, common, either, ...) around centres that may hide a link, with ``group`` and ``open``.
 
-    Let D(x) be the elements in which x differs from the centre c. If x and y are linked and x and c are not, D(x) holds
-    more than (|D(y)| + k (|c| - |y|)) / 2 elements of D(y), where k = (1 - t) / (1 + t) for links from similarity t.
-    So any choice of as many elements of D(y) as may be missing, and one more, meets D(x): the rarest
-    are indexed and joined with all of D(x). Edits of one copy alone are the rarest, so they seldom bring up a pair.
-    Sets already in one component need no further link. This holds however far x and y are from the centre.
+    ``group`` is the component known so far. A set is open if nothing links it with the centre. A centre hides nothing if
+    no set around it is open, or if all of them are in one component.
     """
     label = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
     placed = (
-        compared.join(label("node"), "node", "left").join(label("centre"), "centre", "left")
+        pairs.join(label("node"), "node", "left").join(label("centre"), "centre", "left")
         .withColumn("group", F.coalesce("node_component", "node"))
         .withColumn("open", ~_alike(percent) & (F.col("group") != F.coalesce("centre_component", "centre")))
     )
-    busy = placed.groupBy("centre").agg(F.bool_or("open").alias("any_open"), F.min("group").alias("least"), F.max("group").alias("most")).where("any_open AND least < most").select("centre")
-    edits = saved(
-        spark,
-        placed.join(busy, "centre", "left_semi").select("centre", "node", "group", "open", "smaller", F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")).distinct(),
-        "edits",
-    )
+    busy = placed.groupBy("centre").agg(F.bool_or("open").alias("any_open"), F.min("group").alias("least"), F.max("group").alias("most"))
+    return placed.join(busy.where("any_open AND least < most").select("centre"), "centre", "left_semi")
+
+
+def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets of one band of which one, b's partner ``a``, is not linked with the centre.
+
+    Let D(x) be the elements in which x differs from the centre c, and x, y be linked at similarity t or more. D(x) and D(y) differ
+    in at most |x| (1 - t) / t elements. If x and c are not linked, D(x) holds more than (|D(y)| + k (|c| - |y|)) / 2 elements
+    of D(y), where k = (1 - t) / (1 + t); so the two meet. Take both in one order, rarest elements first. Before their first common
+    element each can hold only elements that the other lacks, so that element is among as many of each as it may lack, and one more.
+    Edits of one copy alone are the rarest, so these few seldom bring up a pair. Sets already in one component need no
+    further link. This holds however far x and y are from the centre.
+    """
+    near = saved(spark, _hiding_groups(compared, found, percent), "hiding-groups")
+    edits = saved(spark, near.select("centre", "node", "group", "open", "smaller", "size", F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")), "edits")
     # Only edits shared by sets of different components can link them.
     shared = edits.groupBy("centre", "edit").agg(F.count("*").alias("holders"), F.min("group").alias("least"), F.max("group").alias("most"))
-    ranked = F.row_number().over(Window.partitionBy("centre", "node", "n_edits").orderBy("holders", "edit"))
+    ranked = F.row_number().over(Window.partitionBy("centre", "node").orderBy("holders", "edit"))
     k = (100 - percent) / (100 + percent)
-    keep = F.col("n_edits") - F.floor((F.col("n_edits") + k * F.col("smaller") + 1e-6) / 2)
+    indexed = F.col("n_edits") - F.floor((F.col("n_edits") + k * F.col("smaller") + 1e-6) / 2)
+    asking = F.floor(F.col("size") * (100 - percent) / percent + 1e-6) + 1
     held = edits.join(shared, ["centre", "edit"]).withColumn("rank", ranked).where("least < most")
-    index = held.where(F.col("rank") <= keep).select("centre", "edit", F.col("node").alias("b"), F.col("group").alias("b_group"))
-    asked = held.where("open").select("centre", "edit", F.col("node").alias("a"), "group")
+    index = held.where(F.col("rank") <= indexed).select("centre", "edit", F.col("node").alias("b"), F.col("group").alias("b_group"))
+    asked = held.where("open").where(F.col("rank") <= asking).select("centre", "edit", F.col("node").alias("a"), "group")
     pairs = asked.join(index, ["centre", "edit"]).where("group != b_group").select(F.col("a").alias("centre"), F.col("b").alias("node")).distinct()
-    return _compared(pairs, sets).where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    return _compared(saved(spark, pairs, "edit-pairs"), sets).where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
+
+
+def _all_links(spark: SparkSession, documents: DataFrame, bands: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, component`` of all sets that are linked with another; ``bands`` has ``node, band``."""
+    as_links = lambda pairs: pairs.where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    pairs = _centre_pairs(spark, bands)
+    sets = saved(spark, _sets_of(documents, pairs.select("node").union(pairs.select("centre")).distinct(), width), "shingle-sets")
+    compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either"), "compared")
+    links = as_links(compared)
+    found = components(spark, links)
+
+    hiding = _hiding_groups(compared, found, percent)
+    hidden = saved(spark, hiding.select("node").union(hiding.select("centre")).distinct(), "hidden-sets")
+    if hidden.isEmpty():
+        return found
+    near = saved(spark, sets.join(hidden, "node", "left_semi"), "hidden-shingles")
+    edits = F.concat(F.array_except("shingles", "centre_shingles"), F.array_except("centre_shingles", "shingles"))
+    size = F.size("shingles")
+    closer = saved(
+        spark,
+        _compared(_centre_pairs(spark, _sharper_bands(near)), near).select(
+            "centre", "node", "common", "either", size.alias("size"), (F.size("centre_shingles") - size).alias("smaller"), edits.alias("edits")
+        ),
+        "compared-closer",
+    )
+    links = saved(spark, links.union(as_links(closer)), "all-links")
+    found = components(spark, links)
+    more = saved(spark, _links_past_centres(spark, closer, near, found, percent), "more-links")
+    return found if more.isEmpty() else components(spark, links.union(more))
 
 
 def group_near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -201,16 +268,7 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame, width: int
     distinct = saved(
         spark, known.groupBy("identity").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"), F.count("*").alias("copies")), "distinct-sets"
     )
-    pairs = _centre_pairs(spark, distinct.select("node", F.explode("bands").alias("band")))
-    nodes = pairs.select("node").union(pairs.select("centre")).distinct()
-    sets = saved(spark, _sets_of(documents, nodes, width), "shingle-sets")
-    edits = F.concat(F.array_except("shingles", "centre_shingles"), F.array_except("centre_shingles", "shingles"))
-    compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either", (F.size("centre_shingles") - F.size("shingles")).alias("smaller"), edits.alias("edits")), "compared")
-    links = compared.where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    found = components(spark, links)
-    more = saved(spark, _links_past_centres(spark, compared, sets, found, percent), "more-links")
-    if not more.isEmpty():
-        found = components(spark, links.union(more))
+    found = _all_links(spark, documents, distinct.select("node", F.explode("bands").alias("band")), width, percent)
     grouped = distinct.join(found, "node", "left").where("copies > 1 OR component IS NOT NULL").select("identity", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
     return salted_left_join(sketched.drop("bands"), grouped, ["identity"], "doc_id").select(
@@ -222,16 +280,16 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, width: int =
     """``documents`` with one row of each group of near-duplicates, that of the smallest id; all columns stay.
 
     Rows without an id are compared like all others and come after those with one. Rows that repeat an id and text count once.
+    Columns may have any names.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
     groups = saved(spark, group_near_duplicates(spark, documents.select(key.alias("doc_id"), "text"), width, percent), "groups")
-    copies = groups.where("NOT kept").select(F.col("doc_id").alias("_key")).distinct()
-    repeated = groups.where("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n")).where("n > 1").select("_key")
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias("key")).distinct()
+    repeated = groups.where("kept").groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key")
     if repeated.isEmpty():
-        return documents.join(copies, key == F.col("_key"), "left_anti")
+        return without_keys(documents, key, copies)
     # Rows that share one kept id are compared with each other, each under a key of its own.
-    rows = documents.join(repeated, key == F.col("_key"), "left_semi").withColumn("_row", F.xxhash64("doc_id", "text")).dropDuplicates(["_row"])
-    rows = saved(spark, rows, "repeated-rows")
-    again = group_near_duplicates(spark, rows.select(F.col("_row").alias("doc_id"), "text"), width, percent).where("NOT kept").select(F.col("doc_id").alias("_copy"))
-    once = documents.join(copies.union(repeated), key == F.col("_key"), "left_anti")
-    return once.union(rows.join(again, F.col("_row") == F.col("_copy"), "left_anti").drop("_row"))
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64("doc_id", "text").alias("own"), "text")
+    rows = saved(spark, rows.join(repeated, "key", "left_semi").dropDuplicates(["own"]), "repeated-rows")
+    again = group_near_duplicates(spark, rows.select(F.col("own").alias("doc_id"), "text"), width, percent).where("NOT kept").select(F.col("doc_id").alias("own"))
+    return without_keys(documents, key, copies.union(repeated)).union(rows.join(again, "own", "left_anti").select("row.*"))
