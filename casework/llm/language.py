@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.common import WordValues, fold, map_chunks, split_words, sums
+from casework.llm.common import CHUNK_ROWS, WordValues, fold, map_chunks, split_words, sums
 
 UNKNOWN = "und"
 VOCABULARY = "piece_bpe_32k.model"
-#: Letters in the longest piece used, and letters scored together; longer words are scored in parts.
-PIECE_LETTERS, WORD_LETTERS = 8, 20
+#: Letters in the longest word that a model learns from; all words are scored whole.
+LEARNED_LETTERS = 40
+#: Letters after which the forward probabilities of a word are scaled up again, so that long words don't underflow.
+SCALE_EVERY = 16
+#: Letters of words scored at once.
+BLOCK_LETTERS = 200_000
 #: Probability of a letter that a language has no piece for.
 FLOOR = 1e-7
 START = "▁"  # the vocabulary's mark for the start of a word
@@ -31,17 +36,19 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def letters_of(word: bytes) -> list[str]:
-    """The letter runs of a word in lower case, each with the start mark and in parts of bounded length."""
-    runs = _LETTERS.findall(word.decode("utf-8", "replace").lower())
-    marked = [START + run for run in runs]
-    return [m[i : i + WORD_LETTERS] for m in marked for i in range(0, len(m), WORD_LETTERS)]
+    """The letter runs of a word in lower case, each with the start mark. Signs like ² and ½ are no letters."""
+    text = word.decode("utf-8", "replace").lower()
+    if not text.isalpha():
+        text = " ".join(run if run.isalpha() else "".join(c if c.isalpha() else " " for c in run) for run in _LETTERS.findall(text))
+    return [START + run for run in text.split()]
 
 
 class PieceTable:
     """Finds the vocabulary's pieces in many words at once."""
 
     def __init__(self, pieces: list[str]):
-        self.pieces = sorted({p.lower() for p in pieces if len(p) <= PIECE_LETTERS and _LETTERS.fullmatch(p.lower().removeprefix(START) or "a")})
+        self.pieces = sorted({p.lower() for p in pieces if (p.lower().removeprefix(START) or "a").isalpha()})
+        self._longest = max(map(len, self.pieces), default=1)
         hashes = np.zeros(len(self.pieces), np.uint64)
         for length, at in _by_length(self.pieces).items():
             codes = _codes([self.pieces[k] for k in at], length)
@@ -63,16 +70,18 @@ class PieceTable:
         out[likely] = np.where(self._hashes[at] == own, self._numbers[at], -1)
         return out
 
-    def lattice(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """For words of one length: (start, end) to the piece found there in each word, by start."""
+    def lattice(self, words: list[str]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        """For words of one length: (start, end) and the piece found there in each word, by start."""
         codes = _codes(words, len(words[0])).T.copy()
-        found = {}
-        for i in range(len(codes)):
-            hashes = np.zeros(len(words), np.uint64)
-            for j in range(i, min(len(codes), i + PIECE_LETTERS)):
-                hashes = _extended(hashes, codes[j])
-                found[i, j + 1] = self._find(hashes)
-        return found
+        length, found, hashes = len(codes), [], np.zeros(codes.shape, np.uint64)
+        for k in range(min(length, self._longest)):  # all pieces of k + 1 letters at once
+            hashes = _extended(hashes[: length - k], codes[k:])
+            found.append(self._find(hashes.ravel()).reshape(hashes.shape))
+        present = [(f >= 0).any(axis=1).tolist() for f in found]
+        for i in range(length):
+            for k in range(min(length - i, len(found))):
+                if k == 0 or present[k][i]:
+                    yield (i, i + k + 1), found[k][i]
 
 
 _NO_HASH, _LIKELY = np.uint64(0xFFFFFFFFFFFFFFFF), np.uint64(44)
@@ -100,6 +109,24 @@ def _forward(lattice: dict, chances: np.ndarray, length: int, rows: int) -> np.n
     return total
 
 
+def _log_chances(lattice: Iterator, chances: np.ndarray, rows: int) -> np.ndarray:
+    """Log probability of every word in every language, as _forward gives it, for words of any length and in bounded memory."""
+    ahead, logs, at = {0: np.ones((rows, chances.shape[1]))}, np.zeros((rows, chances.shape[1])), 0
+    for (i, j), found in lattice:
+        if i > at:
+            del ahead[at]
+            at = i
+            if i % SCALE_EVERY == 0:
+                scale = ahead[i]
+                logs += np.log(scale)
+                ahead = {k: v / scale for k, v in ahead.items()}
+        p = chances[found]
+        if j == i + 1:
+            p = np.maximum(p, FLOOR)
+        ahead[j] = ahead.get(j, 0.0) + ahead[i] * p
+    return logs + np.log(ahead[max(ahead)])
+
+
 def _by_length(words: list[str]) -> dict[int, np.ndarray]:
     lengths = np.array([len(w) for w in words], np.int64)
     return {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
@@ -112,7 +139,7 @@ def train(table: PieceTable, words: list[str], counts: np.ndarray, rounds: int =
     """
     n, languages = len(table.pieces), counts.shape[1]
     chances = np.vstack([np.full((n, languages), 1.0 / max(1, n)), np.zeros((1, languages))])
-    groups = [(length, at, table.lattice([words[k] for k in at])) for length, at in _by_length(words).items()]
+    groups = [(length, at, dict(table.lattice([words[k] for k in at]))) for length, at in _by_length(words).items()]
     for _ in range(rounds):
         expected = np.full((n + 1, languages), 0.01)
         for length, at, lattice in groups:
@@ -145,9 +172,9 @@ class LanguageModel:
         out = np.zeros((len(words), len(self.languages) + 1))
         owner = np.array(owner, np.int64)
         for length, at in _by_length(runs).items() if runs else ():
-            for part in np.array_split(at, len(at) // 20_000 + 1):
-                ahead = _forward(self._table.lattice([runs[k] for k in part]), self._chances, length, len(part))
-                np.add.at(out, owner[part], np.hstack([np.log(ahead[length]), np.ones((len(part), 1))]))
+            for part in np.array_split(at, min(len(at), len(at) * length // BLOCK_LETTERS + 1)):
+                logs = _log_chances(self._table.lattice([runs[k] for k in part]), self._chances, len(part))
+                np.add.at(out, owner[part], np.hstack([logs, np.ones((len(part), 1))]))
         return out
 
 
@@ -155,7 +182,7 @@ def fit(spark: SparkSession, documents: DataFrame, pieces: list[str], sample_doc
     """A model of every language in ``lang``, from about ``sample_documents`` documents of each (all, if there are fewer).
 
     The sample is drawn by a hash of the id, so it is the same on every run. ``usable`` limits the rows to learn from.
-    Rows with a null text, language or id are not used.
+    Rows with a null text, language or id are not used, nor words of more than LEARNED_LETTERS letters.
     """
     rows = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     rows = (rows if usable is None else rows.where(usable)).select("doc_id", "text", "lang")
@@ -170,13 +197,29 @@ def fit(spark: SparkSession, documents: DataFrame, pieces: list[str], sample_doc
     languages = sorted(sizes)
     counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     for lang, word, n in counted.toPandas().sort_values(["word", "lang"]).itertuples(index=False):
-        for run in letters_of(word.encode()):
+        for run in letters_of(word.encode()) if len(word) <= LEARNED_LETTERS else ():
             counts[run][languages.index(lang)] += n
     table, known = PieceTable(pieces), list(counts)
     chances = train(table, known, np.array([counts[w] for w in known]).reshape(-1, len(languages)))
     return LanguageModel(table, languages, chances)
 
 
+def _judge(model: LanguageModel) -> Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the number of each text's language (-1 for none) and its probability."""
+    values = WordValues(model.describe)
+
+    def judge(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        words, bounds = split_words(texts)
+        totals = sums(values(words), bounds)
+        logs, known = totals[:, :-1], totals[:, -1] > 0.5
+        if logs.shape[1] == 0:
+            return np.full(len(logs), -1), np.zeros(len(logs))
+        chance = 1.0 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+        return np.where(known, logs.argmax(axis=1), -1), np.where(known, chance, 0.0)
+
+    return judge
+
+
 def identify(spark: SparkSession, documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score``: the likeliest language and its probability among those learned.
 
@@ -186,17 +229,10 @@ def identify(spark: SparkSession, documents: DataFrame, model: LanguageModel) ->
     shared = spark.sparkContext.broadcast(model)
 
     def make():
-        values, languages = WordValues(shared.value.describe), [*shared.value.languages, UNKNOWN]
+        judge, languages = _judge(shared.value), [*shared.value.languages, UNKNOWN]
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words, bounds = split_words(batch.column("text").to_pylist())
-            totals = sums(values(words), bounds)
-            logs, known = totals[:, :-1], totals[:, -1] > 0.5
-            if logs.shape[1] == 0:
-                best, score = np.full(len(logs), -1), np.zeros(len(logs))
-            else:
-                best = np.where(known, logs.argmax(axis=1), -1)
-                score = np.where(known, 1.0 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
+            best, score = judge(batch.column("text").to_pylist())
             return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([languages[b] for b in best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
         return work
@@ -219,7 +255,17 @@ def training_rows() -> Column:
 
 
 def drop_unidentified(spark: SparkSession, documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """``documents`` without those in no learned language, or in none with a probability of ``least_score``; all columns stay."""
-    unclear = identify(spark, documents, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
-    unclear = unclear.select(F.col("doc_id").alias("_unclear")).distinct()
-    return documents.join(unclear, F.col("doc_id") == F.col("_unclear"), "left_anti")
+    """``documents`` without those in no learned language, or in none with a probability of ``least_score``; all columns stay.
+
+    Every row is judged by its own text, whatever its id, and stays where it is.
+    """
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def clear(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = _judge(shared.value)
+        for texts in batches:
+            parts = [judge(texts.slice(at, CHUNK_ROWS).to_pylist()) for at in range(0, len(texts), CHUNK_ROWS)]
+            yield pa.array([bool(b >= 0 and s >= least_score) for best, score in parts for b, s in zip(best, score)], pa.bool_())
+
+    return documents.where(clear(F.col("text").cast("binary")))

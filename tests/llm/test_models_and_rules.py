@@ -77,3 +77,30 @@ def test_thresholds_follow_the_source(spark):
     rows = [(i, text(0.6), "en", "code") for i in range(80)] + [(100 + i, text(0.01), "en", "prose") for i in range(80)] + [(500, text(0.9), "en", "prose")]
     kept = {r["doc_id"] for r in quality_rules.judge_quality(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect() if r["kept"]}
     assert kept == {r[0] for r in rows} - {500}
+
+
+def test_verdicts_do_not_depend_on_how_rows_are_dealt(spark):
+    draw = random.Random(6)
+    rows = [(k, " ".join("w" * draw.randrange(1, 9) + "%" * (draw.random() < k / 900) for _ in range(40)), draw.choice(["en", None]), draw.choice("ab")) for k in range(600)]
+    rows += [(700 + k, "%%%% " * 30 + f"w{k}", "en", "a") for k in range(3)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string")
+    found = [sorted(map(tuple, quality_rules.judge_quality(spark, docs.repartition(n)).collect()), key=repr) for n in (1, 3, 7)]
+    assert found[0] == found[1] == found[2] and {r[-2] for r in found[0]} == {True, False}
+    assert quality_rules.judge_quality(spark, docs.limit(0)).count() == 0
+
+
+def test_number_signs_are_no_letters(spark):
+    pieces = language.read_pieces(jobs.vocabulary(language.VOCABULARY))
+    rows = spark.createDataFrame([(1, "das Haus", "de"), (2, "the house", "en"), (3, "5² ½ ³", None)], "doc_id long, text string, lang string")
+    model = language.fit(spark, rows, pieces)
+    assert [r["lang_pred"] for r in language.identify(spark, rows, model).collect()] == ["de", "en", "und"]
+
+
+def test_every_row_is_judged_by_its_own_text(spark):
+    """Rows that repeat an id or have none, and columns with names that a join might use."""
+    pieces = language.read_pieces(jobs.vocabulary(language.VOCABULARY))
+    texts = [(1, "the house of the king"), (1, None), (None, "das Haus des Königs"), (None, "12 %"), (2, "")]
+    docs = spark.createDataFrame([(k, t, "x", "y") for k, t in texts], "doc_id long, text string, key string, lang string")
+    model = language.fit(spark, spark.createDataFrame([(1, texts[0][1], "en"), (2, texts[2][1], "de")], "doc_id long, text string, lang string"), pieces)
+    kept = language.drop_unidentified(spark, docs, model)
+    assert kept.columns == docs.columns and {r["text"] for r in kept.collect()} == {texts[0][1], texts[2][1]}
