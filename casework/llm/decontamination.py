@@ -13,13 +13,14 @@ replaced consistently, each by one other throughout, as in a re-parameterised co
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.common import Sieve, WordValues, map_chunks, mixed, saved, split_words, window_hashes, word_hash
+from casework.llm.common import Sieve, WordValues, map_chunks, mixed, saved, split_words, window_hashes, without_keys, word_hash
 
 WINDOW = 8
 #: A window with fewer words besides its placeholders must match word for word, so that tables and lists of names do not match each other.
@@ -40,6 +41,9 @@ NUMBER_WORDS = frozenset(
 _NUMBER = re.compile(rb"[$+-]?[0-9][0-9.,:/]*%?")
 _EDGES = b".,;:!?\"'()[]{}*_"
 LITERAL, NUMBER, NAME, UNIT = range(4)
+#: Words from which an item counts inside a sentence too. Shorter ones stand in too many texts.
+PHRASE_WORDS = 4
+_ENDS = re.compile(rb"(?<=[.!?])\s+|[\r\n]+")
 
 
 def template_token(word: bytes) -> tuple[int, bytes]:
@@ -120,15 +124,55 @@ def template_windows(texts: DataFrame, key: str, sieve: Sieve | None = None, wid
     return map_chunks(texts.select(F.col(key).cast("long"), F.col("text").cast("binary")), make, schema)
 
 
+def _sentences(text: bytes | None) -> Iterator[tuple[int, bytes]]:
+    """Lines and sentences of fewer than PHRASE_WORDS words: their first word's place and their words in lower case."""
+    at = 0
+    for sentence in _ENDS.split(text or b""):
+        words = sentence.split()
+        if 0 < len(words) < PHRASE_WORDS and (plain := b" ".join(w.strip(_EDGES) for w in words).decode("utf-8", "replace").lower().encode().strip()):
+            yield at, plain
+        at += len(words)
+
+
+def _short_sentences(texts: DataFrame, key: str, sieve: Sieve | None = None) -> DataFrame:
+    """``key, at, sentence`` (a hash) for the short lines and sentences of each text."""
+
+    def make():
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = [(k, at, word_hash(s)) for k, text in zip(batch.column(key).to_pylist(), batch.column("text").to_pylist()) for at, s in _sentences(text)]
+            keys, places, hashes = zip(*rows) if rows else ((), (), ())
+            hashes = np.array(hashes, np.uint64)
+            passed = sieve.passes(hashes) if sieve else np.ones(len(hashes), bool)
+            columns = pa.array(keys, pa.int64()), pa.array(places, pa.int64()), pa.array(hashes.view(np.int64))
+            return pa.RecordBatch.from_arrays(list(columns), [key, "at", "sentence"]).filter(pa.array(passed))
+
+        return work
+
+    return map_chunks(texts.select(F.col(key).cast("long"), F.col("text").cast("binary")), make, f"{key} long, at long, sentence long")
+
+
 def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     Columns: doc_id, item_id, at (first word of the best match), n_windows and item_windows (matched and in the item),
     changed_values (placeholders filled differently). Clean documents have no row.
-    Null or empty texts match nothing; an item of a few words is found wherever they stand. Rows with a null id are
+    Null or empty texts match nothing. An item of fewer than PHRASE_WORDS words counts only where it is a whole line or sentence. Rows with a null id are
     skipped, as no result could name them. Repeated rows count once. An empty table on either side gives no rows.
     """
-    items = saved(spark, template_windows(benchmark.where("item_id IS NOT NULL"), "item_id").distinct(), "benchmark-windows")
+    named = benchmark.where("item_id IS NOT NULL")
+    is_short = F.size(F.filter(F.split(F.trim("text"), r"[\x20\x09-\x0D]+"), lambda w: w != "")) < PHRASE_WORDS
+    found = _find_templates(spark, documents, named.where(~is_short))
+    short = saved(spark, _short_sentences(named.where(is_short), "item_id").select("item_id", "sentence").distinct(), "short-items")
+    if short.isEmpty():
+        return found
+    whole = _short_sentences(documents.where("doc_id IS NOT NULL"), "doc_id", Sieve(short, "sentence")).join(short, "sentence")
+    one = F.lit(1).cast("long")
+    return found.union(whole.groupBy("doc_id", "item_id").agg(F.min("at").alias("at"), one, one, F.lit(0).cast("long")))
+
+
+def _find_templates(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold an item, with the columns of ``find_leaks``, by the windows they share."""
+    items = saved(spark, template_windows(benchmark, "item_id").distinct(), "benchmark-windows")
     sizes = items.groupBy("item_id", "form").agg(F.countDistinct("at").alias("item_windows"), F.greatest(F.lit(1), F.floor(F.max("n_tokens") / 2)).alias("reach"))
     widths = tuple(sorted(r["width"] for r in items.select("width").distinct().collect())) or (WINDOW,)
     hits = template_windows(documents.where("doc_id IS NOT NULL"), "doc_id", Sieve(items, "window"), widths).select("doc_id", "at", "word", "window", "slots").distinct()
@@ -165,6 +209,10 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame)
 
 
 def drop_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; all other rows and all columns stay."""
-    leaked = find_leaks(spark, documents, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    """``documents`` without those that hold a benchmark item; all other rows and all columns stay.
+
+    Every row is judged by its own text, also where ids repeat or are null.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaked = find_leaks(spark, documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    return without_keys(documents, key, saved(spark, leaked, "leaked"))

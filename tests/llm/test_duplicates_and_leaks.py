@@ -100,7 +100,7 @@ def test_leaks_with_other_values_are_found(spark):
     found = {(r["doc_id"], r["item_id"]): r["changed_values"] for r in decontamination.find_leaks(spark, docs, bench).collect()}
     assert found == {(1, 7): 0, (2, 7): 3}
     kept = decontamination.drop_leaks(spark, docs, bench)
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 3, 4, 5, 6]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [3, 4, 5, 6]  # the row without an id holds the item too
     assert decontamination.find_leaks(spark, docs, bench.limit(0)).count() == 0
 
 
@@ -120,3 +120,17 @@ def test_leaks_with_small_changes_are_found(spark):
     bench = spark.createDataFrame([(1, ITEM), (2, total), (3, "Name the largest planet")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["at"] for r in decontamination.find_leaks(spark, docs, bench).collect()}
     assert found == {(1, 1): 3, (2, 1): 3, (3, 1): 3, (4, 1): 3, (5, 2): 5, (6, 3): 5, (7, 2): 8, (8, 1): 3}
+
+
+def test_short_items_count_only_as_whole_lines_or_sentences(spark):
+    texts = {1: "She said yes to it all. Then we left", 2: "Is it so? Yes! Then we left", 3: "one\n Yes \ntwo", 4: "yes", 5: "Yes and no", None: "yes."}
+    docs = spark.createDataFrame([(k, t, "x") for k, t in texts.items()], "doc_id long, text string, key string")
+    bench = spark.createDataFrame([(1, "Yes"), (2, " ")], "item_id long, text string")
+    assert {r["doc_id"]: r["at"] for r in decontamination.find_leaks(spark, docs, bench).collect()} == {2: 3, 3: 1, 4: 0}
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaks(spark, docs, bench).collect()) == [1, 5]
+
+
+def test_leaks_are_dropped_by_row(spark):
+    docs = spark.createDataFrame([(1, ITEM), (1, "clean words"), (None, f"so {ITEM}"), (None, "other clean words"), (2, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, ITEM)], "item_id long, text string")
+    assert {r["text"] for r in decontamination.drop_leaks(spark, docs, bench).collect()} == {"clean words", "other clean words", None}
