@@ -34,11 +34,16 @@ LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 SENSITIVE = re.compile(r"(?ai:auth|bearer|credential|private|passw|passphrase|secret|token|key|signature|cookie|session|login)")
 CONTEXT_BEFORE, CONTEXT_AFTER = 64, 32
 #: Between two lines of one secret: a line break, also quoted or escaped as in source code.
-_BREAK = r"""(?:[\x20\t"'+,]{0,8}\r?\n[\x20\t"'>#*]{0,32}|\\)"""
+_BREAK = r"""(?:[\x20\t"'+,]*+\r?\n[\x20\t"'>#*]*+|\\)"""
 NEXT_LINE = re.compile(_BREAK)
 #: The short last line of a block, alone on its line.
-LAST_LINE = re.compile(_BREAK + r"""([A-Za-z0-9+/_=-]{1,15})(?![A-Za-z0-9+/_=.~-])[\x20\t"',;]{0,8}(?:\r?\n|\\|\Z)""")
+LAST_LINE = re.compile(_BREAK + r"""([A-Za-z0-9+/_=-]{1,15})(?![A-Za-z0-9+/_=.~-])[\x20\t"',;]*+(?:\r?\n|\\|\Z)""")
 WORD = re.compile("[A-Z]?[a-z]+|[^A-Za-z0-9]+")
+#: Parts of names, paths and versions; what they leave of a string must hold most of a secret.
+NAME_PART = re.compile("[A-Z]?[a-z]{3,}|[A-Z]{4,}|[^A-Za-z0-9]+|(?<![A-Za-z0-9])[a-z]{1,3}(?![A-Za-z0-9])")
+LEAST_UNNAMED = 0.4
+#: An identifier by its form, however random.
+UUID = re.compile("(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 #: Identifiers and words common in code and configuration, for the compressor to know beforehand.
 IDENTIFIERS = """
@@ -88,6 +93,14 @@ def known_secrets(text: str) -> list[Span]:
     return found + [Span("hex", *m.span()) for m in LONG_HEX.finditer(text)]
 
 
+def _words_before(text: str, start: int) -> str:
+    """What stands before ``start``, blanks and line breaks in between left out."""
+    while start and not (near := text[max(0, start - CONTEXT_BEFORE) : start]).rstrip():
+        start -= len(near)
+    start -= len(near) - len(near.rstrip()) if start else 0
+    return text[max(0, start - CONTEXT_BEFORE) : start]
+
+
 def novel_secrets(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings in a sensitive context that no known secret covers.
 
@@ -99,10 +112,12 @@ def novel_secrets(text: str, known: list[Span]) -> list[Span]:
         follows = last >= 0 and NEXT_LINE.fullmatch(text, last, start)
         if not (LETTER.search(m[0]) and (follows or DIGIT.search(m[0]))):
             continue
-        before = text[max(0, start - CONTEXT_BEFORE) : start]
+        before = _words_before(text, start)
         if not (follows or SENSITIVE.search(before)):
             continue
         if not covered(start, end):
+            if not follows and (UUID.fullmatch(m[0]) or len(NAME_PART.sub("", m[0])) < LEAST_UNNAMED * len(m[0])):
+                continue
             if novelty(m[0], before, text[end : end + CONTEXT_AFTER]) < NOVELTY:
                 continue
             found.append(Span("novel", start, end))
