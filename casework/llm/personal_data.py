@@ -35,8 +35,20 @@ _DIGIT = "|".join(DIGIT_WORDS)
 _BLANKS = r"(?:(?<!\x20)\x20+)?"
 _OPEN, _CLOSE = r"[\[({<]\x20*", r"\x20*[\])}>]"
 
-#: Letters of other scripts that look like Latin ones.
-LOOKALIKES = dict(zip("АВЕЅІЈКМНОРСТУХаеѕіјорсухԁɡΑΒΕΖΗΙΚΜΝΟΡΤΥΧοѵ", "ABESIJKMHOPCTYXaesijopcyxdgABEZHIKMNOPTYXov"))
+#: Letters of other scripts that look like Latin ones: Cyrillic, Greek, Armenian, Cherokee, phonetic letters and small capitals.
+LOOKALIKES = {
+    letter: plain
+    for letters, latin in (
+        ("АВЕЅІЈКМНОРСТУХԌԚԜҮѴӀ", "ABESIJKMHOPCTYXGQWYVI"),
+        ("аеѕіјорсухԁһԛԝѵӏкмтпгвьүғ", "aesijopcyxdhqwvlkmtnrbbyf"),
+        ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX"),
+        ("αβγεηικνορτυχωϲϳσμ", "abyenikvoptuxwcjou"),
+        ("ՕՏՍԼօոսհզցյ", "OSULonuhqgj"),
+        ("ᎪᏴᏟᎠᎬᏀᎻᎥᎫᏦᏞᎷᏢᏒᏚᎢᏙᎳᏃᎩ", "ABCDEGHiJKLMPRSTVWZY"),
+        ("ɡɑɩʋʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢᴀ", "gaivbcdefghijklmnoprstuvwyza"),
+    )
+    for letter, plain in zip(letters, latin, strict=True)
+}
 #: Characters that show nothing.
 INVISIBLE = "­​‌‍⁠﻿"
 
@@ -83,7 +95,7 @@ def _emails(text: str) -> list[Span]:
 def detect(text: str) -> list[Span]:
     """Personal data written plainly, leftmost and non-overlapping within each kind; a match that fails its check is dropped."""
     found = _emails(text)
-    found += [Span("ip", *m.span()) for m in ADDRESS.finditer(text) if all(int(p) <= 255 if len(p) < 9 else not p.strip("0") for p in m[0].split("."))]
+    found += [Span("ip", *m.span()) for m in ADDRESS.finditer(text) if all(int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(d := _digits(m[0])) <= 19 and luhn(d):
             found.append(Span("card", *m.span()))
