@@ -11,7 +11,8 @@ Spark's own text writer and file reader move the archives, so they can lie in an
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,18 @@ from casework.llm.common import salted_left_join
 
 #: Payloads below this size are always stored; a revisit record would not be smaller.
 LEAST_REVISIT_BYTES = 100
-#: Pages in one archive file, which is read whole by one task.
-PAGES_PER_ARCHIVE = 2000
+#: Most pages, and about the most bytes before compression, in one archive file, which one task reads.
+PAGES_PER_ARCHIVE, ARCHIVE_BYTES = 2000, 256_000_000
+#: Bytes unpacked at once.
+UNPACKED_BYTES = 1 << 22
 
 CRLF = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def _record_id(page_id: Column, part: str) -> Column:
-    h = F.md5(F.concat(page_id.cast("string"), F.lit(f"/{part}")).cast("binary"))
+    """An id made of page and payload, so that a page captured again with another payload has one of its own."""
+    h = F.md5(F.concat_ws("/", page_id.cast("string"), F.lit(part), F.col("payload_digest")).cast("binary"))
     groups = [F.substring(h, at, size) for at, size in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
 
@@ -58,18 +62,24 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2025-01-01T0
     """Write three records for every page into gzip archives under the new folder ``path``.
 
     A null html is an empty payload. Control characters and blanks of a url are percent-encoded; a null url gives no target.
+    Files hold fewer pages where some are long.
     """
+    longest = pages.agg(F.max(F.octet_length(F.col("html").cast("string")))).first()[0] or 0
+    per_file = min(PAGES_PER_ARCHIVE, ARCHIVE_BYTES // (longest + 1) + 1)
     page, digest = F.col("page_id"), F.concat(F.lit("sha256:"), F.col("payload_digest"))
-    url = F.regexp_replace(F.regexp_replace("url", "[\\x00-\\x1F]", "%0A"), "\\x20", "%20")
+    encoded = F.transform(F.split("url", ""), lambda c: F.when(c <= " ", F.concat(F.lit("%"), F.lpad(F.hex(c), 2, "0"))).otherwise(c))
+    url = F.when(F.col("url").rlike("[\\x00-\\x20]"), F.array_join(encoded, "")).otherwise(F.col("url"))
+    target = F.regexp_extract(url, "://[^/?#]*(/[^#]*)", 1)
+    asked = F.concat(F.lit("GET "), F.when(target != "", target).otherwise("/"), F.lit(" HTTP/1.1" + CRLF * 2))
     response, revisit = _record_id(page, "response"), F.col("refers_to").isNotNull()
     common = [("WARC-Date", captured_at), ("WARC-Target-URI", url)]
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "), F.octet_length("html").cast("string"), F.lit(CRLF * 2))
     records = F.array(
-        _record([("WARC-Type", "request"), ("WARC-Record-ID", _record_id(page, "request")), ("WARC-Concurrent-To", response), *common, ("Content-Type", "application/http; msgtype=request")], F.lit("GET / HTTP/1.1" + CRLF * 2)),
+        _record([("WARC-Type", "request"), ("WARC-Record-ID", _record_id(page, "request")), ("WARC-Concurrent-To", response), *common, ("Content-Type", "application/http; msgtype=request")], asked),
         _record(
             [
                 ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", response), *common, ("WARC-Payload-Digest", digest),
-                ("WARC-Profile", F.when(revisit, PROFILE)), ("WARC-Refers-To", _record_id(F.col("refers_to"), "response")), ("Content-Type", "application/http; msgtype=response"),
+                ("WARC-Profile", F.when(revisit, PROFILE)), ("WARC-Refers-To", F.when(revisit, _record_id(F.col("refers_to"), "response"))), ("Content-Type", "application/http; msgtype=response"),
             ],
             F.when(revisit, head).otherwise(F.concat(head, F.col("html"))),
         ),
@@ -80,7 +90,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2025-01-01T0
     )
     (
         with_revisits(pages).select(F.explode(records).alias("value")).write
-        .option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", 3 * PAGES_PER_ARCHIVE).text(path)
+        .option("lineSep", CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", 3 * per_file).text(path)
     )
 
 
@@ -89,36 +99,62 @@ RECORD_COLUMNS = "record_type string, record_id string, concurrent_to string, re
 _FIELDS = ["warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-payload-digest"]
 
 
-def parse_records(archive: bytes) -> Iterator[tuple]:
-    """The records of an uncompressed archive in order, as RECORD_COLUMNS. Raises ValueError where a record is malformed."""
-    at = 0
-    while at < len(archive):
-        head = archive.find(b"\r\n\r\n", at)
-        length = _LENGTH.search(archive, at, head + 2) if head >= 0 else None
-        if not archive.startswith(b"WARC/", at) or not length or head + 4 + int(length[1]) > len(archive):
-            raise ValueError(f"no complete WARC record at byte {at}")
-        lines = archive[at:head].decode("utf-8", "replace").split("\r\n")[1:]
+def parse_records(parts: Iterable[bytes]) -> Iterator[tuple]:
+    """The records of an unpacked archive in order, as RECORD_COLUMNS. Raises ValueError where a record is malformed.
+
+    The archive comes in parts of any size; only the record at hand and one part are kept.
+    """
+    data, at, parts = bytearray(), 0, iter(parts)
+
+    def more() -> bool:
+        nonlocal at
+        part = next(parts, None)
+        if part is not None:
+            del data[:at]
+            at = 0
+            data.extend(part)
+        return part is not None
+
+    while True:
+        while len(data) <= at:
+            if not more():
+                return
+        searched = at
+        while (head := data.find(b"\r\n\r\n", searched)) < 0:
+            seen = len(data) - at
+            if not more():
+                raise ValueError("the archive ends within a record's header")
+            searched = max(at, at + seen - 3)
+        length = _LENGTH.search(data, at, head + 2)
+        if not data.startswith(b"WARC/", at) or not length:
+            raise ValueError(f"no WARC record at {bytes(data[at : at + 40])!r}")
+        lines, size = data[at:head].decode("utf-8", "replace").split("\r\n")[1:], int(length[1])
+        body = head + 4 - at
+        while len(data) < at + body + size:
+            if not more():
+                raise ValueError("the archive ends within a record")
         fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        end = head + 4 + int(length[1])
-        yield (*[fields.get(f) for f in _FIELDS], archive[head + 4 : end])
-        at = end + 4
+        yield (*[fields.get(f) for f in _FIELDS], bytes(data[at + body : at + body + size]))
+        while len(data) < at + body + size + 4 and more():
+            pass
+        at += body + size + 4
+
+
+def unpacked(archive: bytes) -> Iterator[bytes]:
+    """The content of a gzip file, which may have many members, in parts of bounded size."""
+    while archive:
+        member, data = zlib.decompressobj(31), archive
+        while data:
+            yield member.decompress(data, UNPACKED_BYTES)
+            data = member.unconsumed_tail
+        archive = member.unused_data
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.gz`` archives under ``path`` (each up to 2 GB, Spark's limit for a file read whole)."""
-    import zlib
-
     types = [pa.string()] * 6 + [pa.binary()]
     names = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
 
-    def unpacked(data: bytes) -> bytes:
-        parts = []
-        while data:  # an archive may be many gzip members
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        return b"".join(parts)
-
     def run(batches):
         for batch in batches:
             for data in batch.column("content"):

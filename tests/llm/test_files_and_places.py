@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -64,3 +65,26 @@ def test_archives_give_back_every_page(spark, scratch):
 def test_no_pages_give_no_captures(spark, scratch):
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert warc.assemble_captures(warc.read_records(spark, f"{scratch}/none")).count() == 0
+
+
+def test_a_page_captured_again_with_other_content(spark, scratch):
+    html = "<p>" + "x" * 200
+    pages = [(1, "http://a.org/x y\t?q", html), (5, "http://b.org", html), (5, "http://b.org", html + "y"), (5, None, html)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/again")
+    captures = warc.assemble_captures(warc.read_records(spark, f"{scratch}/again"))
+    found = sorted((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in warc.capture_summary(captures).collect())
+    assert found == [(1, 203, "response", None), (5, 203, "revisit", 1), (5, 203, "revisit", 1), (5, 204, "response", None)]
+    first = captures.where("target_uri LIKE '%a.org%'").select("request.content", "target_uri").first()
+    assert first["content"].startswith("GET /x%20y%09?q HTTP/1.1") and first["target_uri"] == "http://a.org/x%20y%09?q"
+
+
+def test_records_are_parsed_from_parts_of_any_size():
+    record = lambda body: b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+    bodies = [b"", b"a\r\n\r\nb", b"x" * 500, b"end"]
+    archive = b"".join(map(record, bodies))
+    for size in (1, 7, 100, len(archive)):
+        parts = (archive[k : k + size] for k in range(0, len(archive), size))
+        assert [r[-1] for r in warc.parse_records(parts)] == bodies
+    for broken in (archive[:-9], archive[:20], b"no" + archive):
+        with pytest.raises(ValueError):
+            list(warc.parse_records([broken]))
