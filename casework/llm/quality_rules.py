@@ -2,15 +2,17 @@
 
 Fixed cutoffs that suit English prose reject ordinary German or code. Here
 every metric's cutoff comes from its own distribution within a language and
-source, kept as a mergeable quantile sketch (KLL): a source with few documents
+source, kept as a mergeable quantile sketch: a source with few documents
 uses the merged sketch of its language, a rare language that of all documents.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.llm.common import WordValues, map_chunks, salted_left_join, saved, split_words, sums, window_hashes, word_hash
@@ -28,6 +30,9 @@ METRICS = {
     "duplicate_line_share": 0.15,
 }
 
+#: Width of a sketch's buckets.
+STEP = 1.01
+
 COUNTS = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long"
 
 
@@ -103,33 +108,39 @@ def _metrics(counts: DataFrame) -> DataFrame:
     })
 
 
+def _bucket(metric: str) -> Column:
+    """The sketch's bucket of a value: its logarithm in steps of 1 %; null for 0."""
+    return F.when(F.col(metric) > 0, F.ceil(F.log(metric) / math.log(STEP))).cast("int")
+
+
+def _limits(sketches: DataFrame, keys: list[str], reach: float) -> DataFrame:
+    """``keys, metric, n, most`` from the counts in ``sketches`` (``keys, metric, bucket, n``)."""
+    merged = sketches.groupBy(*keys, "metric", "bucket").agg(F.sum("n").alias("n"))
+    group = Window.partitionBy(*keys, "metric")
+    ranked = merged.withColumn("all", F.sum("n").over(group)).withColumn("up_to", F.sum("n").over(group.orderBy(F.asc_nulls_first("bucket"))))
+    value = F.coalesce(F.pow(F.lit(STEP), F.col("bucket")), F.lit(0.0))
+    quartile = lambda q: F.min(F.when(F.col("up_to") >= q * F.col("all"), value))
+    least = F.create_map(*[F.lit(x) for pair in METRICS.items() for x in pair])[F.col("metric")]
+    found = ranked.groupBy(*keys, "metric").agg(F.max("all").alias("n"), quartile(0.25).alias("low"), quartile(0.75).alias("high"))
+    return found.select(*keys, "metric", "n", (F.col("high") + reach * F.greatest(F.col("high") - F.col("low"), least)).alias("most"))
+
+
 def thresholds(measured: DataFrame, reach: float = 4.0, least_documents: int = 50) -> DataFrame:
     """The highest accepted value of every metric per language and source.
 
     It lies ``reach`` times the distance between the quartiles above the upper
     one. Groups of fewer than ``least_documents`` take the sketch of their language,
-    or of everything if that is small too.
+    or of everything if that is small too. A sketch counts values in buckets that grow by 1 %, so sketches merge by
+    adding up, and the result is the same however the rows are dealt.
     """
-    by_source = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in METRICS]
-    )
-    merged = lambda: [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in METRICS]]
-    by_lang = by_source.groupBy("lang").agg(*merged())
-    overall = by_lang.agg(*merged())
-
-    def limits(sketches: DataFrame, prefix: str) -> list[Column]:
-        out = []
-        for metric, least in METRICS.items():
-            low, high = (F.kll_sketch_get_quantile_double(metric, F.lit(q)) for q in (0.25, 0.75))
-            out.append((high + reach * F.greatest(high - low, F.lit(least))).alias(f"{prefix}{metric}"))
-        return out
-
-    own = by_source.select("lang", "source", "n", *limits(by_source, "s_"))
-    lang = by_lang.select(F.col("lang").alias("_lang"), F.col("n").alias("_n"), *limits(by_lang, "l_"))
-    everything = overall.where("n > 0").select(*limits(overall, "a_"))
-    both = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(everything))  # one row
-    pick = lambda m: F.when(F.col("n") >= least_documents, F.col(f"s_{m}")).when(F.col("_n") >= least_documents, F.col(f"l_{m}")).otherwise(F.col(f"a_{m}"))
-    return both.select("lang", "source", *[pick(m).alias(f"most_{m}") for m in METRICS])
+    buckets = F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), _bucket(m).alias("bucket")) for m in METRICS]))
+    sketches = measured.select("lang", "source", buckets).groupBy("lang", "source", "metric", "bucket").agg(F.count("*").alias("n"))
+    own = _limits(sketches, ["lang", "source"], reach)
+    lang = _limits(sketches, ["lang"], reach).select(F.col("lang").alias("_lang"), F.col("metric").alias("_metric"), F.col("n").alias("_n"), F.col("most").alias("_most"))
+    everything = _limits(sketches, [], reach).select("metric", F.col("most").alias("_all"))
+    both = own.join(lang, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("metric") == F.col("_metric"))).join(everything, "metric")
+    most = F.when(F.col("n") >= least_documents, F.col("most")).when(F.col("_n") >= least_documents, F.col("_most")).otherwise(F.col("_all"))
+    return both.groupBy("lang", "source").agg(*[F.max(F.when(F.col("metric") == m, most)).alias(f"most_{m}") for m in METRICS])
 
 
 def judge_quality(spark: SparkSession, documents: DataFrame) -> DataFrame:
