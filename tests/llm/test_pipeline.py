@@ -15,7 +15,7 @@ def test_each_stage_drops_what_it_should_and_keeps_the_rest(spark, scratch):
     draw = random.Random(8)
     item = _text(draw, "en", 30)
     clean = {k: _text(draw, draw.choice(["en", "de"])) for k in range(40)}
-    odd = {100: clean[3] + " end", 101: f"some words {item} and more", 102: None, 103: "12 % 34", 104: _text(draw, "en") + " jane@example.org"}
+    odd = {100: clean[3] + " end", 101: f"{_text(draw, 'en', 40)} {item} and more", 102: None, 103: "12 % 34", 104: _text(draw, "en") + " jane@example.org"}
     rows = [(k, t, "de" if "der" in (t or "") else "en", "web", len(t or "")) for k, t in {**clean, **odd}.items()]
     docs = spark.createDataFrame([*rows, rows[5], (None, item, "en", "web", 1)], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch}/documents.parquet")
