@@ -33,6 +33,8 @@ BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 #: Bytes of text handled at once inside a task.
 CHUNK_BYTES = 1_500_000
+#: Bits of a hash that words and pairs are counted by. Fewer bits make less to send, and more of them share a count.
+COUNTED_BITS = np.uint64((1 << 40) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 WINDOW = [f"w{k}" for k in range(1, ORDER + 1)]
@@ -82,7 +84,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
 
 
 def _counted(hashes: np.ndarray) -> pa.RecordBatch:
-    distinct, n = np.unique(hashes, return_counts=True)
+    distinct, n = np.unique(hashes & COUNTED_BITS, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
@@ -192,7 +194,7 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, min_count: int
     )
     cuts = candidates.select("lang", "phrase", "a", F.inline(F.flatten(F.transform(F.sequence(F.lit(1), F.size("words") - 1), cut))))
     known = counts.where("length > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("part_n"))
-    sides = salted_left_join(cuts, known, ["lang", "part"], "phrase").groupBy("lang", "phrase", "a", "k").agg(
+    sides = salted_left_join(cuts, known, ["lang", "part"], "phrase", salts=4).groupBy("lang", "phrase", "a", "k").agg(
         F.max(F.when(F.col("first"), F.col("part_n"))).alias("l"), F.max(F.when(~F.col("first"), F.col("part_n"))).alias("r")
     )
     score = F.expr("(CAST(2000000 AS DECIMAL(7,0)) * CAST(a AS DECIMAL(20,0))) div (CAST(l AS DECIMAL(20,0)) + CAST(r AS DECIMAL(20,0)))")
