@@ -15,8 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import cleaning, clusters, dedup, dimensions, history, lifecycle, outlook, quality, reconciliation, reports, versions
-from casework.plans import refresh, run_log, scheduled
+from casework.operators import (
+    cleaning, clusters, dedup, dimensions, follow_ups, history, lifecycle, locations, outlook, quality, reconciliation, reports, versions,
+)
+from casework.plans import partial, refresh, run_log, scheduled
 from casework.plans.store import TableStore
 from casework.rules import CALENDAR_DAY, ELAPSED
 from casework.schemas import FACT_SCHEMA, REQUEST_COLUMNS
@@ -29,6 +31,8 @@ EXTRACT_AS_OF = dt.date(2025, 11, 30)
 HISTORY_AS_OF = dt.date(2025, 6, 29)
 RETENTION_AS_OF = dt.date(2026, 1, 11)
 SINCE = dt.datetime(2025, 3, 1)
+#: Completion times are learnt from requests created and closed before this day.
+LEARNT_BEFORE = dt.datetime(2025, 9, 1)
 #: When the current extract was taken; it counts as extract 0, before all later ones.
 EXTRACTED_AT = dt.datetime(2025, 11, 30, 19)
 
@@ -384,6 +388,14 @@ def scheduled_run(spark: SparkSession, root: str, store: str | None = None) -> D
     return done.fact if done else kept.read("fact")
 
 
+def refresh_partial_extract(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The fact refreshed on those dates alone that the API's completed queries cover whole."""
+    kept = _store(spark, "partial-extract", store)
+    return partial.refresh_partial_extract(
+        spark, kept, tables.api_pages(spark, root), tables.categories(spark, root), EXTRACT_AS_OF, history=_earlier_fact(spark, root, kept)
+    )
+
+
 def latest_extract(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the newest waiting extract only."""
     return extracts.latest_extract(tables.request_updates(spark, root))
@@ -394,6 +406,17 @@ def nearby_repeat_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.nearby_repeat_clusters(spark, _staged(spark, root), eps=clusters.DEFAULT_EPS)
 
 
+def cluster_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per type, the clusters of nearby repeat reports by size, and the merges that exact coordinates miss."""
+    return clusters.cluster_size_profile(spark, _staged(spark, root))
+
+
+def recover_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that lack coordinates or area, filled from others at their address or nearby; writes the whole filled extract."""
+    filled = _written(spark, "recover-locations", "requests_located", locations.recover_locations(tables.requests(spark, root)))
+    return filled.where("incomplete").select("sr_number", *locations.LOCATION, "found_by")
+
+
 def completion_sla_share(spark: SparkSession, root: str) -> DataFrame:
     """Per type and year, the share of completed requests closed within 1, 7 and 30 days."""
     return reports.completion_sla_share(tables.fact_history(spark, root))
@@ -448,6 +471,11 @@ def open_backlog_trend(spark: SparkSession, root: str) -> DataFrame:
     return versions.open_backlog_trend(seen, _extract_times(spark, root), tables.area_population(spark, root))
 
 
+def reported_again(spark: SparkSession, root: str) -> DataFrame:
+    """Completed requests whose issue was reported again at the same place within 30 days of closing."""
+    return follow_ups.reported_again(extracts.newest_versions(_all_extracts(spark, root)))
+
+
 def _refresh_with_all(spark: SparkSession, root: str, store: str | None) -> TableStore:
     """A lasting store after the first load and a refresh by each later extract."""
     updates = tables.request_updates(spark, root)
@@ -492,3 +520,9 @@ def time_to_close_curve(spark: SparkSession, root: str) -> DataFrame:
 def volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Weekly requests per type for the coming eight weeks, and the method's forecasts of the last eight."""
     return outlook.volume_forecast(spark, tables.fact_history(spark, root))
+
+
+def completion_time_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """How long every open request will take, and the same forecasts for requests closed since September."""
+    current = tables.requests(spark, root).select(F.lit(0).cast("long").alias("extract_id"), "*")
+    return outlook.completion_times(extracts.newest_versions(current), LEARNT_BEFORE, EXTRACTED_AT)

@@ -144,18 +144,14 @@ def _components(spark: SparkSession, labels: DataFrame, edges: DataFrame) -> Dat
     return isolated.unionByName(current)
 
 
-def nearby_repeat_clusters(spark: SparkSession, staged: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
-    """One row per distinct report with its cluster id (smallest request id) and size (distinct requests)."""
+def _clustered(spark: SparkSession, staged: DataFrame, eps: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct reports with a ``label`` that is unique per cluster of their type and day, and those that are near nothing."""
     reports = (
         staged.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
         .select("sr_number", "sr_type", "created_date", "latitude", "longitude")
         .distinct()
     )
     finite = ~F.isnan("latitude") & ~F.isnan("longitude")
-    # A NaN coordinate is never within reach of anything: such a report is its own cluster.
-    lone = reports.where(~finite).select(
-        *reports.columns, F.col("sr_number").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size")
-    )
     work_root(spark)
     # Both are read several times below; checkpoints keep the staged input from being recomputed.
     located = _with_cells(reports.where(finite), eps).checkpoint()
@@ -171,10 +167,36 @@ def nearby_repeat_clusters(spark: SparkSession, staged: DataFrame, eps: float =
     ).checkpoint()
     edges = _cell_edges(cells, points, eps)
     labels = _components(spark, cells.select(*_CELL, "label"), edges)
-    tagged = located.join(labels, _CELL)
+    # A NaN coordinate is never within reach of anything.
+    return located.join(labels, _CELL), reports.where(~finite)
+
+
+def nearby_repeat_clusters(spark: SparkSession, staged: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
+    """One row per distinct report with its cluster id (smallest request id) and size (distinct requests)."""
+    tagged, lone = _clustered(spark, staged, eps)
     sizes = tagged.groupBy(*_GROUP, "label").agg(F.countDistinct("sr_number").alias("cluster_size"))
     out = tagged.join(sizes, _GROUP + ["label"]).select(
         "sr_number", "sr_type", "created_date", "latitude", "longitude",
         F.col("label.sr_number").alias("cluster_id"), "cluster_size",
     )
-    return out.unionByName(lone)
+    return out.unionByName(
+        lone.select("*", F.col("sr_number").alias("cluster_id"), F.lit(1).cast("long").alias("cluster_size"))
+    )
+
+
+def cluster_size_profile(spark: SparkSession, staged: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
+    """Per type and cluster size (distinct requests): clusters, their distinct locations, and the merges that exact coordinates miss.
+
+    Collapsing by exact coordinates leaves one group for each location of a cluster, so all but one of them are missed merges.
+    """
+    tagged, lone = _clustered(spark, staged, eps)
+    found = tagged.groupBy(*_GROUP, "label").agg(
+        F.countDistinct("sr_number").alias("cluster_size"), F.countDistinct("latitude", "longitude").alias("locations")
+    )
+    one = F.lit(1).cast("long")
+    every = found.select("sr_type", "cluster_size", "locations").unionByName(
+        lone.select("sr_type", one.alias("cluster_size"), one.alias("locations"))
+    )
+    return every.groupBy("sr_type", "cluster_size").agg(
+        F.count("*").alias("clusters"), F.sum("locations").alias("exact_locations"), (F.sum("locations") - F.count("*")).alias("missed_merges")
+    )

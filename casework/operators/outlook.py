@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casework.functions import wall_clock_micros
+
 #: Weeks needed before a forecast is made, and weeks of a year.
 LEAST_WEEKS, YEAR_WEEKS = 60, 365.25 / 7
 
@@ -98,3 +100,34 @@ def volume_forecast(spark: SparkSession, fact: DataFrame, ahead: int = 8) -> Dat
         "sr_type", F.date_add(F.lit(first), F.col("target") * 7).alias("week_start"), known.cast("long").alias("actual"),
         F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).alias("forecast"),
     )
+
+
+def completion_times(requests: DataFrame, since: dt.datetime, as_of: dt.datetime, least: int = 20) -> DataFrame:
+    """Days from creation to closing: forecasts for completed requests created from ``since`` on (``test``) and for ``open`` ones.
+
+    ``requests`` has one row per ``sr_number``. A type's closing times before ``since`` are kept as 199 percentiles. The forecast is their
+    median; for an open request, the median of those beyond its age, or its age if there are none. Types with fewer than
+    ``least`` such requests share the percentiles of all. Without any there are no rows.
+    """
+    micros = 86_400_000_000
+    elapsed = lambda start, end: F.greatest((wall_clock_micros(end) - wall_clock_micros(start)) / micros, F.lit(0.0))
+    known = (F.col("status") == "Completed") & F.col("closed_date").isNotNull()
+    dated = requests.where(F.col("created_date").isNotNull())
+    past = dated.where(known & (F.col("created_date") < F.lit(since)) & (F.col("closed_date") < F.lit(since)))
+    closing = F.percentile_approx(elapsed("created_date", "closed_date"), [k / 200 for k in range(1, 200)], 10_000)
+    # One row per type, and one for all together.
+    usual = past.rollup("sr_type").agg(F.grouping("sr_type").alias("all"), F.count("*").alias("n"), closing.alias("times"))
+    of_type = usual.where(f"all = 0 AND n >= {least}").select(F.col("sr_type").alias("_type"), F.col("times").alias("own"))
+    of_all = usual.where("all = 1 AND n > 0").select("times").scalar()
+
+    is_open = (F.col("status") == "Open") & F.col("closed_date").isNull()
+    asked = dated.where(is_open | (known & (F.col("created_date") >= F.lit(since)))).select(
+        "sr_number", "sr_type", F.when(is_open, "open").otherwise("test").alias("role"), elapsed("created_date", "closed_date").alias("days"),
+        F.when(is_open, elapsed("created_date", F.lit(as_of))).alias("age"),
+    )
+    times = asked.join(of_type, F.col("sr_type").eqNullSafe(F.col("_type")), "left").select("*", F.coalesce("own", of_all).alias("times"))
+    ahead = F.when(F.col("age").isNull(), F.col("times")).otherwise(F.filter("times", lambda t: t > F.col("age")))
+    middle = F.get(ahead, F.floor(F.size(ahead) / 2).cast("int"))
+    return times.where("times IS NOT NULL").select(
+        "sr_number", "role", F.when(F.col("role") == "test", F.col("days")).alias("actual_days"), F.coalesce(middle, "age").alias("predicted_days")
+    )

@@ -170,7 +170,7 @@ def api_page_audit(api_pages: DataFrame) -> DataFrame:
 
 
 # Reference SQL: the page decisions and query outcomes, shared by the audit and the replay.
-_OUTCOMES_SQL = """
+OUTCOMES_SQL = """
 p AS (
   SELECT *, CASE WHEN outcome = 'ok' AND json_valid(body) AND json_type(body) = 'ARRAY'
                   AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda x: json_type(x) = 'OBJECT')), true)
@@ -209,7 +209,7 @@ done AS (
 """
 
 API_PAGE_AUDIT_SQL = f"""
-WITH {_OUTCOMES_SQL}
+WITH {OUTCOMES_SQL}
 SELECT a.query_id, count(*) FILTER (WHERE outcome = 'ok') AS pages_ok, count(*) FILTER (WHERE outcome = 'timeout') AS timeouts,
        count(*) FILTER (WHERE outcome = 'error') AS errors,
        CAST(coalesce(sum(n) FILTER (WHERE outcome = 'ok'), 0) AS BIGINT) AS records,
@@ -219,7 +219,7 @@ FROM p a LEFT JOIN done d USING (query_id) GROUP BY a.query_id
 """
 
 EXTRACT_REQUESTS_SQL = f"""
-WITH {_OUTCOMES_SQL},
+WITH {OUTCOMES_SQL},
 rec AS (
   SELECT unnest(from_json(r.body, '["MAP(VARCHAR, VARCHAR)"]')) AS m
   FROM p r JOIN dec d ON d.query_id = r.query_id AND d.page_offset = r.page_offset AND d.att = r.attempt

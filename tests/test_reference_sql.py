@@ -5,8 +5,10 @@ import os
 import pytest
 
 from casework import jobs
-from casework.operators import cleaning, dedup, dimensions, history, lifecycle, outlook, quality, reconciliation, reports
-from casework.plans import refresh, run_log, scheduled
+from casework.operators import (
+    cleaning, dedup, dimensions, follow_ups, history, lifecycle, locations, outlook, quality, reconciliation, reports,
+)
+from casework.plans import partial, refresh, run_log, scheduled
 from casework.sources import api_replay
 from casework.streaming import extracts
 from tests.oracle import assert_same_rows
@@ -73,6 +75,9 @@ PAIRS = [
     (jobs.refresh_run_log, run_log.REFRESH_RUN_LOG_SQL),
     (jobs.fact_reconciliation, run_log.FACT_RECONCILIATION_SQL),
     (jobs.recategorise_history, reconciliation.RECATEGORISE_HISTORY_SQL),
+    (jobs.recover_locations, locations.RECOVER_LOCATIONS_SQL),
+    (jobs.reported_again, follow_ups.REPORTED_AGAIN_SQL),
+    (jobs.refresh_partial_extract, partial.REFRESH_PARTIAL_EXTRACT_SQL),
     (jobs.time_to_close_curve, outlook.TIME_TO_CLOSE_CURVE_SQL),
 ]
 
