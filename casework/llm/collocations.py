@@ -33,8 +33,9 @@ BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 #: Bytes of text handled at once inside a task.
 CHUNK_BYTES = 1_500_000
-#: Bits of a hash that words and pairs are counted by. Fewer bits make less to send, and more of them share a count.
-COUNTED_BITS = np.uint64((1 << 40) - 1)
+#: Bits of a hash that words and pairs are counted by. Fewer bits make less to send, and more of them share a count;
+#: the sieve that these counts go into tells fewer bits apart anyway.
+COUNTED_BITS = np.uint64((1 << 32) - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 WINDOW = [f"w{k}" for k in range(1, ORDER + 1)]
