@@ -2,19 +2,20 @@
 
 The source splits created time into half-open slices and gives each slice to
 one input partition, so executors page through slices side by side and no
-record passes through the driver.  Inside a slice, pages are requested in
-offset order (``page_size`` records each). Pages are sorted by all requested columns: records
+record passes through the driver.  A slice is read in short periods, one after
+another, since a source passes over all earlier records of a period to answer a page.
+Inside a period, pages are requested in offset order (``page_size`` records each). Pages are sorted by all requested columns: records
 that tie in them are equal, so none is lost or doubled where a page ends, however the
 source orders ties. A page is retried after a timeout only, with an
 exponential pause, at most ``max_attempts`` times; any other error fails the
-task (Spark's task retry then applies).  A slice ends at its first empty page.
+task (Spark's task retry then applies).  A period ends at its first empty page.
 
 The HTTP client is not part of this module: the ``fetch`` option names an
 importable function ``module:function`` with the signature
 
     fetch(slice_start, slice_end, offset, limit, columns, order_by, **settings) -> list[dict]
 
-that raises ``TimeoutError`` on a read timeout.  ``slice_end`` is None for the last slice of a source without an ``end``.
+that raises ``TimeoutError`` on a read timeout.  ``slice_end`` is None for the last period of a source without an ``end``.
 Options ``fetch.<name>`` are passed on as settings ``<name>``, for instance an address. Only ``columns`` are asked for:
 all 19 of the request schema, or those that the option ``columns`` lists.
 ``order_by`` lists the columns to sort by.  Record values arrive as strings (or missing keys) and are
@@ -50,6 +51,8 @@ from casework.schemas import REQUEST_COLUMNS, REQUEST_FIELDS, REQUEST_SCHEMA
 
 DEFAULT_PAGE_SIZE = 2000
 DEFAULT_MAX_ATTEMPTS = 5
+#: Periods aim at this many pages; the first one is short, and none is longer than the last value.
+PERIOD_PAGES, FIRST_PERIOD, LONGEST_PERIOD = 10, dt.timedelta(hours=1), dt.timedelta(days=7)
 
 
 def _parse_ts(value: str | None) -> dt.datetime | None:
@@ -132,7 +135,7 @@ def fetch_with_retry(fetch, slice_start, slice_end, offset, limit, columns, orde
 
 
 def read_slice(fetch, slice_start, slice_end, page_size, columns, order_by, max_attempts, pause_base):
-    """Every record of one slice, paging in offset order until the first empty page."""
+    """Every record from ``slice_start`` to ``slice_end``, paging in offset order until the first empty page."""
     offset = 0
     while True:
         page = fetch_with_retry(fetch, slice_start, slice_end, offset, page_size, columns, order_by, max_attempts, pause_base)
@@ -143,6 +146,21 @@ def read_slice(fetch, slice_start, slice_end, page_size, columns, order_by, max_
         offset += page_size
 
 
+def read_in_periods(read, start: dt.datetime, end: dt.datetime, aim: int):
+    """Every record of [start, end), where ``read(a, b)`` gives those of [a, b).
+
+    Each period's length follows from the records in the one before, so that it holds about ``aim`` of them.
+    """
+    length = FIRST_PERIOD
+    while start < end:
+        until, found = min(start + length, end), 0
+        for row in read(start, until):
+            found += 1
+            yield row
+        start = until
+        length = min(max(length * min(aim / max(found, 1), 4), dt.timedelta(seconds=1)), LONGEST_PERIOD)
+
+
 class PagedRequestReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -166,16 +184,17 @@ class PagedRequestReader(DataSourceReader):
         settings = {name.removeprefix("fetch."): value for name, value in self.options.items() if name.startswith("fetch.")}
         fetch = partial(load_fetch(self.options["fetch"]), **settings)
         columns = chosen_columns(self.options)
-        yield from read_slice(
-            fetch,
-            partition.start,
-            partition.end,
-            int(self.options.get("page_size", DEFAULT_PAGE_SIZE)),
-            columns,
-            columns,
-            int(self.options.get("max_attempts", DEFAULT_MAX_ATTEMPTS)),
-            float(self.options.get("pause_base", "2.0")),
-        )
+        page_size = int(self.options.get("page_size", DEFAULT_PAGE_SIZE))
+        attempts, pause_base = int(self.options.get("max_attempts", DEFAULT_MAX_ATTEMPTS)), float(self.options.get("pause_base", "2.0"))
+
+        def read(start: dt.datetime, end: dt.datetime | None):
+            return read_slice(fetch, start.isoformat(), end and end.isoformat(), page_size, columns, columns, attempts, pause_base)
+
+        start, end = _parse_ts(partition.start), _parse_ts(partition.end)
+        known = max(start, end or dt.datetime.now())
+        yield from read_in_periods(read, start, known, PERIOD_PAGES * page_size)
+        if end is None:
+            yield from read(known, None)
 
 
 class FilteringRequestReader(PagedRequestReader):

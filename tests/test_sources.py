@@ -4,13 +4,14 @@ import datetime as dt
 import json
 import os
 import textwrap
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
 
 from casework.schemas import REQUEST_COLUMNS, REQUEST_SCHEMA
 from casework.sources import api_replay, landing
-from casework.sources.paged_api import PagedRequestSource, fetch_with_retry, record_to_row, time_slices
+from casework.sources.paged_api import PagedRequestReader, PagedRequestSource, fetch_with_retry, record_to_row, time_slices
 
 
 # --- retries (no Spark) -----------------------------------------------------------
@@ -62,6 +63,25 @@ def test_time_slices_cover_range():
     assert s[0][0] == a and s[-1][1] == b and all(x[1] == y[0] for x, y in zip(s, s[1:]))
 
 
+@pytest.mark.parametrize("end", ["2025-03-01T00:00:00", None])
+def test_pages_pass_over_few_earlier_records(monkeypatch, end):
+    """However long a slice is, its source skips few records for each page; bursts and the newest records are read too."""
+    at = [dt.datetime(2025, 1, 1) + dt.timedelta(minutes=i) for i in range(80_000)] + [dt.datetime(2025, 2, 1)] * 3000
+    dates = sorted(a.isoformat() for a in at if end is None or a.isoformat() < end) + ([] if end else ["2999-01-01T00:00:00"])
+    skipped = []
+
+    def fetch(slice_start, slice_end, offset, limit, columns, order_by):
+        skipped.append(offset)
+        first, last = bisect_left(dates, slice_start), len(dates) if slice_end is None else bisect_left(dates, slice_end)
+        return [{"created_date": d} for d in dates[first:last][offset : offset + limit]]
+
+    monkeypatch.setattr("casework.sources.paged_api.load_fetch", lambda path: fetch)
+    reader = PagedRequestReader({"fetch": "", "start": "2025-01-01T00:00:00", "slices": "1", "page_size": "100", "columns": "created_date"} | ({"end": end} if end else {}))
+    found = [row[0].isoformat() for part in reader.partitions() for row in reader.read(part)]
+    assert found == dates
+    assert sum(skipped) < 20 * len(dates)
+
+
 # --- the data source on executors, with a file-backed fetch function -----------------
 FETCH_MODULE = '''
 import json, os
