@@ -32,7 +32,8 @@ def version_history(versions: DataFrame, extracts: DataFrame) -> DataFrame:
         F.min(F.struct("extract_id", "status", "closed_date")).alias("first"), F.max("extract_id").alias("last_extract")
     )
     following = F.lead("first.extract_id").over(Window.partitionBy("sr_number").orderBy("version"))
-    at = lambda name: extracts.select(F.col("extract_id").alias(f"_{name}"), F.col("extracted_at").alias(name))
+    # One row per extract; dealing the periods by extract would put nearly all of them into one task.
+    at = lambda name: F.broadcast(extracts.select(F.col("extract_id").alias(f"_{name}"), F.col("extracted_at").alias(name)))
     dated = (
         periods.select("sr_number", "version", "first.*", "last_extract", following.alias("next_extract"))
         .join(at("valid_from"), F.col("extract_id") == F.col("_valid_from"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,25 +123,27 @@ def refresh_on_arrival(
 
 
 # --- current state per request ----------------------------------------------------------
-def newest_versions(rows: DataFrame, keys: tuple[str, ...] = ("sr_number",)) -> DataFrame:
+def newest_versions(rows: DataFrame, keys: tuple[str, ...] = ("sr_number",), columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys`` (default: request id): largest extract id, then latest modification (nulls lowest), then smallest row.
 
-    A ``min`` over a struct whose leading fields encode that preference; the
-    aggregation combines map-side, so a request id with many versions is
-    reduced before the shuffle.
+    A ``min`` over a struct whose leading fields encode that preference. Rows are dealt by request id first, so
+    that only the versions of a task's own requests are sorted there, and whatever follows per request needs no further shuffle.
+    ``columns`` lists the request columns that are needed; those that come after all of them in a row cannot
+    change them and are left out.
     """
     others = [c for c in REQUEST_COLUMNS if c != "sr_number"]
+    if columns is not None:
+        others = others[: 1 + max(map(others.index, columns))]
     pref = F.struct(
         (-F.col("extract_id")).alias("neg_extract"),
         F.col("last_modified_date").isNull().alias("no_modified"),
         (-wall_clock_micros("last_modified_date")).alias("neg_modified"),
         *[F.col(c).alias(c) for c in others],
-        F.col("extract_id").alias("extract_id"),
     )
-    best = rows.groupBy(*keys).agg(F.min(pref).alias("_b"))
+    best = rows.repartition("sr_number").groupBy(*keys).agg(F.min(pref).alias("_b"))
     extra = [k for k in keys if k not in ("sr_number", "extract_id")]
     return best.select(
-        "sr_number", F.col("_b.extract_id").alias("extract_id"), *[F.col(f"_b.{c}").alias(c) for c in others], *extra
+        "sr_number", (-F.col("_b.neg_extract")).alias("extract_id"), *[F.col(f"_b.{c}").alias(c) for c in others], *extra
     )
 
 

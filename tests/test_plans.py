@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from casework import jobs
 from casework.operators.cleaning import stage_requests
 from casework.operators.dedup import collapse_repeats
@@ -56,3 +58,21 @@ def test_an_arriving_extract_rewrites_no_state(spark, scratch):
     state = extracts.current_state_on_arrival(spark, store, manifests, f"{scratch}/checkpoint", seed=requests_df(spark))
     assert [spark.read.parquet(p.path).count() for p in store.parts("versions")] == [len(REQUESTS), 3, 2]
     assert _plan(state).count("Exchange hashpartitioning") == 1 and state.count() == len(REQUESTS)
+
+
+def test_version_history_sorts_only_after_its_one_shuffle(spark):
+    """No task sorts all of its input before the shuffle, and none gets all periods of one extract after it."""
+    import datetime as dt
+
+    from casework.operators.versions import version_history
+    from casework.streaming.extracts import newest_versions
+    from tests.fixtures import requests_df
+
+    rows = requests_df(spark).select(F.lit(0).cast("long").alias("extract_id"), "*")
+    rows = rows.unionByName(rows.withColumn("status", F.lit("Open")))
+    keys = ("sr_number", "extract_id")
+    times = spark.createDataFrame([(0, dt.datetime(2025, 1, 1))], "extract_id long, extracted_at timestamp_ntz")
+    narrow, whole = newest_versions(rows, keys, ["status", "closed_date"]), newest_versions(rows, keys)
+    plan = _plan(version_history(narrow, times))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+    assert sorted(map(tuple, narrow.collect()), key=repr) == sorted(map(tuple, whole.select(narrow.columns).collect()), key=repr)
