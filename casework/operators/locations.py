@@ -9,8 +9,6 @@ given up, and the rest are split again.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,18 +30,17 @@ def _address(column: str) -> Column:
     return F.when(plain != "", plain)
 
 
-def _most_shared(donors: DataFrame) -> DataFrame:
-    """For each address and each subset of location values: the location with them that most requests share."""
+def most_shared(donors: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each address and set of known location values that ``rows`` have: the location with them that most requests share.
+
+    Locations are compared only in the ways that incomplete rows at their address ask for.
+    """
     counted = donors.where("address IS NOT NULL").groupBy("address", *LOCATION).agg(F.countDistinct("sr_number").alias("n"))
+    asked = rows.where("address IS NOT NULL").select("address", *[F.col(f"has_{c}").isNotNull().alias(f"knows_{c}") for c in LOCATION]).distinct()
     best = F.struct((-F.col("n")).alias("votes"), *LOCATION)
-    kept = [
-        F.struct(*[(F.col(c) if keep else F.lit(None).cast("long" if c == "community_area" else "double")).alias(f"has_{c}") for c, keep in zip(LOCATION, subset)])
-        for subset in product([True, False], repeat=3)
-        if not all(subset)
-    ]
-    return counted.select("address", best.alias("best"), F.inline(F.array(*kept))).groupBy(
-        "address", *[f"has_{c}" for c in LOCATION]
-    ).agg(F.min("best").alias("best"))
+    return counted.join(asked, "address").groupBy(
+        "address", *[F.when(F.col(f"knows_{c}"), F.col(c)).alias(f"has_{c}") for c in LOCATION]
+    ).agg(F.min(best).alias("best"))
 
 
 def _square(value: Column) -> Column:
@@ -77,15 +74,18 @@ def nearest_area(points: DataFrame, donors: DataFrame) -> DataFrame:
     most = _square(far("latitude", "y0", "y1")) + _square(far("longitude", "x0", "x1"))
     point = Window.partitionBy("latitude", "longitude")
 
-    open_cells = found.select("*", F.lit(0).cast("long").alias("up_row"), F.lit(0).cast("long").alias("up_column"))
+    # A cell farther away than what the level above found is given up before it is sent anywhere.
+    open_cells = found.select("*", F.lit(0).cast("long").alias("up_row"), F.lit(0).cast("long").alias("up_column"), F.lit(float("inf")).alias("reach"))
     for level in range(1, LEVELS + 1):
         size = SPLIT ** (LEVELS - level)
         boxes = located.groupBy(F.floor(F.col("row") / size).alias("row"), F.floor(F.col("column") / size).alias("column")).agg(
             F.min("y").alias("y0"), F.max("y").alias("y1"), F.min("x").alias("x0"), F.max("x").alias("x1")
         ).select("*", F.floor(F.col("row") / SPLIT).alias("up_row"), F.floor(F.col("column") / SPLIT).alias("up_column"))
-        near = open_cells.join(boxes, ["up_row", "up_column"]).select("latitude", "longitude", "row", "column", least.alias("least"), most.alias("most"))
+        near = open_cells.join(boxes, ["up_row", "up_column"]).where(least <= F.col("reach")).select(
+            "latitude", "longitude", "row", "column", least.alias("least"), most.alias("most")
+        )
         open_cells = near.withColumn("bound", F.min("most").over(point)).where("least <= bound").select(
-            "latitude", "longitude", F.col("row").alias("up_row"), F.col("column").alias("up_column")
+            "latitude", "longitude", F.col("row").alias("up_row"), F.col("column").alias("up_column"), F.col("bound").alias("reach")
         )
     last = open_cells.withColumnsRenamed({"up_row": "row", "up_column": "column"}).join(located, ["row", "column"])
     distance = _square(F.col("latitude") - F.col("y")) + _square(F.col("longitude") - F.col("x"))
@@ -107,7 +107,7 @@ def recover_locations(requests: DataFrame) -> DataFrame:
     donors = marked.where("NOT incomplete").select("sr_number", _address("street_address").alias("address"), *LOCATION)
     rows = marked.where("incomplete").withColumns({"address": _address("street_address")} | {f"has_{c}": _known(c) for c in LOCATION})
 
-    shared = _most_shared(donors).withColumnsRenamed({"address": "_address"} | {f"has_{c}": f"_{c}" for c in LOCATION})
+    shared = most_shared(donors, rows).withColumnsRenamed({"address": "_address"} | {f"has_{c}": f"_{c}" for c in LOCATION})
     same = F.col("address") == F.col("_address")
     for name in LOCATION:
         same = same & F.col(f"has_{name}").eqNullSafe(F.col(f"_{name}"))

@@ -173,3 +173,19 @@ def test_completion_forecasts_ignore_other_test_requests(spark):
     assert found["T1"][0] == "test" and abs(found["T1"][1] - 9.3) < 0.05 and found["O2"] == ("open", 272.0)
     assert 9.2 <= found["O1"][1] <= 9.4 and found["O3"][0] == "open"
     assert outlook.completion_times(table(3).where("sr_number NOT LIKE 'K%'"), dt.datetime(2025, 9, 1), dt.datetime(2025, 9, 30)).count() == 0
+
+
+def test_locations_are_compared_only_as_incomplete_rows_ask(spark):
+    """Addresses without incomplete rows, and known values that no row has, take no part."""
+    donors = spark.createDataFrame(
+        [("a", "1 MAIN", 41.0, -87.0, 1), ("b", "1 MAIN", 41.0, -87.0, 1), ("c", "1 MAIN", 42.0, -87.5, 2), ("d", "2 MAIN", 41.0, -87.0, 3)],
+        "sr_number string, address string, latitude double, longitude double, community_area long",
+    )
+    rows = spark.createDataFrame(
+        [("1 MAIN", None, None, None), ("1 MAIN", None, None, 2), ("1 MAIN", None, None, 9), ("3 MAIN", None, None, None), (None, 41.0, None, None)],
+        "address string, has_latitude double, has_longitude double, has_community_area long",
+    )
+    found = {(r["address"], r["has_latitude"], r["has_longitude"], r["has_community_area"]): tuple(r["best"]) for r in locations.most_shared(donors, rows).collect()}
+    assert found == {
+        ("1 MAIN", None, None, None): (-2, 41.0, -87.0, 1), ("1 MAIN", None, None, 1): (-2, 41.0, -87.0, 1), ("1 MAIN", None, None, 2): (-1, 42.0, -87.5, 2),
+    }
