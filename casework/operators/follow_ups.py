@@ -8,13 +8,24 @@ after it; requests are never paired with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions import wall_clock_micros
 from casework.streaming.extracts import NEWEST_VERSIONS_SQL
 
 _DAY = 86_400_000_000
+#: Width of a cell of the grid that finds nearby points, in multiples of the reach.
+CELL_REACHES = 4
+
+
+def cell(place: str | Column, reach: float) -> Column:
+    return F.floor((F.col(place) if isinstance(place, str) else place) / (reach * CELL_REACHES)).cast("long")
+
+
+def cells_within(place: str, reach: float) -> Column:
+    """All cells with places at most ``reach`` away: one or two, since cells are wide against it. The margin covers rounding."""
+    return F.sequence(cell(F.col(place) - reach * 1.01, reach), cell(F.col(place) + reach * 1.01, reach))
 
 
 def reported_again(requests: DataFrame, within_days: int = 30, reach: float = 0.0005) -> DataFrame:
@@ -28,19 +39,16 @@ def reported_again(requests: DataFrame, within_days: int = 30, reach: float = 0.
     finished = located.where("status = 'Completed' AND closed_date >= created_date").select(
         "sr_number", "sr_type", "closed_date", "latitude", "longitude", wall_clock_micros("closed_date").alias("closed")
     )
-    # Cells are a little wider than the reach, so that rounding never puts two linked points more than one cell apart.
-    cell = lambda name: F.floor(F.col(name) / (reach * 1.01)).cast("long")
     created = wall_clock_micros("created_date")
     events = located.groupBy(
         "sr_type", F.col("latitude").alias("y"), F.col("longitude").alias("x"), created.alias("at")
     ).agg(F.count("*").alias("n"), F.min("sr_number").alias("sr_number"))
     period = F.floor(F.col("at") / span).alias("period")
-    points = events.select("sr_type", "y", "x", period).distinct().select("*", cell("y").alias("row"), cell("x").alias("column"))
+    points = events.select("sr_type", "y", "x", period).distinct().select("*", cell("y", reach).alias("row"), cell("x", reach).alias("column"))
 
     # Follow-ups of a closing lie in its period, after it, or in the next one, up to the same offset.
     asked = finished.select("sr_type", "latitude", "longitude", "closed").distinct()
-    around = lambda name: F.explode(F.sequence(cell(name) - 1, cell(name) + 1))
-    asked = asked.select("*", around("latitude").alias("row")).select("*", around("longitude").alias("column")).select("*", F.inline(F.array(
+    asked = asked.select("*", F.explode(cells_within("latitude", reach)).alias("row")).select("*", F.explode(cells_within("longitude", reach)).alias("column")).select("*", F.inline(F.array(
         F.struct(F.lit(False).alias("until"), F.col("closed").alias("at"), F.floor(F.col("closed") / span).alias("period")),
         F.struct(F.lit(True).alias("until"), (F.col("closed") + span).alias("at"), (F.floor(F.col("closed") / span) + 1).alias("period")),
     )))

@@ -8,6 +8,7 @@ from collections import Counter
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from casework import jobs
 from casework.operators import clusters, follow_ups, locations, outlook
@@ -175,6 +176,16 @@ def test_completion_forecasts_ignore_other_test_requests(spark):
     assert outlook.completion_times(table(3).where("sr_number NOT LIKE 'K%'"), dt.datetime(2025, 9, 1), dt.datetime(2025, 9, 30)).count() == 0
 
 
+def test_few_cells_hold_all_places_within_reach(spark):
+    reach = 0.0005
+    places = spark.range(2000).select((F.rand(3) * 2 - 1).alias("at"))
+    found = places.select(
+        F.size(follow_ups.cells_within("at", reach)).alias("n"),
+        *[F.array_contains(follow_ups.cells_within("at", reach), follow_ups.cell(F.col("at") + k * reach, reach)).alias(f"has_{k + 1}") for k in (-1, 0, 1)],
+    ).agg(F.max("n"), F.avg("n"), F.bool_and(F.expr("has_0 AND has_1 AND has_2"))).first()
+    assert found[0] == 2 and found[1] < 1.6 and found[2]
+
+
 def test_locations_are_compared_only_as_incomplete_rows_ask(spark):
     """Addresses without incomplete rows, and known values that no row has, take no part."""
     donors = spark.createDataFrame(
