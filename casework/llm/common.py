@@ -6,6 +6,7 @@ vertical tab, form feed), which is what ``bytes.split`` gives on UTF-8 text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -32,6 +33,16 @@ def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def give_back_memory() -> None:
+    """Return memory to the system that Python and Arrow have freed but keep for later use.
+
+    Spark's Python processes live on from task to task. Without this, every kind of work adds its leftovers to theirs.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # other C libraries than glibc lack it
+        trim(0)
+
+
 def map_chunks(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a function to small Arrow batches of ``df``; ``make`` builds it once in each task."""
 
@@ -40,6 +51,9 @@ def map_chunks(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.R
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 yield work(batch.slice(start, CHUNK_ROWS))
+            give_back_memory()
+        del work
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.common import CHUNK_ROWS, WordValues, fold, map_chunks, split_words, sums
+from casework.llm.common import CHUNK_ROWS, WordValues, fold, give_back_memory, map_chunks, split_words, sums
 
 UNKNOWN = "und"
 VOCABULARY = "piece_bpe_32k.model"
@@ -267,5 +267,8 @@ def drop_unidentified(spark: SparkSession, documents: DataFrame, model: Language
         for texts in batches:
             parts = [judge(texts.slice(at, CHUNK_ROWS).to_pylist()) for at in range(0, len(texts), CHUNK_ROWS)]
             yield pa.array([bool(b >= 0 and s >= least_score) for best, score in parts for b, s in zip(best, score)], pa.bool_())
+            give_back_memory()
+        del judge
+        give_back_memory()
 
     return documents.where(clear(F.col("text").cast("binary")))

@@ -12,7 +12,6 @@ import os
 import re
 import string
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -92,17 +91,12 @@ class WordEncoder:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(tokenizer)
-
-
 def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: ``ids`` as bytes with the end-of-document id, its partition, and the tokens before it there."""
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        encode, before = _encoder(tokenizer), 0
+        encode, before = WordEncoder(tokenizer), 0
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             nonlocal before

@@ -12,13 +12,14 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.common import map_chunks
+from casework.llm.common import CHUNK_ROWS, give_back_memory, map_chunks
 from casework.llm.spans import Span, Within, digest, listed, masked
 
 KINDS = ("email", "ip", "card", "phone")
@@ -189,5 +190,11 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     def clean(texts: pa.Array) -> pa.Array:
         return pa.array([masked(t, (p := detect(t)) + detect_disguised(t, p)) if t else t for t in texts.to_pylist()], pa.string())
 
-    out = documents.withColumn("text", F.arrow_udf(clean, "string")(F.col("text")))
+    @F.arrow_udf("string")
+    def cleaned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([clean(texts.slice(at, CHUNK_ROWS)) for at in range(0, max(1, len(texts)), CHUNK_ROWS)])
+            give_back_memory()
+
+    out = documents.withColumn("text", cleaned(F.col("text")))
     return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else out
