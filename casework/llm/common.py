@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import chain
 
 import numpy as np
@@ -23,12 +25,35 @@ from casework.session import run_folder
 CHUNK_ROWS = 256
 
 
-def saved(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+#: Folders that ``saved`` made within the current ``passing_tables`` block.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``saved`` writes within this block at its end, except those to keep."""
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        context = spark.sparkContext
+        for folder in made:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def saved(spark: SparkSession, df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and return the stored rows.
 
     Later steps read the files, so a lost executor costs a re-read and never a recomputation.
+    ``keep`` lets the table outlive a ``passing_tables`` block.
     """
     path = run_folder(spark, label)
+    made = _passing.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

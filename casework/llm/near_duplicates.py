@@ -25,7 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.llm.common import Sieve, WordValues, map_chunks, mixed, salted_left_join, saved, split_words, window_hashes, without_keys, word_hash
+from casework.llm.common import (
+    Sieve, WordValues, map_chunks, mixed, passing_tables, salted_left_join, saved, split_words, window_hashes, without_keys, word_hash,
+)
 
 COORDINATES, BAND_ROWS = 128, 4
 #: Sharper bands: of sets at 80 %, one pair in 40 million shares none of them.
@@ -111,8 +113,11 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _sets_of(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``node, shingles`` for the documents listed in ``nodes``. A sieve skips most others before their text is split."""
-    sieve = Sieve(nodes, "node")
+    """``node, shingles`` for all documents listed in ``nodes`` and a few others, which the joins with pairs leave out.
+
+    A sieve skips the rest before their text is split. An exact join here would send every set once more.
+    """
+    sieve = Sieve(nodes, "node", bits=1 << 26)
 
     def make():
         values = WordValues(_hashes)
@@ -125,7 +130,7 @@ def _sets_of(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         return work
 
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return map_chunks(rows, make, "node long, shingles array<long>").join(nodes, "node", "left_semi")
+    return map_chunks(rows, make, "node long, shingles array<long>")
 
 
 def _sharper_bands(sets: DataFrame) -> DataFrame:
@@ -177,8 +182,9 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 def _centre_pairs(spark: SparkSession, bands: DataFrame) -> DataFrame:
     """Distinct (centre, node) over all bands with two sets or more."""
-    dealt = bands.repartition("band")  # counted and picked from one exchange
-    shared = dealt.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    dealt = bands.repartition("band")
+    # Counting nodes, not rows, needs the same columns as the join, so Spark sends the bands once for both.
+    shared = dealt.groupBy("band").agg(F.count("node").alias("members")).where("members > 1")
     members = saved(spark, dealt.join(shared, "band"), "band-members")
     weights = members.groupBy("node").agg(F.sum("members").alias("weight"))
     centres = members.join(weights, "node").groupBy("band").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("centre"))
@@ -205,24 +211,31 @@ def _links_past_centres(spark: SparkSession, compared: DataFrame, sets: DataFram
     """Links (a, b) between sets of one band of which one, b's partner ``a``, is not linked with the centre.
 
     Let D(x) be the elements in which x differs from the centre c, and x, y be linked at similarity t or more. D(x) and D(y) differ
-    in at most |x| (1 - t) / t elements. If x and c are not linked, D(x) holds more than (|D(y)| + k (|c| - |y|)) / 2 elements
-    of D(y), where k = (1 - t) / (1 + t); so the two meet. Take both in one order, rarest elements first. Before their first common
-    element each can hold only elements that the other lacks, so that element is among as many of each as it may lack, and one more.
-    Edits of one copy alone are the rarest, so these few seldom bring up a pair. Sets already in one component need no
-    further link. This holds however far x and y are from the centre.
+    in at most k (|x| + |y|) elements, where k = (1 - t) / (1 + t), and in at most |x| (1 - t) / t. If x and c are not linked, D(x)
+    holds more than (|D(y)| + k (|c| - |y|)) / 2 elements of D(y); so the two meet. Take both in one order: first the elements that
+    sets of one component alone hold, then the others, rarest first. Before their first common element each can hold only elements
+    that the other lacks, so that element is among as many of each as it may lack, and one more. All that they share lies from there
+    on, so a pair with too few elements left in either is none. Sets already in one component need no further link.
+    This holds however far x and y are from the centre.
     """
     near = saved(spark, _hiding_groups(compared, found, percent), "hiding-groups")
     edits = saved(spark, near.select("centre", "node", "group", "open", "smaller", "size", F.size("edits").alias("n_edits"), F.explode("edits").alias("edit")), "edits")
     # Only edits shared by sets of different components can link them.
     shared = edits.groupBy("centre", "edit").agg(F.count("*").alias("holders"), F.min("group").alias("least"), F.max("group").alias("most"))
-    ranked = F.row_number().over(Window.partitionBy("centre", "node").orderBy("holders", "edit"))
+    held = edits.join(shared.where("least < most").select("centre", "edit", "holders"), ["centre", "edit"])
+    own = Window.partitionBy("centre", "node")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "edit"))
     k = (100 - percent) / (100 + percent)
     indexed = F.col("n_edits") - F.floor((F.col("n_edits") + k * F.col("smaller") + 1e-6) / 2)
     asking = F.floor(F.col("size") * (100 - percent) / percent + 1e-6) + 1
-    held = edits.join(shared, ["centre", "edit"]).withColumn("rank", ranked).where("least < most")
-    index = held.where(F.col("rank") <= indexed).select("centre", "edit", F.col("node").alias("b"), F.col("group").alias("b_group"))
-    asked = held.where("open").where(F.col("rank") <= asking).select("centre", "edit", F.col("node").alias("a"), "group")
-    pairs = asked.join(index, ["centre", "edit"]).where("group != b_group").select(F.col("a").alias("centre"), F.col("b").alias("node")).distinct()
+    ranked = held.withColumn("left", left).withColumn("rank", F.col("n_edits") - F.col("left"))
+    first = ranked.select("*", (F.col("rank") <= indexed).alias("indexed"), (F.col("open") & (F.col("rank") <= asking)).alias("asking"))
+    first = saved(spark, first.where("indexed OR asking"), "first-edits")
+    # Twice the elements that a set must share with another of its kind are the sum of both sides' ``due``.
+    side = lambda name: F.struct("node", "group", "left", (F.col("n_edits") - k * F.col("size")).alias("due")).alias(name)
+    asked, index = (first.where(kind).select("centre", "edit", side(name)) for kind, name in (("asking", "a"), ("indexed", "b")))
+    enough = 2 * (F.least("a.left", "b.left") + 1) + 1e-6 >= F.col("a.due") + F.col("b.due")
+    pairs = asked.join(index, ["centre", "edit"]).where("a.group != b.group").where(enough).select(F.col("a.node").alias("centre"), F.col("b.node").alias("node")).distinct()
     return _compared(saved(spark, pairs, "edit-pairs"), sets).where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
 
 
@@ -230,7 +243,7 @@ def _all_links(spark: SparkSession, documents: DataFrame, bands: DataFrame, widt
     """``node, component`` of all sets that are linked with another; ``bands`` has ``node, band``."""
     as_links = lambda pairs: pairs.where(_alike(percent)).select(F.col("centre").alias("a"), F.col("node").alias("b"))
     pairs = _centre_pairs(spark, bands)
-    sets = saved(spark, _sets_of(documents, pairs.select("node").union(pairs.select("centre")).distinct(), width), "shingle-sets")
+    sets = saved(spark, _sets_of(documents, pairs.select("node").union(pairs.select("centre")), width), "shingle-sets")
     compared = saved(spark, _compared(pairs, sets).select("centre", "node", "common", "either"), "compared")
     links = as_links(compared)
     found = components(spark, links)
@@ -283,7 +296,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, width: int =
     Columns may have any names.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
-    groups = saved(spark, group_near_duplicates(spark, documents.select(key.alias("doc_id"), "text"), width, percent), "groups")
+    with passing_tables(spark):
+        groups = saved(spark, group_near_duplicates(spark, documents.select(key.alias("doc_id"), "text"), width, percent), "groups", keep=True)
     copies = groups.where("NOT kept").select(F.col("doc_id").alias("key")).distinct()
     repeated = groups.where("kept").groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key")
     if repeated.isEmpty():

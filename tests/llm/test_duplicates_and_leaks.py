@@ -1,11 +1,13 @@
 """Near-duplicate groups against a brute-force version, and benchmark items in documents. All texts are made up."""
 
 import itertools
+import pathlib
 import random
 
 import numpy as np
 
 from casework.llm import common, decontamination, near_duplicates
+from casework.session import work_root
 
 
 def _shingles(text, width):
@@ -59,6 +61,16 @@ def test_links_of_texts_far_from_their_centres_are_found(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == _components(texts, 1)
 
 
+def test_tables_on_the_way_are_removed(spark):
+    """Of all that is stored to find the copies, only the groups stay."""
+    root = pathlib.Path(work_root(spark).removeprefix("file:"), "casework")
+    before = set(root.glob("*"))
+    docs = spark.createDataFrame([(k, f"one two three four five six {k // 2}") for k in range(6)], "doc_id long, text string")
+    kept = near_duplicates.drop_near_duplicates(spark, docs)
+    assert [p.name.rsplit("-", 1)[0] for p in set(root.glob("*")) - before] == ["groups"]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4]
+
+
 def test_sketches_estimate_similarity_of_small_and_large_sets():
     draw = np.random.default_rng(3)
     for size in (10, 2000):
