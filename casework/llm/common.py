@@ -15,6 +15,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,14 +69,32 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def map_chunks(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str) -> DataFrame:
+def chunks_by_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for start in range(0, batch.num_rows, CHUNK_ROWS):
+        yield batch.slice(start, CHUNK_ROWS)
+
+
+def chunks_by_bytes(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with at most ``limit`` bytes in a binary column, or a single row."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def map_chunks(
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str,
+    chunks: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = chunks_by_rows,
+) -> DataFrame:
     """Apply a function to small Arrow batches of ``df``; ``make`` builds it once in each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                yield work(batch.slice(start, CHUNK_ROWS))
+            yield from map(work, chunks(batch))
             give_back_memory()
         del work
         give_back_memory()

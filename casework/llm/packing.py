@@ -15,104 +15,102 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import spark_partition_id
 
-from casework.llm.common import map_chunks, saved
+from casework.llm.common import chunks_by_bytes, map_chunks, saved
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Marks that may end a word. The tokenizer never joins them with letters before them. An apostrophe can start a contraction.
-CLOSING = string.punctuation.replace("'", "").encode()
-SEPARATOR = b"\x01"
+CLOSING = string.punctuation.replace("'", "")
+SEPARATOR = "\x01"
 #: Scripts whose letters are looked up one by one, from A to the end of Latin Extended-B.
 LATIN = range(0x41, 0x250)
+#: Bytes of text handled at once inside a task. A word is tokenized once for all its uses there.
+CHUNK_BYTES = 32_000_000
 
 
 class WordEncoder:
-    """Token ids of texts as bytes (unsigned 32-bit, little-endian), with a bounded cache of words.
+    """Token ids of texts as bytes (unsigned 32-bit, little-endian), found once for each distinct word.
 
     Only for tokenizers that split at white space and drop it, split letters from marks, and ignore case: then a text's
     ids are those of its words in lower case, and closing marks can be encoded apart. A word of Latin letters alone is
     one unit to the tokenizer, so it goes straight to the tokenizer's model, in the spelling that this has for each letter.
     """
 
-    def __init__(self, tokenizer: str, max_words: int = 400_000):
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer, self._known, self._max_words = Tokenizer.from_str(tokenizer), {}, max_words
-        self._model = self._tokenizer.model
-        (self._separator,) = self._ids(SEPARATOR.decode())
+        self._tokenizer = Tokenizer.from_str(tokenizer)
+        (self._separator,) = self._ids(SEPARATOR)
+        self._packed = [k.to_bytes(4, "little") for k in range(self._tokenizer.get_vocab_size())]
         letters = [c for c in map(chr, LATIN) if c.isalpha() and self._tokenizer.normalizer.normalize_str(c) == c]
         self._spelling = {ord(c): self._tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
-        self._letters = re.compile(f"[{''.join(letters)}]+")
+        self._plain = f"^(?P<letters>[{''.join(letters)}]*)(?P<marks>[{re.escape(CLOSING)}]*)$"
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _encode(self, words: pa.Array) -> pa.Array:
         """Ids of any words, in one call: a mark that none of them holds tells them apart."""
-        plain = [w for w in words if SEPARATOR not in w]
-        found = {w: self._ids(w.decode("utf-8", "replace")).tobytes() for w in words if SEPARATOR in w}
-        ids = self._ids(f" {SEPARATOR.decode()} ".join([w.decode("utf-8", "replace") for w in plain]))
-        ends = 4 * np.append(np.flatnonzero(ids == self._separator), len(ids))
-        data = ids.tobytes()
-        return found | {w: data[start:end] for w, start, end in zip(plain, [0, *(ends[:-1] + 4).tolist()], ends.tolist())}
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add words to the cache, and the stems and closing marks that they are made of."""
-        known, others = self._known, []
-        for word in words:
-            stem = word.rstrip(CLOSING)
-            letters = stem.decode("utf-8", "replace")
-            if not self._letters.fullmatch(letters):
-                others.append(word)
-                continue
-            ids = known.get(stem)
-            if ids is None:
-                tokens = self._model.tokenize(letters if stem.isascii() else letters.translate(self._spelling))
-                ids = known[stem] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
-            if stem != word:
-                closing = word[len(stem) :]
-                if closing not in known:
-                    known[closing] = self._ids(closing.decode()).tobytes()
-                known[word] = ids + known[closing]
-        if others:
-            known |= self._encode(others)
-
-    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [text.lower().split() if text else [] for text in texts]
-        if len(self._known) > self._max_words:
-            self._known = {}
-        self._learn(set().union(*split).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        texts = [w.decode("utf-8", "replace") for w in words.view(pa.binary()).to_pylist()]
+        ids = self._ids(f" {SEPARATOR} ".join(["", *[t for t in texts if SEPARATOR not in t]]))
+        apart = iter(np.split(ids, np.flatnonzero(ids == self._separator))[1:])
+        return pa.array([(self._ids(t) if SEPARATOR in t else next(apart)[1:]).tobytes() for t in texts], pa.binary())
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        packed, tokenize = self._packed, self._tokenizer.model.tokenize
+        spelled = [w if w.isascii() else w.translate(self._spelling) for w in words.to_pylist()]
+        return pa.array([b"".join([packed[t.id] for t in tokenize(w)]) for w in spelled], pa.binary())
+
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """Ids of words, most of them joined from those of their letters and their closing marks."""
+        parts = pc.extract_regex(words, self._plain)
+        letters, marks = (pc.struct_field(parts, name).dictionary_encode() for name in ("letters", "marks"))
+        ids = pc.binary_join_element_wise(
+            self._encode_letters(letters.dictionary).take(letters.indices), self._encode(marks.dictionary).take(marks.indices), b""
+        )
+        others = ids.is_null()
+        return pc.replace_with_mask(ids, others, self._encode(words.filter(others)))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string())))
+        distinct = words.flatten().dictionary_encode()
+        ids = self._encode_distinct(distinct.dictionary).take(distinct.indices)
+        # The ids of a text's words lie side by side, so its own begin and end with them.
+        _, bounds, data = ids.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[words.offsets.to_numpy()] if len(ids) else np.zeros(len(texts) + 1, np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), data])
 
 
 def tokenize(documents: DataFrame, tokenizer: str) -> DataFrame:
     """One row per document: ``ids`` as bytes with the end-of-document id, its partition, and the tokens before it there."""
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         encode, before = WordEncoder(tokenizer), 0
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             nonlocal before
-            ids = [i + end for i in encode(batch.column("text").to_pylist())]
-            tokens = np.array([len(i) // 4 for i in ids], np.int64)
+            ids = pc.binary_join_element_wise(encode(batch.column("text")), end, b"")
+            tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // 4
             starts = before + np.cumsum(tokens) - tokens
             before += int(tokens.sum())
             return pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("part"), pa.array(starts), pa.array(tokens), pa.array(ids, pa.binary())],
+                [batch.column("doc_id"), batch.column("part"), pa.array(starts), pa.array(tokens), ids],
                 ["doc_id", "part", "before", "doc_tokens", "ids"],
             )
 
         return work
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), spark_partition_id().alias("part"))
-    return map_chunks(rows, make, "doc_id long, part int, before long, doc_tokens long, ids binary")
+    schema = "doc_id long, part int, before long, doc_tokens long, ids binary"
+    return map_chunks(rows, make, schema, lambda batch: chunks_by_bytes(batch, "text", CHUNK_BYTES))
 
 
 def pack(spark: SparkSession, documents: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS) -> DataFrame:

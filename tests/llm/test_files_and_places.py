@@ -1,8 +1,10 @@
 """Shards, packed sequences and web archives: laws and exact round trips. All pages and texts are made up."""
 
 import hashlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,6 +49,18 @@ def test_packed_tokens_are_those_of_the_whole_text(spark):
     assert packing.pack(spark, spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 
 
+def test_a_word_is_tokenized_once_for_all_its_uses():
+    with open(jobs.vocabulary(packing.VOCABULARY), encoding="utf-8") as file:
+        encode = packing.WordEncoder(file.read())
+    tokenizer, asked = encode._tokenizer, []
+    model = SimpleNamespace(tokenize=lambda word: asked.append(word) or tokenizer.model.tokenize(word))
+    encode._tokenizer = SimpleNamespace(model=model, encode_batch_fast=tokenizer.encode_batch_fast)
+    texts = ["Word, other word.", None, " 'other'. “other”. other!?\n", ""] * 400
+    ids = encode(pa.array([t and t.encode() for t in texts], pa.binary()))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids.to_pylist()] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sorted(filter(None, asked)) == ["other", "word"]
+
+
 def test_archives_give_back_every_page(spark, scratch):
     large, odd = "<p>é</p>" * 40, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n" * 5
     pages = [(9, "http://a/ b\r\nX: y", large), (4, None, large), (7, "u", large), (1, "u", "small"), (2, "u", "small"), (3, "u", None), (5, "u", odd), (6, "u", "x" * 2_000_000)]
