@@ -5,16 +5,17 @@
    length, since a phrase occurs wherever a window starts with it: ROLLUP over the
    window's columns adds up the counts of ever shorter beginnings.
 2. Most windows occur once, and sending them all to the aggregation would cost
-   several times the input. So words and pairs of neighbours are counted first, by
-   hash alone, and then the triples of common pairs. No phrase around a pair or triple below the threshold can
-   reach it, so a window ends at the first of them, and none starts at a word below it. A hash that several pairs share only lets
-   a window grow longer; results stay exact.
+   several times the input. So pairs of neighbours are counted first, by hash
+   alone, and then the triples and the words of common pairs. No phrase around a pair or triple below the threshold can
+   reach it, so a window ends at the first of them, and none starts at a word without a common pair, which is part of no phrase.
+   A hash that several pairs share only lets a window grow longer; results stay exact.
 3. A candidate is scored by its weakest cut into two parts, and goes if a longer
    candidate accounts for most of its occurrences.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.llm.common import Sieve, mixed, salted_left_join, saved, word_hash
+from casework.llm.common import Sieve, chunks_by_bytes, give_back_memory, mixed, salted_left_join, saved, word_hash
 
 UNKNOWN = "und"
 #: Words in the longest phrase.
@@ -32,7 +33,7 @@ ORDER = 4
 BREAK = b"."
 _BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", BREAK * 9)
 #: Bytes of text handled at once inside a task.
-CHUNK_BYTES = 1_500_000
+CHUNK_BYTES = 3_000_000
 #: Bits of a hash that words and pairs are counted by. Fewer bits make less to send, and more of them share a count;
 #: the sieve that these counts go into tells fewer bits apart anyway.
 COUNTED_BITS = np.uint64((1 << 32) - 1)
@@ -43,27 +44,27 @@ WINDOW = [f"w{k}" for k in range(1, ORDER + 1)]
 _LENGTHS = {(1 << (ORDER - k)) - 1: k for k in range(ORDER + 1)}
 
 
-def words_and_breaks(text: bytes | None) -> list[bytes]:
-    """The words of a text with A-Z in lower case, and BREAK after every piece."""
-    return [*(text or b"").lower().translate(_BREAKS).replace(BREAK, b" . ").split(), BREAK]
+def with_breaks(text: bytes) -> bytes:
+    """A text with A-Z in lower case and BREAK, as a word of its own, at its start and after every piece."""
+    return b". " + text.lower().translate(_BREAKS).replace(BREAK, b" . ") + b" ."
 
 
 class _Chunk:
     """Numbered words of some texts, with the language of each and the hashes to count them by."""
 
-    def __init__(self, texts: list[bytes | None], languages: list[str]):
-        split = [words_and_breaks(t) for t in texts]
-        numbers = {BREAK: 0}
-        for words in split:
-            for word in words:
-                if word not in numbers:
-                    numbers[word] = len(numbers)
-        self.vocabulary = list(numbers)
-        self.words = np.fromiter((numbers[w] for words in split for w in words), np.int64)
-        codes = {name: k for k, name in enumerate(dict.fromkeys(languages))}
-        self.languages = list(codes)
-        self.language = np.repeat([codes[name] for name in languages], [len(words) for words in split])
-        hashes = np.array([word_hash(w) for w in self.vocabulary], np.uint64)[self.words]
+    def __init__(self, batch: pa.RecordBatch):
+        texts = defaultdict(list)
+        for text, language in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+            texts[language].append(text or b"")
+        self.languages = list(texts)
+        joined = pa.array([with_breaks(b"\n".join(own)) for own in texts.values()], pa.binary())
+        split = pc.ascii_split_whitespace(joined.view(pa.string()))
+        words = split.flatten().dictionary_encode()
+        #: BREAK comes first, so its number is 0.
+        self.vocabulary = words.dictionary.view(pa.binary())
+        self.words = words.indices.to_numpy()
+        self.language = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(split.offsets.to_numpy()))
+        hashes = np.array([word_hash(w) for w in self.vocabulary.to_numpy(zero_copy_only=False)], np.uint64)[self.words]
         salts = np.array([word_hash(name.encode()) for name in self.languages], np.uint64)[self.language]
         self.is_word = self.words > 0
         self.inside = self.is_word[:-1] & self.is_word[1:]
@@ -74,14 +75,8 @@ class _Chunk:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
     for batch in batches:
-        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < batch.num_rows:
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + CHUNK_BYTES, "right")))
-            part = batch.slice(start, end - start)
-            yield _Chunk(part.column("text").to_pylist(), part.column("lang").to_pylist())
-            start = end
+        yield from map(_Chunk, chunks_by_bytes(batch, "text", CHUNK_BYTES))
+        give_back_memory()
 
 
 def _counted(hashes: np.ndarray) -> pa.RecordBatch:
@@ -90,9 +85,7 @@ def _counted(hashes: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of single words and of pairs."""
     for chunk in _chunks(batches):
-        yield _counted(chunk.singles[chunk.is_word])
         yield _counted(chunk.pairs[chunk.inside])
 
 
@@ -103,41 +96,41 @@ def _triples(chunk: _Chunk, common: Sieve) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch], common: Sieve) -> Iterator[pa.RecordBatch]:
+    """Counts of triples made of common pairs, and of single words in common pairs."""
     for chunk in _chunks(batches):
-        _, inside, triples = _triples(chunk, common)
+        joined, inside, triples = _triples(chunk, common)
         yield _counted(triples[inside])
+        yield _counted(chunk.singles[np.append(joined, False) | np.append(False, joined)])
 
 
-def _count_windows(batches: Iterator[pa.RecordBatch], common: Sieve, common_triples: Sieve) -> Iterator[pa.RecordBatch]:
+def _count_windows(batches: Iterator[pa.RecordBatch], common: Sieve, longer: Sieve) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
         joined, inside, triples = _triples(chunk, common)
         size, end = len(chunk.words), np.zeros(ORDER + 1, bool)
-        joined, tripled = np.append(joined, end), np.append(inside & common_triples.passes(triples), end)
-        padded = np.append(chunk.words, end.astype(np.int64))
+        joined, tripled = np.append(joined, end), np.append(inside & longer.passes(triples), end)
+        padded = np.append(chunk.words, end.astype(np.int32))
         # Column k holds the word k places on, or 0 once the window has ended.
-        # A rare word opens an empty window, which still counts among the words of its language.
-        goes_on = common.passes(chunk.singles)
+        # A word without a common pair opens an empty window, which still counts among the words of its language.
+        goes_on = longer.passes(chunk.singles)
         columns = [np.where(goes_on, chunk.words, 0)]
         for k in range(1, ORDER):
             goes_on = goes_on & (joined[:size] if k == 1 else tripled[k - 2 : k - 2 + size])
             columns.append(np.where(goes_on, padded[k : k + size], 0))
-        columns, language = [c[chunk.is_word] for c in columns], chunk.language[chunk.is_word]
-        base = len(chunk.vocabulary)
-        front = (language * base + columns[0]) * base + columns[1]
-        back = columns[2] * base + columns[3]
-        backs, place = np.unique(back, return_inverse=True)
-        front = np.unique(front, return_inverse=True)[1]
-        _, at, n = np.unique(front * len(backs) + place, return_index=True, return_counts=True)
-        words = pa.array(chunk.vocabulary, pa.binary())
-        picked = [words.take(pa.array(c[at], mask=c[at] == 0)) for c in columns]
-        languages = pa.array(chunk.languages, pa.string()).take(pa.array(language[at]))
-        yield pa.RecordBatch.from_arrays([languages, *picked, pa.array(n)], ["lang", *WINDOW, "n"])
+        keys = ["lang", *WINDOW]
+        numbers = pa.table([c[chunk.is_word] for c in (chunk.language, *columns)], keys)
+        counted = numbers.group_by(keys, use_threads=False).aggregate([([], "count_all")])
+        # Windows that begin alike compress well side by side.
+        counted = counted.sort_by([(key, "ascending") for key in keys])
+        language, *columns, n = (c.combine_chunks() for c in counted.select([*keys, "count_all"]).columns)
+        picked = [chunk.vocabulary.take(pc.if_else(pc.equal(c, 0), None, c)) for c in columns]
+        languages = pa.array(chunk.languages, pa.string()).take(language)
+        yield pa.RecordBatch.from_arrays([languages, *picked, n], [*keys, "n"])
 
 
 def phrase_counts(spark: SparkSession, documents: DataFrame, min_count: int) -> DataFrame:
     """``lang, phrase, length, n`` of every word and phrase of up to ORDER words that occurs ``min_count`` times.
 
-    The row of length 0 counts all words of a language. Rare words and phrases are left out.
+    The row of length 0 counts all words of a language. Rare phrases are left out, and words that are in no phrase left.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary"))
 
@@ -146,9 +139,9 @@ def phrase_counts(spark: SparkSession, documents: DataFrame, min_count: int) ->
         return Sieve(hashes.where(F.col("n") >= min_count), "hash", bits=1 << 25)
 
     common = sieve(_count_pairs)
-    triples = sieve(lambda batches: _count_triples(batches, common))
+    longer = sieve(lambda batches: _count_triples(batches, common))
     windows = texts.mapInArrow(
-        lambda batches: _count_windows(batches, common, triples), f"lang string, {', '.join(f'{w} binary' for w in WINDOW)}, n long"
+        lambda batches: _count_windows(batches, common, longer), f"lang string, {', '.join(f'{w} binary' for w in WINDOW)}, n long"
     )
     level = F.create_map(*[F.lit(v) for pair in _LENGTHS.items() for v in pair])
     # Equal windows are added up first: ROLLUP copies every row once for each of its levels.

@@ -65,6 +65,12 @@ def test_no_documents_give_no_phrases_and_no_words(spark):
     assert spelling_variants.group_variants(spark, rows).count() == 0
 
 
+def test_words_are_counted_only_once_their_pairs_are_common():
+    batch = pa.RecordBatch.from_arrays([pa.array([b"a b a B. c", None], pa.binary()), pa.array(["x", "y"])], ["text", "lang"])
+    counts = [n for part in collocations._count_pairs(iter([batch])) for n in part.column("n").to_pylist()]
+    assert sorted(counts) == [1, 2]
+
+
 def _near(a, b):
     if len(a) > len(b):
         a, b = b, a
